@@ -75,3 +75,50 @@ def empty_like(spark: SparkSession, ddl: str) -> DataFrame:
 
 def lit_null(sql_type: str):
     return F.lit(None).cast(sql_type)
+
+
+class BatchLog:
+    """Outputs of numbered batches (micro-batches, yearly loads) under one root.
+
+    Batch ``n`` writes each output into ``<root>/<output>/lote=<n>/tentativa=<id>``
+    and then commits by adding ``<root>/_commits/<n>-<id>``. Readers see only
+    committed attempts, one per batch (the first committed), so a batch that
+    is retried after a failure never counts twice and a half-written attempt
+    is never read.
+    """
+
+    COMMITS = "_commits"
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def committed(self) -> dict[int, str]:
+        try:
+            markers = self.spark.read.json(f"{self.root}/{self.COMMITS}/*")
+        except AnalysisException:
+            return {}
+        if "lote" not in markers.columns:
+            return {}
+        chosen: dict[int, str] = {}
+        for r in markers.select("lote", "tentativa").collect():
+            n, attempt = int(r["lote"]), r["tentativa"]
+            chosen[n] = min(attempt, chosen.get(n, attempt))
+        return chosen
+
+    def path(self, output: str, batch: int, attempt: str) -> str:
+        return f"{self.root}/{output}/lote={batch}/tentativa={attempt}"
+
+    def commit(self, batch: int, attempt: str) -> None:
+        self.spark.createDataFrame([{"lote": batch, "tentativa": attempt}]).coalesce(1).write.mode(
+            "errorifexists"
+        ).json(f"{self.root}/{self.COMMITS}/{batch}-{attempt}")
+
+    def read(self, output: str, schema: str, batches: list[int] | None = None) -> DataFrame:
+        """All committed rows of ``output`` (or of the given batches), empty with ``schema`` when none."""
+        done = self.committed()
+        chosen = sorted(done) if batches is None else [b for b in batches if b in done]
+        paths = [self.path(output, b, done[b]) for b in chosen]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
