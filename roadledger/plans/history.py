@@ -8,7 +8,7 @@ judges orphans against the reports stored so far (including the batch's own).
 
 Each batch writes its new rows into a fresh attempt folder per table,
 ``<root>/<table>/lote=<year>/tentativa=<id>``, and then adds a commit marker
-``<root>/_lotes/<year>`` naming that attempt. Only committed attempts are ever
+naming that attempt (:class:`~roadledger.sources.tables.BatchLog`). Only committed attempts are ever
 read, so a run stopped halfway leaves nothing visible; rerunning skips
 committed batches and resumes at the first incomplete one. Nothing is
 deleted or overwritten.
@@ -27,7 +27,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from roadledger.model import (
     CHILD_FACTS,
@@ -42,10 +41,9 @@ from roadledger.operators.joins import insert_if_absent
 from roadledger.plans.warehouse import build_fact
 from roadledger.session import scratch_path
 from roadledger.sources.raw import RawFamilies
-from roadledger.sources.staging import stage
-from roadledger.sources.tables import new_version, publish, published_versions
+from roadledger.sources.staging import Staged, stage
+from roadledger.sources.tables import BatchLog, new_version, publish, published_versions
 
-BATCH_MARKERS = "_lotes"
 QUARANTINE = "_quarentena"
 
 
@@ -63,60 +61,55 @@ def _write_all(outputs: dict[str, DataFrame], paths: dict[str, str], threads: in
 
 
 class IncrementalWarehouse:
-    """A warehouse folder loaded batch by batch, with one commit marker per batch."""
+    """A warehouse folder loaded batch by batch (batch = source-file year), one commit per batch."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.log = BatchLog(spark, root)
 
     def committed(self) -> dict[int, str]:
-        """Committed batches: year -> attempt folder name (bounded: one row per batch)."""
-        try:
-            markers = self.spark.read.json(f"{self.root}/{BATCH_MARKERS}/*")
-        except AnalysisException:
-            return {}
-        if "lote" not in markers.columns:
-            return {}
-        chosen: dict[int, str] = {}
-        for r in markers.select("lote", "tentativa").collect():
-            year, attempt = int(r["lote"]), r["tentativa"]
-            chosen[year] = min(attempt, chosen.get(year, attempt))
-        return chosen
+        return self.log.committed()
 
     def table(self, name: str, schema: str) -> DataFrame:
         """All committed rows of a table (empty with ``schema`` before the first batch)."""
-        paths = [f"{self.root}/{name}/lote={y}/tentativa={a}" for y, a in sorted(self.committed().items())]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.log.read(name, schema)
 
     def load_batch(self, year: int, raw: RawFamilies, schemas: dict[str, str]) -> None:
         """Append one batch's new keys and codes, then commit it."""
+        done = self.committed()
+
+        def stored(name: str) -> DataFrame:
+            paths = [self.log.path(name, b, a) for b, a in sorted(done.items())]
+            if not paths:
+                return self.spark.createDataFrame([], schemas[name])
+            return self.spark.read.schema(schemas[name]).parquet(*paths)
+
         batch = {fam: df.filter(file_year() == year) for fam, df in raw.by_family().items()}
         staged = {fam: stage(batch[fam], STAGED_LAYOUTS[fam]) for fam in RAW_FAMILIES}
+        # Eighteen outputs read the batch's staged rows; stage each family once.
+        kept = [s.rows.persist() for s in staged.values()]
+        staged = {fam: Staged(kept[i], s.quarantine) for i, (fam, s) in enumerate(staged.items())}
         out: dict[str, DataFrame] = {QUARANTINE: staged[REPORTS_FACT.family].quarantine}
         for spec in DIMENSIONS:
-            stored = self.table(spec.table, schemas[spec.table])
-            out[spec.table] = insert_if_absent(stored, build_dimension(staged[spec.family].rows, spec), [spec.code])
-        stored_reports = self.table(REPORTS_FACT.table, schemas[REPORTS_FACT.table])
+            out[spec.table] = insert_if_absent(
+                stored(spec.table), build_dimension(staged[spec.family].rows, spec), [spec.code]
+            )
+        stored_reports = stored(REPORTS_FACT.table)
         new_reports = insert_if_absent(
             stored_reports, build_fact(staged[REPORTS_FACT.family].rows, REPORTS_FACT), REPORTS_FACT.key
         )
         out[REPORTS_FACT.table] = new_reports
         reports_so_far = stored_reports.select("numero_boletim").unionByName(new_reports.select("numero_boletim"))
         for spec in CHILD_FACTS:
-            stored = self.table(spec.table, schemas[spec.table])
             rows = build_fact(staged[spec.family].rows, spec, reports_so_far)
-            out[spec.table] = insert_if_absent(stored, rows, spec.key)
+            out[spec.table] = insert_if_absent(stored(spec.table), rows, spec.key)
         attempt = new_version()
-        _write_all(out, {n: f"{self.root}/{n}/lote={year}/tentativa={attempt}" for n in out})
-        publish_batch(self.spark, self.root, year, attempt)
-
-
-def publish_batch(spark: SparkSession, root: str, year: int, attempt: str) -> None:
-    spark.createDataFrame([{"lote": year, "tentativa": attempt}]).coalesce(1).write.mode("errorifexists").json(
-        f"{root}/{BATCH_MARKERS}/{year}-{attempt}"
-    )
+        try:
+            _write_all(out, {n: self.log.path(n, year, attempt) for n in out})
+        finally:
+            for df in kept:
+                df.unpersist()
+        self.log.commit(year, attempt)
 
 
 def _schemas(raw: RawFamilies) -> dict[str, str]:
