@@ -22,7 +22,6 @@ the same final table, and re-merging the same rows changes nothing.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +41,7 @@ from roadledger.plans.warehouse import build_fact
 from roadledger.session import scratch_path
 from roadledger.sources.raw import RawFamilies
 from roadledger.sources.staging import Staged, stage
-from roadledger.sources.tables import BatchLog, new_version, publish, published_versions
+from roadledger.sources.tables import BatchLog, new_version, publish, published_versions, write_tables
 
 QUARANTINE = "_quarentena"
 
@@ -52,14 +51,6 @@ def file_year(arquivo: str = "arquivo"):
     return F.regexp_extract(F.col(arquivo), r"(\d{4})", 1).cast("int")
 
 
-def _write_all(outputs: dict[str, DataFrame], paths: dict[str, str], threads: int = 8) -> None:
-    """Write several tables concurrently; Spark schedules the jobs side by side."""
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        futures = [pool.submit(lambda n=n: outputs[n].write.mode("errorifexists").parquet(paths[n])) for n in outputs]
-        for f in futures:
-            f.result()
-
-
 class IncrementalWarehouse:
     """A warehouse folder loaded batch by batch (batch = source-file year), one commit per batch."""
 
@@ -105,7 +96,7 @@ class IncrementalWarehouse:
             out[spec.table] = insert_if_absent(stored(spec.table), rows, spec.key)
         attempt = new_version()
         try:
-            _write_all(out, {n: self.log.path(n, year, attempt) for n in out})
+            write_tables(out, {n: self.log.path(n, year, attempt) for n in out})
         finally:
             for df in kept:
                 df.unpersist()

@@ -58,7 +58,7 @@ from roadledger.operators.integrity import IntegrityError, count_dangling, count
 from roadledger.operators.joins import drop_orphans
 from roadledger.sources.raw import RawFamilies
 from roadledger.sources.staging import Staged, stage
-from roadledger.sources.tables import current_version, new_version, publish, read_table, write_table
+from roadledger.sources.tables import current_version, new_version, publish, read_table, write_tables
 
 
 def build_fact(staged: DataFrame, spec: FactSpec, reports: DataFrame | None = None) -> DataFrame:
@@ -209,7 +209,7 @@ class StoredWarehouse:
 
 
 def integrity_checks(tables: dict[str, DataFrame]) -> DataFrame:
-    """17 primary-key and 16 foreign-key checks as (table_name, check_name, violations)."""
+    """17 primary-key and 16 foreign-key checks as (table_name, check_name, violations, row_count)."""
     checks = [count_key_violations(tables[name], primary_key(name), name) for name in WAREHOUSE_TABLES]
     checks += [
         count_dangling(tables[fk.child], fk.column, tables[fk.parent], fk.parent_key, fk.child)
@@ -218,16 +218,25 @@ def integrity_checks(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, checks)
 
 
-def audit(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """Run all 33 checks; raise :class:`IntegrityError` when any finds a violation.
-
-    Returns the 33 check rows (a bounded summary) as a DataFrame.
-    """
+def audit_rows(tables: dict[str, DataFrame]) -> list:
+    """The 33 check rows with table sizes; raises :class:`IntegrityError` on any violation."""
     rows = integrity_checks(tables).collect()
     bad = [r for r in rows if r["violations"] > 0]
     if bad:
         raise IntegrityError("; ".join(f"{r['table_name']} {r['check_name']}: {r['violations']}" for r in bad))
-    return spark.createDataFrame(rows, "table_name string, check_name string, violations bigint")
+    return rows
+
+
+def audit(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    """Run all 33 checks; raise :class:`IntegrityError` when any finds a violation.
+
+    Returns the 33 check rows (a bounded summary) as (table_name, check_name, violations).
+    """
+    rows = audit_rows(tables)
+    return spark.createDataFrame(
+        [(r["table_name"], r["check_name"], r["violations"]) for r in rows],
+        "table_name string, check_name string, violations bigint",
+    )
 
 
 def rebuild_warehouse(spark: SparkSession, raw: RawFamilies, root: str) -> DataFrame:
@@ -238,18 +247,13 @@ def rebuild_warehouse(spark: SparkSession, raw: RawFamilies, root: str) -> DataF
     version = new_version()
     target = f"{root}/{version}"
     wh = Warehouse(raw).keep()
+    outputs = {"_quarentena": wh.quarantine, **wh.tables()}
     try:
-        write_table(wh.quarantine, f"{target}/_quarentena")
-        for name in WAREHOUSE_TABLES:
-            write_table(wh.table(name), f"{target}/{name}")
+        write_tables(outputs, {name: f"{target}/{name}" for name in outputs})
     finally:
         wh.release()
-    stored = StoredWarehouse(spark, root, version)
-    written = stored.tables()
-    audit(spark, written)
-    counts = reduce(
-        DataFrame.unionByName,
-        [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count") for n, df in written.items()],
-    ).collect()
+    written = StoredWarehouse(spark, root, version).tables()
+    checks = audit_rows(written)
     publish(spark, root, version)
+    counts = [(r["table_name"], r["row_count"]) for r in checks if r["check_name"] == "pk"]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

@@ -11,6 +11,7 @@ because it relies on nothing but creating new files.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,17 @@ def write_table(df: DataFrame, path: str) -> str:
     return path
 
 
+def write_tables(outputs: dict[str, DataFrame], paths: dict[str, str], threads: int = 8) -> None:
+    """Write several tables as concurrent Spark jobs (each into a folder that must not exist yet).
+
+    Small tables (dimensions) then share the cluster instead of queueing one after another.
+    """
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        futures = [pool.submit(write_table, outputs[name], paths[name]) for name in outputs]
+        for future in futures:
+            future.result()
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Scan a stored Parquet table."""
     return spark.read.parquet(path)

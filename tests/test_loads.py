@@ -47,7 +47,7 @@ def test_failed_validation_keeps_published_tables(spark, raw_dir, tmp_dir, monke
     def failing_audit(spark, tables):
         raise IntegrityError("planted failure")
 
-    monkeypatch.setattr(warehouse, "audit", failing_audit)
+    monkeypatch.setattr(warehouse, "audit_rows", lambda tables: failing_audit(spark, tables))
     with pytest.raises(IntegrityError):
         rebuild_warehouse(spark, raw, root)
     assert current_version(spark, root) == before
@@ -65,7 +65,7 @@ def test_audit_finds_planted_violations(spark, raw_dir):
     rows = {(r["table_name"], r["check_name"]): r["violations"] for r in warehouse.integrity_checks(tables).collect()}
     assert rows[("boletins", "pk")] == 2
     assert rows[("veiculos", "fk:cod_categ")] == 1
-    assert sum(rows.values()) >= 3  # the repeated key also repeats child key checks nowhere else
+    assert sum(rows.values()) == 3
     with pytest.raises(IntegrityError):
         audit(spark, tables)
 
