@@ -60,12 +60,13 @@ def test_audit_finds_planted_violations(spark, raw_dir):
     one = tables["boletins"].limit(1)
     tables["boletins"] = tables["boletins"].unionByName(one)  # a repeated key
     tables["veiculos"] = tables["veiculos"].unionByName(
-        tables["veiculos"].limit(1).withColumn("cod_categ", F.lit(999))  # a dangling code
+        tables["veiculos"].limit(1).withColumn("cod_categ", F.lit(999))  # a dangling code on a repeated key
     )
     rows = {(r["table_name"], r["check_name"]): r["violations"] for r in warehouse.integrity_checks(tables).collect()}
     assert rows[("boletins", "pk")] == 2
     assert rows[("veiculos", "fk:cod_categ")] == 1
-    assert sum(rows.values()) == 3
+    assert rows[("veiculos", "pk")] == 2  # the planted vehicle also repeats its key
+    assert sum(rows.values()) == 5
     with pytest.raises(IntegrityError):
         audit(spark, tables)
 
