@@ -262,3 +262,23 @@ def fatal_accident_list(
         F.col("qtd_pessoas_total").alias("pessoas"),
         F.coalesce(F.col("ruas"), F.array().cast("array<string>")).alias("ruas"),
     )
+
+
+def street_type_lethality(bridge: DataFrame, streets: DataFrame, casualties: DataFrame, per: int = 1000) -> DataFrame:
+    """Accidents, people and deaths per ``per`` people by street type as stored (``RUA``, ``AVE``, ...).
+
+    A report counts once per street type however many of its streets share
+    it; mentions of unknown streets or streets without a type drop out.
+    """
+    typed = (
+        bridge.select("numero_boletim", "num_logradouro")
+        .join(streets.select("num_logradouro", "tipo_logradouro").filter(F.col("tipo_logradouro").isNotNull()), "num_logradouro")
+        .select("numero_boletim", "tipo_logradouro")
+        .distinct()
+    )
+    totals = typed.join(casualties, "numero_boletim", "left").groupBy("tipo_logradouro").agg(
+        F.count(F.lit(1)).cast("bigint").alias("total_acidentes"),
+        F.coalesce(F.sum("qtd_pessoas_total"), F.lit(0)).cast("bigint").alias("total_pessoas"),
+        F.coalesce(F.sum("qtd_vitimas_fatais"), F.lit(0)).cast("bigint").alias("obitos"),
+    )
+    return totals.withColumn("letalidade_por_mil", rate("obitos", "total_pessoas", per))

@@ -111,3 +111,11 @@ def unused_dimension_codes(tables: dict[str, DataFrame]) -> DataFrame:
             )
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+def quarantine_summary(quarantine: DataFrame) -> DataFrame:
+    """Quarantined report rows per source file and failing field, with the distinct report ids affected."""
+    return quarantine.groupBy("arquivo", "campo").agg(
+        F.count(F.lit(1)).cast("bigint").alias("linhas"),
+        F.count_distinct("numero_boletim").cast("bigint").alias("boletins"),
+    )

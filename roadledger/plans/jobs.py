@@ -283,3 +283,12 @@ def street_name_variants(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def unused_dimension_codes(spark: SparkSession, raw_dir: str) -> DataFrame:
     return audits.unused_dimension_codes(_wh(spark, raw_dir).tables())
+
+
+def quarantine_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return audits.quarantine_summary(_wh(spark, raw_dir).quarantine)
+
+
+def street_type_lethality(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return analytics.street_type_lethality(wh.boletim_logradouros, wh.dimension("logradouro"), wh.casualties)
