@@ -19,8 +19,16 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def drop_orphans(child: DataFrame, parents: DataFrame, key: str = "numero_boletim") -> DataFrame:
-    """Child rows whose ``key`` matches, exactly, a key of ``parents`` (a semi join)."""
-    return child.join(parents.select(key), on=key, how="left_semi")
+    """Child rows whose ``key`` matches, exactly, a key of ``parents`` (semi-join semantics).
+
+    Written as an inner join with the parents' distinct keys rather than a
+    ``left_semi`` join: the optimizer pushes semi joins below a child's
+    per-key aggregate, which would shuffle raw child rows by ``key`` before
+    any map-side combining, so one hot key would land whole in one task. With
+    the inner join the child's own aggregate stays first and its partial
+    step collapses repeats before the shuffle.
+    """
+    return child.join(parents.select(key).distinct(), on=key, how="inner")
 
 
 def orphans(child: DataFrame, parents: DataFrame, key: str = "numero_boletim") -> DataFrame:
