@@ -32,3 +32,26 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder name under the checkpoint folder for one run of one job."""
     return f"{checkpoint_root(spark).rstrip('/')}/roadledger/{purpose}/{uuid.uuid4().hex}"
+
+
+def cluster_settings(input_bytes: int, partition_bytes: int = 256 * 1024**2) -> dict[str, str]:
+    """Spark settings sized for a run over ``input_bytes`` of raw data.
+
+    Scan splits and shuffle partitions aim at ``partition_bytes`` each so a
+    task's share fits executor memory; adaptive execution then merges small
+    shuffle partitions, broadcasts sides it measured small and splits skewed
+    ones. Apply them when building the session; the jobs do not depend on them
+    for their results.
+    """
+    partitions = max(200, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+    }

@@ -97,3 +97,21 @@ def test_whole_days_round_down(spark):
         "a timestamp_ntz, b timestamp_ntz",
     )
     assert [r[0] for r in df.select(whole_days_between(F.col("a"), F.col("b"))).collect()] == [0, 1, -1]
+
+
+def test_jobs_ignore_session_zone(spark, data_root):
+    # The register's times carry no zone; a session zone with daylight saving must change nothing.
+    from compare import assert_same
+
+    from roadledger.plans import duckdb_sql as S
+    from roadledger.plans import jobs
+
+    raw_dir = str(data_root / "odd")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        assert_same(jobs.monthly_accident_trend(spark, raw_dir), raw_dir, S.MONTHLY_ACCIDENT_TREND)
+        assert_same(jobs.late_report_audit(spark, raw_dir), raw_dir, S.LATE_REPORT_AUDIT)
+        assert_same(jobs.lethality_by_weekday_hour(spark, raw_dir), raw_dir, S.LETHALITY_BY_WEEKDAY_HOUR)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
