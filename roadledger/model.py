@@ -20,6 +20,33 @@ VEHICLES_RAW = "veiculo_raw"
 PEOPLE_RAW = "envolvido_raw"
 RAW_FAMILIES = (REPORTS_RAW, STREETS_RAW, VEHICLES_RAW, PEOPLE_RAW)
 
+# Column layouts of the four raw families as the register delivers them.
+RAW_SCHEMAS = {
+    REPORTS_RAW: (
+        "numero_boletim string, data_hora_boletim string, tipo_acidente string, desc_tipo_acidente string, "
+        "cod_tempo int, desc_tempo string, cod_pavimento int, desc_pavimento string, cod_regional int, "
+        "desc_regional string, local_sinalizado string, velocidade_permitida string, coordenada_x string, "
+        "coordenada_y string, indicador_fatalidade string, valor_ups int, desc_ups string, "
+        "data_inclusao timestamp_ntz, arquivo string"
+    ),
+    STREETS_RAW: (
+        "numero_boletim string, seq_logradouros int, num_logradouro bigint, tipo_logradouro string, "
+        "nome_logradouro string, numero_bairro int, nome_bairro string, numero_imovel string, "
+        "data_inclusao timestamp_ntz, arquivo string"
+    ),
+    VEHICLES_RAW: (
+        "numero_boletim string, seq_veic int, cod_categ int, desc_categ string, cod_especie int, "
+        "desc_especie string, cod_situacao int, desc_situacao string, tipo_socorro int, desc_socorro string, "
+        "data_inclusao timestamp_ntz, arquivo string"
+    ),
+    PEOPLE_RAW: (
+        "numero_boletim string, num_envolvido int, condutor string, cod_severidade int, desc_severidade string, "
+        "sexo string, cinto_seguranca string, embriaguez string, idade int, categoria_habilitacao string, "
+        "desc_habilitacao string, especie_veiculo string, pedestre string, passageiro string, "
+        "data_inclusao timestamp_ntz, arquivo string"
+    ),
+}
+
 # Injury severity code that means the person died.
 FATAL_SEVERITY = 2
 # Flag value for "yes" in the register's S/N columns.

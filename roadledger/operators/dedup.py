@@ -1,44 +1,33 @@
-"""One row per key, chosen by an explicit order, as a map-side-combinable aggregate.
-
-``first_per_key`` keeps, for every key, the row that sorts first under a given
-order (ascending or descending per column, nulls last). It is written as
-``groupBy(key).agg(min(struct(order..., payload...)))`` rather than as a
-``row_number()`` window: the aggregate is computed partially on every map task
-before the shuffle, so a key repeated millions of times (a hot report id, a
-flood of re-sends) travels as one row per map task instead of landing whole in
-a single reducer. Nulls-last is encoded by a leading ``isnull`` flag per
-column, because struct comparison puts nulls first.
+"""One row per key, chosen by an explicit order, reduced on the map side before the shuffle.
+
+``first_per_key`` keeps, for every key, the row that sorts first under a
+given order (ascending or descending per column, nulls last, text by UTF-8
+bytes). It is ``row_number() = 1`` over a window partitioned by the key,
+which Spark plans as a *partial* group limit on every map task (each task
+keeps one row per key), a shuffle on the key, then the final limit. A key
+repeated millions of times (a hot report id, a flood of re-sends) therefore
+travels as one row per map task instead of landing whole in one reducer, and
+both steps run on code-generated sorts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadledger.functions.timestamps import ntz_micros
-
 OrderItem = str | tuple[str, bool]
 
+_RANK = "_ordem_na_chave"
+
 
-def _order_fields(df: DataFrame, order: Sequence[OrderItem]) -> list[Column]:
-    types = dict(df.dtypes)
-    fields: list[Column] = []
-    for i, item in enumerate(order):
+def _sort_columns(order: Sequence[OrderItem]) -> list[Column]:
+    cols = []
+    for item in order:
         name, ascending = (item, True) if isinstance(item, str) else item
-        c = F.col(name)
-        if not ascending:
-            t = types[name]
-            if t.startswith("timestamp"):
-                c = -(ntz_micros(c) if t == "timestamp_ntz" else F.unix_micros(c))
-            elif t in ("string", "binary", "boolean"):
-                raise ValueError(f"descending order on {t} column {name} is not supported")
-            else:
-                c = -c
-        fields.append(F.col(name).isNull().alias(f"_n{i}"))
-        fields.append(c.alias(f"_o{i}"))
-    return fields
+        cols.append(F.col(name).asc_nulls_last() if ascending else F.col(name).desc_nulls_last())
+    return cols
 
 
 def first_per_key(
@@ -50,16 +39,13 @@ def first_per_key(
     """Keep one whole row per key: the first under ``order`` (nulls last).
 
     ``order`` items are column names (ascending) or ``(name, ascending)``
-    pairs. Text compares by UTF-8 bytes. ``columns`` are the output columns,
-    all of ``df`` by default; key columns come out as they are.
+    pairs. ``columns`` are the output columns, all of ``df`` by default.
+    Rows tied on every order column are interchangeable only if they agree
+    on the output columns, so callers order by all non-key output columns.
     """
-    keys = list(keys)
     columns = list(columns) if columns is not None else df.columns
-    payload = [c for c in columns if c not in keys]
-    best = F.min(F.struct(*_order_fields(df, order), *[F.col(c).alias(c) for c in payload])).alias("_best")
-    return df.groupBy(*keys).agg(best).select(
-        *[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in columns]
-    )
+    window = Window.partitionBy(*keys).orderBy(*_sort_columns(order))
+    return df.withColumn(_RANK, F.row_number().over(window)).filter(F.col(_RANK) == 1).select(*columns)
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

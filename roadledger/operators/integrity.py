@@ -1,8 +1,12 @@
 """Primary- and foreign-key audits for Parquet tables, which enforce no constraints.
 
-Each check is an aggregate that returns the number of offending rows; a
-correct warehouse gives zero everywhere. The checks are unioned into one
-result so the whole audit runs as a single Spark job.
+Each check counts offending rows; a correct warehouse gives zero everywhere.
+``key_violations`` and ``dangling_references`` return the offending rows of
+one check. ``audit_keys`` and ``audit_references`` run many checks at once:
+every table's key goes into one ``groupBy(table, key)`` and every reference
+into one anti join on ``(check, value)``, so a whole audit costs two shuffles
+instead of one or two per check. Repeated keys are counted on the map side
+before the shuffle.
 """
 
 from __future__ import annotations
@@ -59,5 +63,59 @@ def count_dangling(child: DataFrame, column: str, parent: DataFrame, parent_key:
     )
 
 
+def audit_keys(tables: dict[str, DataFrame], keys: dict[str, Sequence[str]]) -> DataFrame:
+    """Per table: (table_name, violations, row_count) for its primary key, all tables in one pass.
+
+    A key is encoded as JSON of its parts, which keeps composite keys apart;
+    rows with a null key part are violations on their own.
+    """
+    encoded = [
+        tables[name].select(
+            F.lit(name).alias("table_name"),
+            F.to_json(F.struct(*[F.col(k) for k in cols])).alias("_chave"),
+            reduce(lambda a, b: a | b, [F.col(k).isNull() for k in cols]).alias("_nulo"),
+        )
+        for name, cols in keys.items()
+    ]
+    per_key = reduce(DataFrame.union, encoded).groupBy("table_name", "_chave", "_nulo").agg(
+        F.count(F.lit(1)).alias("_linhas")
+    )
+    bad = F.col("_nulo") | (F.col("_linhas") > 1)
+    return per_key.groupBy("table_name").agg(
+        F.coalesce(F.sum(F.when(bad, F.col("_linhas"))), F.lit(0)).cast("bigint").alias("violations"),
+        F.sum("_linhas").cast("bigint").alias("row_count"),
+    )
+
+
+def audit_references(tables: dict[str, DataFrame], references: Sequence[tuple[str, str, str, str, str]]) -> DataFrame:
+    """Per reference: (check, violations) for ``(check, child, column, parent, parent_key)`` in one anti join.
+
+    Values compare as text within a check, which is exact for the integer and
+    text codes of the warehouse.
+    """
+    values = reduce(
+        DataFrame.union,
+        [
+            tables[child].select(F.lit(check).alias("_check"), F.col(column).cast("string").alias("_valor")).filter(
+                F.col("_valor").isNotNull()
+            )
+            for check, child, column, _, _ in references
+        ],
+    )
+    known = reduce(
+        DataFrame.union,
+        [
+            tables[parent].select(F.lit(check).alias("_check"), F.col(key).cast("string").alias("_valor"))
+            for check, _, _, parent, key in references
+        ],
+    ).distinct()
+    return (
+        values.join(known, ["_check", "_valor"], "left_anti")
+        .groupBy("_check")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("violations"))
+        .withColumnRenamed("_check", "check")
+    )
+
+
 class IntegrityError(RuntimeError):
     """Raised when an audit finds violations."""

@@ -98,12 +98,12 @@ def warehouse_rebuild(spark: SparkSession, raw_dir: str, root: str | None = None
 
 
 def warehouse_integrity_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The 33 key and reference checks over a freshly built warehouse; raises on any violation."""
-    wh = _wh(spark, raw_dir).keep()
-    try:
-        return audit(spark, wh.tables())
-    finally:
-        wh.release()
+    """The 33 key and reference checks over a freshly built warehouse; raises on any violation.
+
+    The whole audit is one plan, in which Spark shares the shuffles the
+    checks have in common, so nothing is persisted.
+    """
+    return audit(spark, _wh(spark, raw_dir).tables())
 
 
 # analyses ----------------------------------------------------------------------

@@ -54,7 +54,7 @@ from roadledger.model import (
 )
 from roadledger.operators.dedup import first_per_key
 from roadledger.operators.dimensions import build_dimension
-from roadledger.operators.integrity import IntegrityError, count_dangling, count_key_violations
+from roadledger.operators.integrity import IntegrityError, audit_keys, audit_references
 from roadledger.operators.joins import drop_orphans
 from roadledger.sources.raw import RawFamilies
 from roadledger.sources.staging import Staged, stage
@@ -132,8 +132,13 @@ class Warehouse:
             PEOPLE_RAW: self.staged_people,
         }[family]
 
-    def keep(self, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Warehouse:
-        """Persist the four staged tables so that the loads reading them scan the raw files once."""
+    def keep(self, level: StorageLevel = StorageLevel.DISK_ONLY) -> Warehouse:
+        """Persist the four staged tables so that the loads reading them stage the raw files once.
+
+        Disk by default: staged rows are as large as the raw input, and every
+        load reads them once more, so executor memory is better left to sorts
+        and aggregates. A lost executor's blocks are re-staged from the raw files.
+        """
         for name in ("staged_reports", "staged_streets", "staged_vehicles", "staged_people"):
             df = getattr(self, name).persist(level)
             self.__dict__[name] = df
@@ -209,13 +214,33 @@ class StoredWarehouse:
 
 
 def integrity_checks(tables: dict[str, DataFrame]) -> DataFrame:
-    """17 primary-key and 16 foreign-key checks as (table_name, check_name, violations, row_count)."""
-    checks = [count_key_violations(tables[name], primary_key(name), name) for name in WAREHOUSE_TABLES]
-    checks += [
-        count_dangling(tables[fk.child], fk.column, tables[fk.parent], fk.parent_key, fk.child)
-        for fk in FOREIGN_KEYS
-    ]
-    return reduce(DataFrame.unionByName, checks)
+    """17 primary-key and 16 foreign-key checks as (table_name, check_name, violations, row_count).
+
+    All key checks share one shuffle and all reference checks another; every
+    check appears even when it finds nothing (violations 0).
+    """
+    spark = next(iter(tables.values())).sparkSession
+    keys = audit_keys(tables, {name: primary_key(name) for name in WAREHOUSE_TABLES})
+    refs = audit_references(
+        tables, [(f"{fk.child}|{fk.check_name}", fk.child, fk.column, fk.parent, fk.parent_key) for fk in FOREIGN_KEYS]
+    )
+    expected = spark.createDataFrame(
+        [(name, "pk", name) for name in WAREHOUSE_TABLES]
+        + [(fk.child, fk.check_name, f"{fk.child}|{fk.check_name}") for fk in FOREIGN_KEYS],
+        "table_name string, check_name string, check string",
+    )
+    return (
+        expected.join(keys.withColumnRenamed("violations", "_pk"), "table_name", "left")
+        .join(refs.withColumnRenamed("violations", "_fk"), "check", "left")
+        .select(
+            "table_name",
+            "check_name",
+            F.coalesce(F.when(F.col("check_name") == "pk", F.col("_pk")).otherwise(F.col("_fk")), F.lit(0))
+            .cast("bigint")
+            .alias("violations"),
+            F.when(F.col("check_name") == "pk", F.coalesce(F.col("row_count"), F.lit(0))).cast("bigint").alias("row_count"),
+        )
+    )
 
 
 def audit_rows(tables: dict[str, DataFrame]) -> list:
