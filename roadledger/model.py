@@ -57,24 +57,20 @@ YES = "S"
 class StagedLayout:
     """Columns a staging step keeps from one raw family, with their SQL types.
 
-    ``numeric_text`` lists the columns that arrive as text but are stored as
-    numbers; staging converts them and sets aside rows where that fails.
+    Staging converts any column that arrives as text but is declared
+    numeric or temporal, and sets aside rows whose numbers do not convert.
     ``lineage`` columns (when and from which file a row entered the register)
     travel along when a load needs them.
     """
 
     family: str
     columns: tuple[tuple[str, str], ...]
-    numeric_text: tuple[str, ...] = ()
     lineage: tuple[str, ...] = ("data_inclusao", "arquivo")
 
     @property
     def names(self) -> list[str]:
         return [c for c, _ in self.columns]
 
-    def type_of(self, name: str) -> str:
-        return dict(self.columns)[name]
-
 
 STAGED_REPORTS = StagedLayout(
     family=REPORTS_RAW,
@@ -97,7 +93,6 @@ STAGED_REPORTS = StagedLayout(
         ("valor_ups", "int"),
         ("desc_ups", "string"),
     ),
-    numeric_text=("velocidade_permitida", "coordenada_x", "coordenada_y"),
 )
 
 STAGED_STREETS = StagedLayout(

@@ -36,33 +36,6 @@ def dangling_references(child: DataFrame, column: str, parent: DataFrame, parent
     )
 
 
-def count_key_violations(df: DataFrame, keys: Sequence[str], table: str) -> DataFrame:
-    """One row (table_name, check_name='pk', violations, row_count).
-
-    ``violations`` counts rows whose key is null or repeated; ``row_count`` is
-    the table's size, which the same grouping yields for free.
-    """
-    keys = list(keys)
-    any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("linhas"))
-    return per_key.agg(
-        F.coalesce(F.sum(F.when(any_null | (F.col("linhas") > 1), F.col("linhas"))), F.lit(0)).cast("bigint").alias("violations"),
-        F.coalesce(F.sum("linhas"), F.lit(0)).cast("bigint").alias("row_count"),
-    ).select(F.lit(table).alias("table_name"), F.lit("pk").alias("check_name"), "violations", "row_count")
-
-
-def count_dangling(child: DataFrame, column: str, parent: DataFrame, parent_key: str, table: str) -> DataFrame:
-    """One row (table_name, check_name='fk:<column>', violations, row_count=null)."""
-    return dangling_references(child, column, parent, parent_key).agg(
-        F.count(F.lit(1)).cast("bigint").alias("violations")
-    ).select(
-        F.lit(table).alias("table_name"),
-        F.lit(f"fk:{column}").alias("check_name"),
-        "violations",
-        F.lit(None).cast("bigint").alias("row_count"),
-    )
-
-
 def audit_keys(tables: dict[str, DataFrame], keys: dict[str, Sequence[str]]) -> DataFrame:
     """Per table: (table_name, violations, row_count) for its primary key, all tables in one pass.
 

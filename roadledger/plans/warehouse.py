@@ -200,6 +200,14 @@ class StoredWarehouse:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.path(name))
 
+    def dimension(self, table: str) -> DataFrame:
+        """A stored dimension; same accessor as :meth:`Warehouse.dimension`, so analyses run on either."""
+        return self.table(table)
+
+    @property
+    def quarantine(self) -> DataFrame:
+        return read_table(self.spark, self.path("_quarentena"))
+
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in WAREHOUSE_TABLES}
 

@@ -15,7 +15,6 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 MARKERS = "_publicado"
@@ -80,15 +79,6 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return versions[-1] if versions else None
 
 
-def empty_like(spark: SparkSession, ddl: str) -> DataFrame:
-    """An empty DataFrame with the given schema."""
-    return spark.createDataFrame([], ddl)
-
-
-def lit_null(sql_type: str):
-    return F.lit(None).cast(sql_type)
-
-
 class BatchLog:
     """Outputs of numbered batches (micro-batches, yearly loads) under one root.
 

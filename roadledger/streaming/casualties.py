@@ -48,15 +48,9 @@ EPOCH = dt.date(1970, 1, 1)
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
 
-# Union layout fed to the stateful operator: one row per report or person row.
+# Order columns of the report and person rows fed to the stateful operator.
 REPORT_ORDER = REPORTS_FACT.order
 PERSON_ORDER = PEOPLE_FACT.order
-EVENT_SCHEMA = (
-    "numero_boletim string, tipo string, num_envolvido int, fatal boolean, "
-    + ", ".join(f"r{i} string" for i in range(len(REPORT_ORDER)))
-    + ", "
-    + ", ".join(f"p{i} string" for i in range(len(PERSON_ORDER)))
-)
 DELTA_SCHEMA = "dia date, hora int, acidentes long, pessoas long, obitos long"
 STATE_SCHEMA = "relatorio string, pessoas string, contribuicao string"
 

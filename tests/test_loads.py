@@ -38,6 +38,17 @@ def test_rebuild_twice_gives_identical_tables(spark, raw_dir, tmp_dir):
     assert audit(spark, second.tables()).filter("violations > 0").count() == 0
 
 
+def test_analyses_run_on_stored_tables(spark, raw_dir, tmp_dir):
+    from roadledger.plans import analytics
+
+    root = os.path.join(tmp_dir, "wh")
+    rebuild_warehouse(spark, RawFamilies.read(spark, raw_dir), root)
+    stored = StoredWarehouse(spark, root)
+    got = analytics.top_streets(stored.boletim_logradouros, stored.dimension("logradouro"), stored.casualties, min_accidents=1)
+    assert_same(got, raw_dir, S.TOP_STREETS.replace("total_acidentes >= 50", "total_acidentes >= 1"))
+    assert_same(stored.quarantine, raw_dir, S.QUARANTINE_RAW_ROWS)
+
+
 def test_failed_validation_keeps_published_tables(spark, raw_dir, tmp_dir, monkeypatch):
     root = os.path.join(tmp_dir, "wh")
     raw = RawFamilies.read(spark, raw_dir)
