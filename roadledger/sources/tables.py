@@ -1,11 +1,13 @@
 """Stored tables: Parquet folders written once and published by marker files.
 
 A job never deletes or overwrites what an earlier run stored. Each write goes
-to a fresh folder; a table becomes visible only when a small marker naming
-that folder is written after it, so a half-written table is never read and a
-failed run leaves the previous tables untouched. Readers take the newest
-published folder. This works the same on HDFS, object stores and local disks,
-because it relies on nothing but creating new files.
+to a fresh folder; a table becomes visible only when a small marker file
+naming that folder is created after it, so a half-written table is never read
+and a failed run leaves the previous tables untouched. Readers take the
+newest published folder. Markers are empty files created and listed through
+the Hadoop file-system API (no Spark job); the scheme works the same on HDFS,
+object stores and local disks, because it relies on nothing but creating new
+files.
 """
 
 from __future__ import annotations
@@ -15,11 +17,30 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 MARKERS = "_publicado"
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def add_marker(spark: SparkSession, folder: str, name: str) -> None:
+    """Create the empty file ``folder/name``; fails if it exists. One small metadata write, no Spark job."""
+    p, fs = _hadoop_path(spark, f"{folder.rstrip('/')}/{name}")
+    fs.create(p, False).close()
+
+
+def list_markers(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the marker files in ``folder`` (empty when it does not exist), sorted."""
+    p, fs = _hadoop_path(spark, folder)
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isFile())
+
+
 def new_version() -> str:
     """A version name that sorts after every earlier one (UTC time, then a random suffix)."""
     return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
@@ -57,21 +78,14 @@ def export_result(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     return path
 
 
-def publish(spark: SparkSession, root: str, version: str, **info: str) -> None:
+def publish(spark: SparkSession, root: str, version: str) -> None:
     """Make ``version`` under ``root`` the current one by adding its marker."""
-    row = {"versao": version, "publicado_em": datetime.now(timezone.utc).isoformat(), **info}
-    spark.createDataFrame([row]).coalesce(1).write.mode("errorifexists").json(f"{root}/{MARKERS}/{version}")
+    add_marker(spark, f"{root}/{MARKERS}", version)
 
 
 def published_versions(spark: SparkSession, root: str) -> list[str]:
     """Published versions under ``root``, oldest first (one small marker each)."""
-    try:
-        markers = spark.read.json(f"{root}/{MARKERS}/*")
-    except AnalysisException:
-        return []
-    if "versao" not in markers.columns:
-        return []
-    return sorted(r["versao"] for r in markers.select("versao").distinct().collect())
+    return list_markers(spark, f"{root}/{MARKERS}")
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
@@ -96,15 +110,11 @@ class BatchLog:
         self.root = root.rstrip("/")
 
     def committed(self) -> dict[int, str]:
-        try:
-            markers = self.spark.read.json(f"{self.root}/{self.COMMITS}/*")
-        except AnalysisException:
-            return {}
-        if "lote" not in markers.columns:
-            return {}
+        """Committed batches: batch number -> the first committed attempt."""
         chosen: dict[int, str] = {}
-        for r in markers.select("lote", "tentativa").collect():
-            n, attempt = int(r["lote"]), r["tentativa"]
+        for name in list_markers(self.spark, f"{self.root}/{self.COMMITS}"):
+            batch, _, attempt = name.partition("-")
+            n = int(batch)
             chosen[n] = min(attempt, chosen.get(n, attempt))
         return chosen
 
@@ -112,9 +122,7 @@ class BatchLog:
         return f"{self.root}/{output}/lote={batch}/tentativa={attempt}"
 
     def commit(self, batch: int, attempt: str) -> None:
-        self.spark.createDataFrame([{"lote": batch, "tentativa": attempt}]).coalesce(1).write.mode(
-            "errorifexists"
-        ).json(f"{self.root}/{self.COMMITS}/{batch}-{attempt}")
+        add_marker(self.spark, f"{self.root}/{self.COMMITS}", f"{batch}-{attempt}")
 
     def read(self, output: str, schema: str, batches: list[int] | None = None) -> DataFrame:
         """All committed rows of ``output`` (or of the given batches), empty with ``schema`` when none."""
