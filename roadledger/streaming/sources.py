@@ -4,13 +4,17 @@ A family's files are those in the folder whose names start with the family
 name (``boletim_raw.parquet``, ``boletim_raw-0001.parquet``, ...). The file
 source processes them in modification-time order, a bounded number per
 micro-batch, and records in the query checkpoint which files it has taken, so
-a restarted query neither skips nor repeats a file.
+a restarted query neither skips nor repeats a file. The declared layout is
+the stream's schema, so the query can start before the first file lands.
+With ``max_files_per_trigger`` a backlog is worked off in bounded batches.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadledger.model import RAW_SCHEMAS
+
 
 def read_family_stream(
     spark: SparkSession,
@@ -20,8 +24,7 @@ def read_family_stream(
 ) -> DataFrame:
     """A streaming DataFrame over the family's Parquet files in ``landing_dir``."""
     pattern = f"{family}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(landing_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(RAW_SCHEMAS[family]).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(landing_dir)
