@@ -19,9 +19,9 @@ from roadledger.model import (
     CHILD_FACTS,
     DIMENSIONS,
     FOREIGN_KEYS,
+    RAW_FAMILIES,
     REPORTS_FACT,
 )
-from roadledger.operators.dimensions import description_variants
 from roadledger.operators.joins import orphans
 from roadledger.plans.warehouse import Warehouse
 
@@ -74,9 +74,33 @@ def orphan_rows(wh: Warehouse) -> DataFrame:
 
 
 def description_conflicts(wh: Warehouse) -> DataFrame:
-    """Codes of all 13 dimensions whose rows carry several descriptions, with the kept one."""
-    return reduce(
-        DataFrame.unionByName, [description_variants(wh.staged(spec.family), spec) for spec in DIMENSIONS]
+    """Codes of all 13 dimensions whose rows carry several descriptions, with the kept one.
+
+    Each family is read once: its rows become (dimension, code, description)
+    triples for all dimensions it feeds, so the 13 checks share one two-step
+    aggregate (two shuffles) instead of two shuffles each.
+    """
+    triples = []
+    for family in RAW_FAMILIES:
+        specs = [d for d in DIMENSIONS if d.family == family]
+        stacked = F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(d.table).alias("dimensao"),
+                        F.col(d.code).cast("string").alias("codigo"),
+                        F.col(d.attributes[0][1]).alias("descricao"),
+                    )
+                    for d in specs
+                ]
+            )
+        )
+        triples.append(wh.staged(family).select(stacked.alias("_t")).select("_t.*"))
+    rows = reduce(DataFrame.union, triples).filter(F.col("codigo").isNotNull() & F.col("descricao").isNotNull())
+    return (
+        rows.groupBy("dimensao", "codigo")
+        .agg(F.count_distinct("descricao").cast("bigint").alias("descricoes"), F.max("descricao").alias("escolhida"))
+        .filter(F.col("descricoes") >= 2)
     )
 
 
@@ -94,23 +118,31 @@ def street_name_variants(streets: DataFrame) -> DataFrame:
 
 
 def unused_dimension_codes(tables: dict[str, DataFrame]) -> DataFrame:
-    """Dimension codes that no non-null referencing column of the warehouse uses."""
-    parts = []
-    for spec in DIMENSIONS:
-        refs = [fk for fk in FOREIGN_KEYS if fk.parent == spec.table]
-        used = reduce(
-            DataFrame.union,
-            [tables[fk.child].select(F.col(fk.column).alias(spec.code)).filter(F.col(spec.code).isNotNull()) for fk in refs],
-        )
-        dim = tables[spec.table]
-        parts.append(
-            dim.join(used, spec.code, "left_anti").select(
-                F.lit(spec.table).alias("dimensao"),
-                F.col(spec.code).cast("string").alias("codigo"),
-                F.col(spec.description).cast("string").alias("descricao"),
+    """Dimension codes that no non-null referencing column of the warehouse uses.
+
+    All dimensions' codes and all referencing values are stacked as
+    (dimension, code text) and compared in a single anti join.
+    """
+    codes = reduce(
+        DataFrame.union,
+        [
+            tables[d.table].select(
+                F.lit(d.table).alias("dimensao"),
+                F.col(d.code).cast("string").alias("codigo"),
+                F.col(d.description).cast("string").alias("descricao"),
             )
-        )
-    return reduce(DataFrame.unionByName, parts)
+            for d in DIMENSIONS
+        ],
+    )
+    used = reduce(
+        DataFrame.union,
+        [
+            tables[fk.child].select(F.lit(fk.parent).alias("dimensao"), F.col(fk.column).cast("string").alias("codigo"))
+            for fk in FOREIGN_KEYS
+            if fk.parent in {d.table for d in DIMENSIONS}
+        ],
+    ).filter(F.col("codigo").isNotNull())
+    return codes.join(used, ["dimensao", "codigo"], "left_anti")
 
 
 def quarantine_summary(quarantine: DataFrame) -> DataFrame:
