@@ -11,10 +11,11 @@ Build order and rules:
   a stored report.
 
 All facts hash on the report id, which spreads well; repeated keys collapse on
-the map side (see :func:`~roadledger.operators.dedup.first_per_key`).
+the map side before any shuffle (see :func:`~roadledger.operators.dedup.first_per_key`),
+and orphans are dropped after that by a join with the distinct report ids.
 :class:`Warehouse` builds everything lazily, so a query touching three tables
-plans only those three, and Spark reuses the shuffle of report ids that
-several semi joins share.
+plans only those three, and Spark reuses the shuffles that several of them
+share.
 
 :func:`rebuild_warehouse` is the full refresh: it writes all 17 tables and the
 quarantine into a new version folder, audits the keys of what it wrote, and
