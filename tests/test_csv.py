@@ -64,3 +64,25 @@ def test_wrong_delimiter_fails(spark, tmp_dir):
 def test_glob_matching_nothing_fails(spark, tmp_dir):
     with pytest.raises(Exception):
         read_csv_family(spark, os.path.join(tmp_dir, "nothing-*.csv"), VEHICLES).rows.count()
+
+
+def test_report_export_loads_like_parquet(spark, tmp_dir):
+    """The made-up golden reports, exported as a 24-field Latin-1 file, stage and load the same."""
+    from golden import golden_raw
+
+    from roadledger.model import CSV_LAYOUTS, REPORTS_FACT, STAGED_REPORTS
+    from roadledger.plans.warehouse import build_fact
+
+    layout = CSV_LAYOUTS["boletim_raw"]
+    raw = golden_raw(spark).reports
+    lines = ["CABECALHO;" + ";".join(f"C{i}" for i in range(1, layout.width))]
+    for r in raw.collect():
+        fields = ["" if name is None or r[name] is None else str(r[name]) for name in layout.fields]
+        lines.append(";".join(fields))
+    _write(os.path.join(tmp_dir, "si-bol-2021.csv"), lines)
+    fam = require_rows(read_csv_family(spark, os.path.join(tmp_dir, "si-bol-*.csv"), layout))
+    from_csv = build_fact(stage(fam.rows, STAGED_REPORTS).rows, REPORTS_FACT)
+    from_parquet = build_fact(stage(raw, STAGED_REPORTS).rows, REPORTS_FACT)
+    assert sorted(map(tuple, from_csv.collect())) == sorted(map(tuple, from_parquet.collect()))
+    b11 = from_csv.filter("numero_boletim = 'B11'").first()
+    assert b11["velocidade_permitida"] == 40
