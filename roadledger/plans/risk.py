@@ -63,7 +63,7 @@ def with_class_weights(features: DataFrame) -> DataFrame:
     return features.withColumn("peso", F.when(F.col("obito") == 1.0, w_pos).otherwise(w_neg))
 
 
-def risk_pipeline(max_iter: int = 100, reg: float = 0.01) -> Pipeline:
+def risk_estimator(max_iter: int = 100, reg: float = 0.01) -> Pipeline:
     indexed = [f"{c}_idx" for c in CATEGORICAL]
     onehot = [f"{c}_vec" for c in CATEGORICAL]
     return Pipeline(
@@ -79,7 +79,7 @@ def risk_pipeline(max_iter: int = 100, reg: float = 0.01) -> Pipeline:
 
 
 def train_risk_model(features: DataFrame, max_iter: int = 100, reg: float = 0.01) -> PipelineModel:
-    return risk_pipeline(max_iter, reg).fit(with_class_weights(features))
+    return risk_estimator(max_iter, reg).fit(with_class_weights(features))
 
 
 def score_reports(model: PipelineModel, features: DataFrame) -> DataFrame:
