@@ -112,3 +112,23 @@ def test_upsert_order_does_not_matter(spark, raw_dir, tmp_dir):
         result = history.upsert_reports(spark, root, part)
     result = history.upsert_reports(spark, root, halves[0])  # re-merging changes nothing
     assert normalise(result.collect()) == normalise(forward.collect())
+
+
+def test_incremental_dimensions_keep_first_description(spark, raw_dir, tmp_dir):
+    root = os.path.join(tmp_dir, "inc")
+    raw = RawFamilies.read(spark, raw_dir)
+    history.incremental_load(spark, raw, root)
+    wh = history.IncrementalWarehouse(spark, root)
+    schemas = history._schemas(raw)
+    sql = S.WAREHOUSE_CTES + """
+    SELECT cod_regional, desc_regional FROM (
+        SELECT cod_regional, max(desc_regional) AS desc_regional,
+               row_number() OVER (PARTITION BY cod_regional
+                                  ORDER BY CAST(regexp_extract(arquivo, '(\\d{4})', 1) AS INTEGER)) AS rn
+        FROM stg_bol WHERE cod_regional IS NOT NULL
+        GROUP BY cod_regional, CAST(regexp_extract(arquivo, '(\\d{4})', 1) AS INTEGER)
+    ) WHERE rn = 1
+    """
+    assert_same(wh.table("regional", schemas["regional"]), raw_dir, sql)
+    streets = wh.table("logradouro", schemas["logradouro"])
+    assert streets.groupBy("num_logradouro").count().filter("count > 1").count() == 0
