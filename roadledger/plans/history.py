@@ -6,7 +6,9 @@ year into an existing warehouse where stored rows always win: a batch only
 appends fact keys not yet stored and dimension codes not yet stored, and
 judges orphans against the reports stored so far (including the batch's own).
 
-Each batch writes its new rows into a fresh attempt folder per table,
+The raw families are first landed once under the root, partitioned by batch
+year, so each batch reads only its own rows. Each batch then writes its new
+rows into a fresh attempt folder per table,
 ``<root>/<table>/lote=<year>/tentativa=<id>``, and then adds a commit marker
 naming that attempt (:class:`~roadledger.sources.tables.BatchLog`). Only committed attempts are ever
 read, so a run stopped halfway leaves nothing visible; rerunning skips
@@ -22,7 +24,7 @@ the same final table, and re-merging the same rows changes nothing.
 
 from __future__ import annotations
 
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +33,7 @@ from roadledger.model import (
     CHILD_FACTS,
     DIMENSIONS,
     RAW_FAMILIES,
+    RAW_SCHEMAS,
     REPORTS_FACT,
     STAGED_LAYOUTS,
 )
@@ -41,9 +44,20 @@ from roadledger.plans.warehouse import build_fact
 from roadledger.session import scratch_path
 from roadledger.sources.raw import RawFamilies
 from roadledger.sources.staging import Staged, stage
-from roadledger.sources.tables import BatchLog, new_version, publish, published_versions, write_tables
+from roadledger.sources.tables import (
+    BatchLog,
+    add_marker,
+    list_folders,
+    list_markers,
+    new_version,
+    publish,
+    published_versions,
+    write_tables,
+)
 
 QUARANTINE = "_quarentena"
+LANDING = "_entrada"
+BATCH = "lote"
 
 
 def file_year(arquivo: str = "arquivo"):
@@ -75,7 +89,7 @@ class IncrementalWarehouse:
                 return self.spark.createDataFrame([], schemas[name])
             return self.spark.read.schema(schemas[name]).parquet(*paths)
 
-        batch = {fam: df.filter(file_year() == year) for fam, df in raw.by_family().items()}
+        batch = {fam: df.filter(F.col(BATCH) == year).drop(BATCH) for fam, df in raw.by_family().items()}
         staged = {fam: stage(batch[fam], STAGED_LAYOUTS[fam]) for fam in RAW_FAMILIES}
         # Eighteen outputs read the batch's staged rows; stage each family once.
         kept = [s.rows.persist() for s in staged.values()]
@@ -116,25 +130,60 @@ def _schemas(raw: RawFamilies) -> dict[str, str]:
     return {k: v[len("struct<"):-1].replace(":", " ") for k, v in schemas.items()}
 
 
-def incremental_load(spark: SparkSession, raw: RawFamilies, root: str) -> DataFrame:
-    """Load every not-yet-committed year batch in ascending order; return the stored reports."""
-    wh = IncrementalWarehouse(spark, root)
-    schemas = _schemas(raw)
+def land_batches(spark: SparkSession, raw: RawFamilies, root: str) -> tuple[RawFamilies, list[int]]:
+    """The raw families split by batch year, written once under ``root``; and the batch years.
+
+    A batch's rows are found by the year inside ``arquivo``, which no file
+    statistics can prune on, so filtering the raw tables once per batch
+    would scan all of them for every year. Landing them once, partitioned by
+    year, makes each batch read only its own partition. The landing is
+    committed with a marker, so a restart reuses it instead of landing again.
+    """
+    ready = f"{root}/{LANDING}/_pronto"
+    attempts = list_markers(spark, ready)
+    if not attempts:
+        attempt = new_version()
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            futures = [
+                pool.submit(
+                    lambda fam=fam, df=df: df.withColumn(BATCH, file_year())
+                    .write.partitionBy(BATCH)
+                    .mode("errorifexists")
+                    .parquet(f"{root}/{LANDING}/{attempt}/{fam}")
+                )
+                for fam, df in raw.by_family().items()
+            ]
+            for f in futures:
+                f.result()
+        add_marker(spark, ready, attempt)
+        attempts = [attempt]
+    base = f"{root}/{LANDING}/{attempts[0]}"
+    landed = RawFamilies(
+        *(
+            spark.read.schema(f"{RAW_SCHEMAS[fam]}, {BATCH} int").parquet(f"{base}/{fam}")
+            for fam in RAW_FAMILIES
+        )
+    )
     years = sorted(
         {
-            r["ano"]
-            for r in reduce(
-                DataFrame.union, [df.select(file_year().alias("ano")) for df in raw.by_family().values()]
-            )
-            .distinct()
-            .collect()
-            if r["ano"] is not None
+            int(name.split("=", 1)[1])
+            for fam in RAW_FAMILIES
+            for name in list_folders(spark, f"{base}/{fam}")
+            if name.startswith(f"{BATCH}=") and name.split("=", 1)[1].isdigit()
         }
     )
+    return landed, years
+
+
+def incremental_load(spark: SparkSession, raw: RawFamilies, root: str) -> DataFrame:
+    """Load every not-yet-committed year batch in ascending order; return the stored reports."""
+    wh = IncrementalWarehouse(spark, root)
+    schemas = _schemas(raw)
+    landed, years = land_batches(spark, raw, root)
     done = wh.committed()
     for year in years:
         if year not in done:
-            wh.load_batch(year, raw, schemas)
+            wh.load_batch(year, landed, schemas)
     return wh.table(REPORTS_FACT.table, schemas[REPORTS_FACT.table])
 
 

@@ -33,6 +33,14 @@ def add_marker(spark: SparkSession, folder: str, name: str) -> None:
     fs.create(p, False).close()
 
 
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the sub-folders of ``folder`` (empty when it does not exist), sorted."""
+    p, fs = _hadoop_path(spark, folder)
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
+
+
 def list_markers(spark: SparkSession, folder: str) -> list[str]:
     """Names of the marker files in ``folder`` (empty when it does not exist), sorted."""
     p, fs = _hadoop_path(spark, folder)

@@ -87,8 +87,10 @@ def test_incremental_load_resumes_and_reruns(spark, raw_dir, tmp_dir):
     raw = RawFamilies.read(spark, raw_dir)
     wh = history.IncrementalWarehouse(spark, root)
     schemas = history._schemas(raw)
-    for year in (2015, 2016, 2017):  # a run that stopped after three batches
-        wh.load_batch(year, raw, schemas)
+    landed, years = history.land_batches(spark, raw, root)
+    assert years[:3] == [2015, 2016, 2017]
+    for year in years[:3]:  # a run that stopped after three batches
+        wh.load_batch(year, landed, schemas)
     final = history.incremental_load(spark, raw, root)
     assert_same(final, raw_dir, S.REPORTS_BY_EARLIEST_YEAR_BATCH)
     committed = wh.committed()
