@@ -15,7 +15,7 @@ read, so a run stopped halfway leaves nothing visible; rerunning skips
 committed batches and resumes at the first incomplete one. Nothing is
 deleted or overwritten.
 
-**Latest-version upsert** (:func:`merge_latest`). A stored report is replaced
+**Latest-version upsert** (:class:`ReportCorrections`). A stored report is replaced
 only by a version with a later ``data_inclusao`` (ties go to the first by the
 stored columns). That rule is a minimum under one total order, so merging any
 split of the input, in any order, into an empty or partly filled table gives
@@ -50,8 +50,6 @@ from roadledger.sources.tables import (
     list_folders,
     list_markers,
     new_version,
-    publish,
-    published_versions,
     write_tables,
 )
 
@@ -130,14 +128,15 @@ def _schemas(raw: RawFamilies) -> dict[str, str]:
     return {k: v[len("struct<"):-1].replace(":", " ") for k, v in schemas.items()}
 
 
-def land_batches(spark: SparkSession, raw: RawFamilies, root: str) -> tuple[RawFamilies, list[int]]:
-    """The raw families split by batch year, written once under ``root``; and the batch years.
+def land(spark: SparkSession, frames: dict[str, DataFrame], root: str) -> tuple[dict[str, DataFrame], list[int]]:
+    """Write each frame once under ``root``, partitioned by its batch column; return readers and batch years.
 
     A batch's rows are found by the year inside ``arquivo``, which no file
     statistics can prune on, so filtering the raw tables once per batch
     would scan all of them for every year. Landing them once, partitioned by
     year, makes each batch read only its own partition. The landing is
     committed with a marker, so a restart reuses it instead of landing again.
+    Rows without a year land in the null partition.
     """
     ready = f"{root}/{LANDING}/_pronto"
     attempts = list_markers(spark, ready)
@@ -146,35 +145,36 @@ def land_batches(spark: SparkSession, raw: RawFamilies, root: str) -> tuple[RawF
         with ThreadPoolExecutor(max_workers=4) as pool:
             futures = [
                 pool.submit(
-                    lambda fam=fam, df=df: df.withColumn(BATCH, file_year())
-                    .write.partitionBy(BATCH)
+                    lambda name=name, df=df: df.write.partitionBy(BATCH)
                     .mode("errorifexists")
-                    .parquet(f"{root}/{LANDING}/{attempt}/{fam}")
+                    .parquet(f"{root}/{LANDING}/{attempt}/{name}")
                 )
-                for fam, df in raw.by_family().items()
+                for name, df in frames.items()
             ]
             for f in futures:
                 f.result()
         add_marker(spark, ready, attempt)
         attempts = [attempt]
     base = f"{root}/{LANDING}/{attempts[0]}"
-    landed = RawFamilies(
-        *(
-            spark.read.schema(f"{RAW_SCHEMAS[fam]}, {BATCH} int").parquet(f"{base}/{fam}")
-            for fam in RAW_FAMILIES
-        )
-    )
+    landed = {name: spark.read.schema(df.schema).parquet(f"{base}/{name}") for name, df in frames.items()}
     years = sorted(
         {
-            int(name.split("=", 1)[1])
-            for fam in RAW_FAMILIES
-            for name in list_folders(spark, f"{base}/{fam}")
-            if name.startswith(f"{BATCH}=") and name.split("=", 1)[1].isdigit()
+            int(folder.split("=", 1)[1])
+            for name in frames
+            for folder in list_folders(spark, f"{base}/{name}")
+            if folder.startswith(f"{BATCH}=") and folder.split("=", 1)[1].isdigit()
         }
     )
     return landed, years
 
 
+def land_batches(spark: SparkSession, raw: RawFamilies, root: str) -> tuple[RawFamilies, list[int]]:
+    """The raw families landed once by batch year (see :func:`land`), and the batch years."""
+    frames = {fam: df.withColumn(BATCH, file_year()) for fam, df in raw.by_family().items()}
+    landed, years = land(spark, frames, root)
+    return RawFamilies(*(landed[fam] for fam in RAW_FAMILIES)), years
+
+
 def incremental_load(spark: SparkSession, raw: RawFamilies, root: str) -> DataFrame:
     """Load every not-yet-committed year batch in ascending order; return the stored reports."""
     wh = IncrementalWarehouse(spark, root)
@@ -205,30 +205,71 @@ def merge_latest(stored: DataFrame, updates: DataFrame) -> DataFrame:
     return first_per_key(rows, REPORTS_FACT.key, LATEST_FIRST, cols)
 
 
+class ReportCorrections:
+    """Reports held at their most recently included version, stored as committed batch outputs.
+
+    A batch writes only the versions that beat what is stored for its own
+    ids, so its cost follows the batch, not the table; readers take the
+    latest version per id. Retried batches write a new attempt that readers
+    ignore once the first is committed.
+    """
+
+    OUTPUT = "boletins"
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.log = BatchLog(spark, root)
+
+    def versions(self, schema: str) -> DataFrame:
+        return self.log.read(self.OUTPUT, schema)
+
+    def table(self, schema: str) -> DataFrame:
+        cols = list(VERSIONED_REPORT_COLUMNS)
+        return first_per_key(self.versions(schema), REPORTS_FACT.key, LATEST_FIRST, cols)
+
+    def apply(self, batch: int, updates: DataFrame) -> None:
+        if batch in self.log.committed():
+            return
+        cols = list(VERSIONED_REPORT_COLUMNS)
+        rows = updates.filter(F.col("numero_boletim").isNotNull()).select(*cols)
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
+        candidates = first_per_key(rows, REPORTS_FACT.key, LATEST_FIRST, cols)
+        stored = self.table(schema).join(candidates.select(*REPORTS_FACT.key), list(REPORTS_FACT.key), "left_semi")
+        both = candidates.withColumn("_novo", F.lit(1)).unionByName(stored.withColumn("_novo", F.lit(0)))
+        winners = first_per_key(both, REPORTS_FACT.key, (*LATEST_FIRST, "_novo"), (*cols, "_novo"))
+        attempt = new_version()
+        winners.filter(F.col("_novo") == 1).drop("_novo").write.mode("errorifexists").parquet(
+            self.log.path(self.OUTPUT, batch, attempt)
+        )
+        self.log.commit(batch, attempt)
+
+
 def upsert_reports(spark: SparkSession, root: str, updates: DataFrame) -> DataFrame:
-    """Merge ``updates`` into the reports stored under ``root`` and publish the result as a new version."""
-    versions = published_versions(spark, root)
-    if versions:
-        stored = spark.read.parquet(f"{root}/{versions[-1]}")
-    else:
-        stored = spark.createDataFrame([], updates.select(*VERSIONED_REPORT_COLUMNS).schema)
-    version = new_version()
-    merge_latest(stored, updates).write.mode("errorifexists").parquet(f"{root}/{version}")
-    publish(spark, root, version)
-    return spark.read.parquet(f"{root}/{version}")
+    """Merge ``updates`` into the reports stored under ``root`` as the next batch; return the table."""
+    corrections = ReportCorrections(spark, root)
+    done = corrections.log.committed()
+    corrections.apply(max(done) + 1 if done else 0, updates)
+    cols = updates.select(*VERSIONED_REPORT_COLUMNS).schema.fields
+    return corrections.table(", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in cols))
+
+
+NO_YEAR_BATCH = 10**6
 
 
 def upsert_report_corrections(spark: SparkSession, raw: RawFamilies, root: str) -> DataFrame:
     """Apply the staged report rows as corrections, one source-file year at a time."""
-    staged = stage(raw.reports, STAGED_LAYOUTS[REPORTS_FACT.family], lineage=True).rows.withColumn("_ano", file_year())
-    years = sorted(r["_ano"] for r in staged.select("_ano").distinct().collect() if r["_ano"] is not None)
-    result = None
+    staged = stage(raw.reports, STAGED_LAYOUTS[REPORTS_FACT.family], lineage=True).rows
+    frames = {"boletins": staged.select(*VERSIONED_REPORT_COLUMNS, file_year().alias(BATCH))}
+    landed, years = land(spark, frames, root)
+    rows = landed["boletins"]
+    corrections = ReportCorrections(spark, root)
     for year in years:
-        result = upsert_reports(spark, root, staged.filter(F.col("_ano") == year))
-    no_year = staged.filter(F.col("_ano").isNull())
-    if result is None or no_year.limit(1).count() > 0:
-        result = upsert_reports(spark, root, no_year)
-    return result
+        corrections.apply(year, rows.filter(F.col(BATCH) == year))
+    without_year = rows.filter(F.col(BATCH).isNull())
+    if without_year.limit(1).count() > 0:
+        corrections.apply(NO_YEAR_BATCH, without_year)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in staged.select(*VERSIONED_REPORT_COLUMNS).schema.fields)
+    return corrections.table(schema)
 
 
 def upsert_report_corrections_job(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
