@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.session import scratch_path
 from roadledger.streaming.casualties import CasualtySeries, maintain_casualty_series
-from roadledger.streaming.ingest import ReportIngest, ingest_reports
+from roadledger.streaming.ingest import ReportIngest, await_all, ingest_reports
 
 
 def stream_report_ingest(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
     root = root or scratch_path(spark, "stream-reports")
-    ingest_reports(spark, raw_dir, root).awaitTermination()
+    await_all(ingest_reports(spark, raw_dir, root))
     return ReportIngest(spark, root).table()
 
 

@@ -11,7 +11,7 @@ from compare import assert_same
 
 from roadledger.plans import duckdb_sql as S
 from roadledger.streaming.casualties import CasualtySeries, maintain_casualty_series
-from roadledger.streaming.ingest import ReportIngest, ingest_reports
+from roadledger.streaming.ingest import ReportIngest, await_all, ingest_reports
 
 FAMILIES = ("boletim_raw", "envolvido_raw")
 
@@ -38,7 +38,7 @@ def test_report_ingest_by_single_files(spark, source_dir, tmp_dir):
     landing = os.path.join(tmp_dir, "landing")
     _land(source_dir, landing, parts=5)
     root = os.path.join(tmp_dir, "out")
-    ingest_reports(spark, landing, root, max_files_per_trigger=1).awaitTermination()
+    await_all(ingest_reports(spark, landing, root, max_files_per_trigger=1))
     ingest = ReportIngest(spark, root)
     assert len(ingest.log.committed()) >= 5
     assert_same(ingest.table(), source_dir, S.FIRST_ARRIVED_REPORTS)
@@ -49,10 +49,10 @@ def test_report_ingest_restart(spark, source_dir, tmp_dir):
     landing = os.path.join(tmp_dir, "landing")
     root = os.path.join(tmp_dir, "out")
     _land(source_dir, landing, parts=4, only=range(0, 2))
-    ingest_reports(spark, landing, root).awaitTermination()
+    await_all(ingest_reports(spark, landing, root))
     _land(source_dir, landing, parts=4, only=range(2, 4))
-    ingest_reports(spark, landing, root, max_files_per_trigger=1).awaitTermination()
-    ingest_reports(spark, landing, root).awaitTermination()
+    await_all(ingest_reports(spark, landing, root, max_files_per_trigger=1))
+    await_all(ingest_reports(spark, landing, root))
     assert_same(ReportIngest(spark, root).table(), source_dir, S.FIRST_ARRIVED_REPORTS)
 
 
