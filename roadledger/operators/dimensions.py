@@ -31,24 +31,3 @@ def extract_dimension(df: DataFrame, code: str, attributes: Sequence[tuple[str,
 def build_dimension(staged: DataFrame, spec: DimensionSpec) -> DataFrame:
     """The dimension table ``spec.table`` from its family's staged rows."""
     return extract_dimension(staged, spec.code, spec.attributes)
-
-
-def description_variants(staged: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Codes whose rows carry more than one distinct description, with the one kept.
-
-    Columns: dimensao, codigo (code as text), descricoes, escolhida.
-    """
-    desc_src = spec.attributes[0][1]
-    return (
-        staged.select(spec.code, desc_src)
-        .filter(F.col(spec.code).isNotNull() & F.col(desc_src).isNotNull())
-        .groupBy(spec.code)
-        .agg(F.count_distinct(desc_src).alias("descricoes"), F.max(desc_src).alias("escolhida"))
-        .filter(F.col("descricoes") >= 2)
-        .select(
-            F.lit(spec.table).alias("dimensao"),
-            F.col(spec.code).cast("string").alias("codigo"),
-            F.col("descricoes").cast("bigint").alias("descricoes"),
-            "escolhida",
-        )
-    )
