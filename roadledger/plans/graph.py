@@ -94,4 +94,5 @@ def street_cooccurrence_components(spark: SparkSession, bridge: DataFrame) -> Da
 
 
 def street_cooccurrence_components_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Clusters of streets linked by shared reports, to find isolated parts of the street register."""
     return street_cooccurrence_components(spark, Warehouse.from_raw(spark, raw_dir).boletim_logradouros)

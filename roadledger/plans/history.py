@@ -273,4 +273,5 @@ def upsert_report_corrections(spark: SparkSession, raw: RawFamilies, root: str)
 
 
 def upsert_report_corrections_job(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
+    """Each report at its most recently included version, merged year by year into ``root``."""
     return upsert_report_corrections(spark, RawFamilies.read(spark, raw_dir), root or scratch_path(spark, "corrections"))

@@ -26,26 +26,32 @@ def _wh(spark: SparkSession, raw_dir: str) -> Warehouse:
 
 
 def stage_reports(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Report rows that conform to the declared layout, typed, with inclusion time and source file."""
     return _wh(spark, raw_dir).staged_reports
 
 
 def stage_streets(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Street-mention rows with the eight fields the warehouse uses, as delivered."""
     return _wh(spark, raw_dir).staged_streets
 
 
 def stage_vehicles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Vehicle rows with the ten fields the warehouse uses, as delivered."""
     return _wh(spark, raw_dir).staged_vehicles
 
 
 def stage_people(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """People rows with the fourteen fields the warehouse uses, as delivered."""
     return _wh(spark, raw_dir).staged_people
 
 
 def quarantine_raw_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Report rows set aside because their speed limit or coordinates are not numbers, with the field."""
     return _wh(spark, raw_dir).quarantine
 
 
 def timestamp_parse_failures(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Unreadable accident-time texts per source file, to report back to the register."""
     return staging.unreadable_times(read_raw(spark, raw_dir, REPORTS_RAW))
 
 
@@ -77,18 +83,22 @@ dim_licence_class = _dimension("categoria_habilitacao")
 
 
 def load_reports(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The boletins fact: one row per report id, conflicting versions resolved by a fixed order."""
     return _wh(spark, raw_dir).boletins
 
 
 def load_report_streets(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The boletim_logradouros fact: one row per street mention of a loaded report."""
     return _wh(spark, raw_dir).boletim_logradouros
 
 
 def load_vehicles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The veiculos fact: one row per vehicle of a loaded report."""
     return _wh(spark, raw_dir).veiculos
 
 
 def load_people(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The envolvidos fact: one row per person of a loaded report."""
     return _wh(spark, raw_dir).envolvidos
 
 
@@ -110,47 +120,57 @@ def warehouse_integrity_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def report_casualties(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """People involved and deaths per report, the rollup most analyses start from."""
     return _wh(spark, raw_dir).casualties
 
 
 def top_streets(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The ten street names with most accidents (at least 50), with people, deaths and deaths per 100."""
     wh = _wh(spark, raw_dir)
     return analytics.top_streets(wh.boletim_logradouros, wh.dimension("logradouro"), wh.casualties)
 
 
 def top_streets_count_once(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The street ranking with a report's people counted once per street name."""
     wh = _wh(spark, raw_dir)
     return analytics.top_streets(wh.boletim_logradouros, wh.dimension("logradouro"), wh.casualties, count_once=True)
 
 
 def street_accident_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Accidents, people, deaths and lethality for every street name, for maps and dashboards."""
     wh = _wh(spark, raw_dir)
     return analytics.street_accident_totals(wh.boletim_logradouros, wh.dimension("logradouro"), wh.casualties)
 
 
 def approx_street_accidents(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Estimated accidents per street name from mergeable sketches, for ranking at very large scale."""
     wh = _wh(spark, raw_dir)
     return analytics.approx_street_accidents(wh.boletim_logradouros, wh.dimension("logradouro"))
 
 
 def driver_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Driver involvements and mean age by sex, for groups above 1,000 involvements."""
     return analytics.driver_profile(_wh(spark, raw_dir).envolvidos)
 
 
 def driver_profile_exact(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The driver profile counting distinct (report, person) pairs."""
     return analytics.driver_profile(_wh(spark, raw_dir).envolvidos, exact_key=True)
 
 
 def driver_sex_share(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each sex's percentage of the driver profile's involvements (the pie chart's data)."""
     return analytics.driver_sex_share(analytics.driver_profile(_wh(spark, raw_dir).envolvidos))
 
 
 def hourly_lethality(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """People, deaths and deaths per 1,000 people by hour of day of the accident."""
     wh = _wh(spark, raw_dir)
     return analytics.hourly_lethality(wh.boletins, wh.casualties)
 
 
 def neighbourhood_ranking(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The ten neighbourhoods with most accidents, with people, deaths and deaths per 100."""
     wh = _wh(spark, raw_dir)
     return analytics.neighbourhood_ranking(
         wh.boletim_logradouros, wh.dimension("logradouro"), wh.dimension("bairro"), wh.casualties
@@ -158,16 +178,19 @@ def neighbourhood_ranking(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def top_intersections(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The twenty street pairs most often mentioned together in one report, a proxy for crossings."""
     wh = _wh(spark, raw_dir)
     return analytics.top_intersections(wh.boletim_logradouros, wh.dimension("logradouro"), wh.casualties)
 
 
 def pedestrian_fatal_streets(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The ten street names where most pedestrians died."""
     wh = _wh(spark, raw_dir)
     return analytics.pedestrian_fatal_streets(wh.boletim_logradouros, wh.dimension("logradouro"), wh.envolvidos)
 
 
 def fatal_accident_list(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every fatal accident with its time, deaths, people and street names, for case review."""
     wh = _wh(spark, raw_dir)
     return analytics.fatal_accident_list(wh.boletins, wh.boletim_logradouros, wh.dimension("logradouro"), wh.casualties)
 
@@ -195,56 +218,68 @@ lethality_by_signposting = _lethality_by("local_sinalizado")
 
 
 def lethality_by_weekday_hour(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Accidents, people and deaths by ISO weekday and hour, for a weekly heat map."""
     wh = _wh(spark, raw_dir)
     return breakdowns.lethality_by_weekday_hour(wh.boletins, wh.casualties)
 
 
 def monthly_accident_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly accidents, fatal accidents, people and deaths."""
     wh = _wh(spark, raw_dir)
     return breakdowns.monthly_accident_trend(wh.boletins, wh.casualties)
 
 
 def district_yearly_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Yearly accidents, fatal accidents and deaths per city district."""
     wh = _wh(spark, raw_dir)
     return breakdowns.district_yearly_trend(wh.boletins, wh.casualties)
 
 
 def report_geo_grid(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Accidents, fatal accidents and deaths per one-kilometre grid cell (hot spots)."""
     wh = _wh(spark, raw_dir)
     return breakdowns.report_geo_grid(wh.boletins, wh.casualties)
 
 
 def fatality_flag_consistency(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Reports by their fatality flag against whether their people include a death."""
     wh = _wh(spark, raw_dir)
     return breakdowns.fatality_flag_consistency(wh.boletins, wh.casualties)
 
 
 def late_report_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How many days report rows take to reach the register, per source file."""
     return breakdowns.late_report_audit(_wh(spark, raw_dir).staged_reports)
 
 
 def road_user_lethality(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Deaths per 1,000 people for drivers, pedestrians, passengers and others."""
     return breakdowns.road_user_lethality(_wh(spark, raw_dir).envolvidos)
 
 
 def driver_age_bands(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Drivers and driver deaths per 1,000 by age band and sex."""
     return breakdowns.driver_age_bands(analytics.qualified_drivers(_wh(spark, raw_dir).envolvidos))
 
 
 def belt_alcohol_lethality(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Deaths per 1,000 vehicle occupants by recorded seat-belt use and drunkenness."""
     return breakdowns.belt_alcohol_lethality(_wh(spark, raw_dir).envolvidos)
 
 
 def licence_class_drivers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Drivers and driver deaths per 1,000 by licence class."""
     wh = _wh(spark, raw_dir)
     return breakdowns.licence_class_drivers(wh.envolvidos, wh.dimension("categoria_habilitacao"))
 
 
 def approx_driver_age_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Approximate quartiles of driver age by sex."""
     return breakdowns.approx_driver_age_quantiles(analytics.qualified_drivers(_wh(spark, raw_dir).envolvidos))
 
 
 def vehicle_kind_involvement(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Vehicles, accidents and fatal accidents by vehicle kind."""
     wh = _wh(spark, raw_dir)
     return breakdowns.vehicle_involvement(
         wh.veiculos, wh.casualties, "cod_especie", wh.dimension("especie_veiculo"), "desc_especie"
@@ -252,6 +287,7 @@ def vehicle_kind_involvement(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def rescue_type_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Vehicles, accidents and fatal accidents by rescue type."""
     wh = _wh(spark, raw_dir)
     return breakdowns.vehicle_involvement(
         wh.veiculos, wh.casualties, "tipo_socorro", wh.dimension("tipo_socorro"), "desc_socorro"
@@ -262,33 +298,41 @@ def rescue_type_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def raw_duplicate_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rows, distinct rows and exact repeats in each raw family before loading."""
     return audits.raw_duplicate_summary(RawFamilies.read(spark, raw_dir).by_family())
 
 
 def report_key_conflicts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Report ids that arrive in more than one version, with the number of versions."""
     return audits.report_key_conflicts(_wh(spark, raw_dir).staged_reports)
 
 
 def orphan_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Child rows (and their report ids) dropped because the report was never loaded."""
     return audits.orphan_rows(_wh(spark, raw_dir))
 
 
 def description_conflicts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Codes whose rows carry several descriptions, with the one each dimension keeps."""
     return audits.description_conflicts(_wh(spark, raw_dir))
 
 
 def street_name_variants(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Street names that several street codes share, which the street ranking merges."""
     return audits.street_name_variants(_wh(spark, raw_dir).dimension("logradouro"))
 
 
 def unused_dimension_codes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Dimension codes that no stored fact refers to."""
     return audits.unused_dimension_codes(_wh(spark, raw_dir).tables())
 
 
 def quarantine_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Quarantined report rows per source file and failing field."""
     return audits.quarantine_summary(_wh(spark, raw_dir).quarantine)
 
 
 def street_type_lethality(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Accidents, people and deaths per 1,000 by street type as stored."""
     wh = _wh(spark, raw_dir)
     return analytics.street_type_lethality(wh.boletim_logradouros, wh.dimension("logradouro"), wh.casualties)

@@ -15,6 +15,7 @@ from roadledger.streaming.ingest import ReportIngest, await_all, ingest_reports
 
 
 def stream_report_ingest(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
+    """The reports table kept by the ingest stream (first arrival wins), after all landed files."""
     root = root or scratch_path(spark, "stream-reports")
     await_all(ingest_reports(spark, raw_dir, root))
     return ReportIngest(spark, root).table()
@@ -27,10 +28,12 @@ def _series(spark: SparkSession, raw_dir: str, root: str | None) -> CasualtySeri
 
 
 def stream_daily_casualties(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
+    """The daily accidents, people and deaths series kept by the casualty stream."""
     return _series(spark, raw_dir, root).daily()
 
 
 def stream_hourly_lethality(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
+    """People, deaths and deaths per 1,000 by hour, kept by the casualty stream."""
     from roadledger.functions.numeric import rate
 
     return _series(spark, raw_dir, root).hourly().withColumn(
