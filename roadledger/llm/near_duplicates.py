@@ -10,8 +10,9 @@ components, so most runs need one or two points.
 
 Documents that agree in a whole band of components meet. Within a band each text
 proposes its most similar partners of other groups, the shared runs of a proposed
-pair are counted exactly, and linked texts join groups; this repeats until
-nobody has an untested partner left. Exact copies count as one text throughout.
+pair are counted exactly, and linked texts join groups. This repeats with more
+partners each time, the most similar first, until a pass links no more groups.
+Exact copies count as one text throughout.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ COMPONENTS = 128
 ROWS = 4
 #: Signatures that agree less than this cannot belong to a similar pair, but for one in several hundred.
 PROMISING = 0.7
-#: Partners that a text proposes per band and pass.
+#: Partners that a text proposes per band in the first pass; each pass allows twice as many as the one before.
 PARTNERS = 2
 #: Texts of a band that are compared with one another; larger bands are dealt anew in each pass.
 BLOCK = 4096
@@ -101,7 +102,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _partners(digests: np.ndarray, signs: np.ndarray, groups: np.ndarray, tested: list) -> Iterator[tuple[int, int]]:
+def _partners(digests: np.ndarray, signs: np.ndarray, groups: np.ndarray, tested: list, most: int) -> Iterator[tuple[int, int]]:
     """The most similar untested partners of other groups that each text of one block has."""
     if (groups == groups[0]).all():
         return
@@ -110,12 +111,12 @@ def _partners(digests: np.ndarray, signs: np.ndarray, groups: np.ndarray, tested
         alike = (signs == sign).sum(axis=1) / COMPONENTS
         alike[groups == groups[row]] = 0
         alike[[position[t] for t in tested[row] or () if t in position]] = 0
-        for other in np.argsort(-alike, kind="stable")[:PARTNERS]:
+        for other in np.argsort(-alike, kind="stable")[:most]:
             if alike[other] >= PROMISING:
                 yield min(digests[row], digests[other]), max(digests[row], digests[other])
 
 
-def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _propose(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
     """Partners within each block of rows sorted by band and block; blocks may span record batches."""
 
     def found(table: pa.Table, last: bool) -> tuple[list, pa.Table]:
@@ -128,7 +129,7 @@ def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tested = table.column("tested").to_pylist()
         pairs = []
         for a, b in zip(starts[:closed], ends[:closed], strict=True):
-            pairs += _partners(digests[a:b], signs[a:b], groups[a:b], tested[a:b])
+            pairs += _partners(digests[a:b], signs[a:b], groups[a:b], tested[a:b], most)
         return pairs, table.slice(starts[closed] if closed < len(starts) else len(band))
 
     rest = None
@@ -147,18 +148,22 @@ def _pairs(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
 
 def overlap(left: list[str | None], right: list[str | None]) -> np.ndarray:
     """Exact weighted Jaccard similarity of each pair of texts: shared runs over all runs."""
+    place = {text: i for i, text in enumerate(dict.fromkeys([*left, *right]))}
+    values, weights, owner = _runs(list(place))
+    begin = np.searchsorted(owner, np.arange(len(place) + 1))
     out = np.zeros(len(left))
     for i, (a, b) in enumerate(zip(left, right, strict=True)):
-        values, weights, owner = _runs([a, b])
-        x, y = values[owner == 0], values[owner == 1]
-        _, i_x, i_y = np.intersect1d(x, y, assume_unique=True, return_indices=True)
-        shared = np.minimum(weights[owner == 0][i_x], weights[owner == 1][i_y]).sum()
-        out[i] = shared / max(1, weights.sum() - shared)
+        x, y = (slice(begin[place[t]], begin[place[t] + 1]) for t in (a, b))
+        at = np.searchsorted(values[y], values[x])
+        at[at == y.stop - y.start] = 0
+        same = values[y][at] == values[x] if y.stop > y.start else np.zeros(len(at), bool)
+        shared = np.minimum(weights[x][same], weights[y][at[same]]).sum()
+        out[i] = shared / max(1, weights[x].sum() + weights[y].sum() - shared)
     return out
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (part for whole in batches for part in slices(whole, "text_u")):
         alike = overlap(batch.column("text_u").to_pylist(), batch.column("text_v").to_pylist())
         yield pa.RecordBatch.from_arrays(
             [batch.column("u"), batch.column("v"), pa.array(alike)], names=["u", "v", "similarity"]
@@ -199,10 +204,11 @@ def text_groups(docs: DataFrame) -> DataFrame:
         deal = F.pmod(F.xxhash64("text_digest", F.lit(turn)), F.ceil(F.col("texts") / BLOCK))
         sorted_ = now.withColumn("block", deal).repartition("band", "block").sortWithinPartitions("band", "block")
         pairs = sorted_.select("band", "block", "text_digest", "signature", "group", "tested")
-        pairs = pairs.mapInArrow(_propose, "u long, v long").distinct()
+        most = PARTNERS << (turn - 1)
+        pairs = pairs.mapInArrow(lambda rows, most=most: _propose(rows, most), "u long, v long").distinct()
         pairs = pairs.join(bodies.toDF("u", "text_u"), "u").join(bodies.toDF("v", "text_v"), "v")
         fresh = written(pairs.mapInArrow(_verify, "u long, v long, similarity double"), "verified-pairs")
-        if fresh.isEmpty():
+        if fresh.where(F.col("similarity") >= SIMILARITY).isEmpty():
             break
         tested = fresh if tested is None else tested.union(fresh)
         links = tested.where(F.col("similarity") >= SIMILARITY).select("u", "v")
