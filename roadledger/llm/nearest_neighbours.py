@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from roadledger.llm.tables import corpus_table, written
 
 #: Neighbours per node, first rough lists, vectors compared at once in those, and passes of introductions.
-NEIGHBOURS, TABLES, CHUNK, PASSES = 20, 4, 512, 2
+NEIGHBOURS, TABLES, CHUNK, PASSES = 30, 4, 512, 3
 #: Nodes that a query keeps, and its steps through the graph.
-BEAM, STEPS = 40, 3
+BEAM, STEPS = 100, 4
 EDGES = "node long, near array<struct<score: float, id: long>>"
 
 
