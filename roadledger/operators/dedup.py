@@ -46,8 +46,3 @@ def first_per_key(
     columns = list(columns) if columns is not None else df.columns
     window = Window.partitionBy(*keys).orderBy(*_sort_columns(order))
     return df.withColumn(_RANK, F.row_number().over(window)).filter(F.col(_RANK) == 1).select(*columns)
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Exact duplicates removed, nulls equal to nulls."""
-    return df.distinct()

@@ -3,19 +3,13 @@
 Sizes decide strategy at run time: Spark's adaptive execution measures each
 shuffle's output and turns a sort-merge join into a broadcast only when the
 measured side is under its threshold, and splits skewed partitions (the
-busiest avenue holds a tenth of all street mentions). ``join_small`` adds an
-explicit broadcast for tables already materialised, after a bounded count.
-"""
+busiest avenue holds a tenth of all street mentions). """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest row count we broadcast on our own initiative; above it the join shuffles.
-DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def drop_orphans(child: DataFrame, parents: DataFrame, key: str = "numero_boletim") -> DataFrame:
@@ -42,24 +36,3 @@ def insert_if_absent(target: DataFrame, rows: DataFrame, keys: Sequence[str]) ->
     ``rows`` must already hold one row per key.
     """
     return rows.join(target.select(*keys).distinct(), on=list(keys), how="left_anti")
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def join_small(
-    df: DataFrame,
-    small: DataFrame,
-    on: str | Sequence[str],
-    how: str = "left",
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join ``df`` to a table that is usually small, broadcasting it only after checking its size.
-
-    Meant for materialised tables (a stored dimension), where the count is cheap.
-    Beyond ``max_rows`` the join is left to the planner (sort-merge, skew-split).
-    """
-    side = F.broadcast(small) if has_at_most(small, max_rows) else small
-    return df.join(side, on=on, how=how)

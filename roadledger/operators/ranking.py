@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadledger.functions.numeric import round_half_away
@@ -18,10 +18,8 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
 def share_of_total(df: DataFrame, column: str, output: str, digits: int = 1) -> DataFrame:
     """Adds ``output`` = 100 * column / sum(column) over all rows, rounded half away from zero.
 
-    The total is one scalar aggregate, so the rows are never gathered in one place.
+    Meant for a few aggregated rows: the total is a window over all of them.
     """
-    total = df.agg(F.sum(column)).first()[0]
-    if not total:
-        return df.withColumn(output, F.lit(None).cast("double"))
-    share = F.col(column).cast("double") * F.lit(100.0) / F.lit(float(total))
+    total = F.sum(column).over(Window.partitionBy())
+    share = F.col(column).cast("double") * F.lit(100.0) / F.nullif(total.cast("double"), F.lit(0.0))
     return df.withColumn(output, round_half_away(share, digits))

@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 from roadledger.plans.warehouse import Warehouse
 from roadledger.session import checkpoint_root
 
-MAX_ROUNDS = 200
-
 
 def report_street_stars(bridge: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Nodes (``no``) and star links (``u`` > ``v``) from street mentions."""
@@ -69,14 +67,12 @@ def connected_components(spark: SparkSession, nodes: DataFrame, links: DataFrame
     """(no, componente): each node with the smallest node of its component."""
     checkpoint_root(spark)
     current = links.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().checkpoint()
-    for _ in range(MAX_ROUNDS):
+    while True:
         nxt = _small_star(_large_star(current)).checkpoint()
         changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
         current = nxt
         if changed == 0:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     root = current.groupBy("u").agg(F.min("v").alias("componente"))
     return nodes.join(root, nodes["no"] == root["u"], "left").select(
         "no", F.coalesce(F.col("componente"), F.col("no")).alias("componente")

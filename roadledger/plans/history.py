@@ -24,6 +24,7 @@ the same final table, and re-merging the same rows changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,9 +47,7 @@ from roadledger.sources.raw import RawFamilies
 from roadledger.sources.staging import Staged, stage
 from roadledger.sources.tables import (
     BatchLog,
-    add_marker,
     list_folders,
-    list_markers,
     new_version,
     write_tables,
 )
@@ -60,7 +59,11 @@ BATCH = "lote"
 
 def file_year(arquivo: str = "arquivo"):
     """The four-digit year in a source file name such as ``bol-2019.csv``."""
-    return F.regexp_extract(F.col(arquivo), r"(\d{4})", 1).cast("int")
+    return F.regexp_extract(F.col(arquivo), r"(\d{4})", 1).try_cast("int")
+
+
+#: Batch of the rows whose file name has no year; it is loaded after all others.
+NO_YEAR_BATCH = 10**6
 
 
 class IncrementalWarehouse:
@@ -128,62 +131,36 @@ def _schemas(raw: RawFamilies) -> dict[str, str]:
     return {k: v[len("struct<"):-1].replace(":", " ") for k, v in schemas.items()}
 
 
-def land(spark: SparkSession, frames: dict[str, DataFrame], root: str) -> tuple[dict[str, DataFrame], list[int]]:
-    """Write each frame once under ``root``, partitioned by its batch column; return readers and batch years.
+def land_batches(
+    spark: SparkSession, raw: RawFamilies, root: str, done: Collection[int] = ()
+) -> tuple[RawFamilies, list[int]]:
+    """Write the rows of all batches that are not ``done`` once, partitioned by batch; return readers and batches.
 
     A batch's rows are found by the year inside ``arquivo``, which no file
-    statistics can prune on, so filtering the raw tables once per batch
-    would scan all of them for every year. Landing them once, partitioned by
-    year, makes each batch read only its own partition. The landing is
-    committed with a marker, so a restart reuses it instead of landing again.
-    Rows without a year land in the null partition.
+    statistics can prune on, so filtering the raw tables once per batch would
+    scan all of them for every year. Landing them first makes each batch read
+    only its own partition. Every run lands anew what is still to be loaded, so
+    it sees all raw rows it is given.
     """
-    ready = f"{root}/{LANDING}/_pronto"
-    attempts = list_markers(spark, ready)
-    if not attempts:
-        attempt = new_version()
-        with ThreadPoolExecutor(max_workers=4) as pool:
-            futures = [
-                pool.submit(
-                    lambda name=name, df=df: df.write.partitionBy(BATCH)
-                    .mode("errorifexists")
-                    .parquet(f"{root}/{LANDING}/{attempt}/{name}")
-                )
-                for name, df in frames.items()
-            ]
-            for f in futures:
-                f.result()
-        add_marker(spark, ready, attempt)
-        attempts = [attempt]
-    base = f"{root}/{LANDING}/{attempts[0]}"
-    landed = {name: spark.read.schema(df.schema).parquet(f"{base}/{name}") for name, df in frames.items()}
-    years = sorted(
-        {
-            int(folder.split("=", 1)[1])
-            for name in frames
-            for folder in list_folders(spark, f"{base}/{name}")
-            if folder.startswith(f"{BATCH}=") and folder.split("=", 1)[1].isdigit()
-        }
-    )
-    return landed, years
-
-
-def land_batches(spark: SparkSession, raw: RawFamilies, root: str) -> tuple[RawFamilies, list[int]]:
-    """The raw families landed once by batch year (see :func:`land`), and the batch years."""
-    frames = {fam: df.withColumn(BATCH, file_year()) for fam, df in raw.by_family().items()}
-    landed, years = land(spark, frames, root)
-    return RawFamilies(*(landed[fam] for fam in RAW_FAMILIES)), years
+    base = f"{root}/{LANDING}/{new_version()}"
+    batch = F.coalesce(file_year(), F.lit(NO_YEAR_BATCH))
+    frames = {fam: df.withColumn(BATCH, batch).filter(~F.col(BATCH).isin(list(done))) for fam, df in raw.by_family().items()}
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        writes = [pool.submit(df.write.partitionBy(BATCH).parquet, f"{base}/{fam}") for fam, df in frames.items()]
+        for write in writes:
+            write.result()
+    landed = {fam: spark.read.schema(df.schema).parquet(f"{base}/{fam}") for fam, df in frames.items()}
+    folders = {folder for fam in frames for folder in list_folders(spark, f"{base}/{fam}") if folder.startswith(f"{BATCH}=")}
+    return RawFamilies(*(landed[fam] for fam in RAW_FAMILIES)), sorted(int(f.split("=", 1)[1]) for f in folders)
 
 
 def incremental_load(spark: SparkSession, raw: RawFamilies, root: str) -> DataFrame:
     """Load every not-yet-committed year batch in ascending order; return the stored reports."""
     wh = IncrementalWarehouse(spark, root)
     schemas = _schemas(raw)
-    landed, years = land_batches(spark, raw, root)
-    done = wh.committed()
+    landed, years = land_batches(spark, raw, root, wh.committed())
     for year in years:
-        if year not in done:
-            wh.load_batch(year, landed, schemas)
+        wh.load_batch(year, landed, schemas)
     return wh.table(REPORTS_FACT.table, schemas[REPORTS_FACT.table])
 
 
@@ -253,25 +230,16 @@ def upsert_reports(spark: SparkSession, root: str, updates: DataFrame) -> DataFr
     return corrections.table(", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in cols))
 
 
-NO_YEAR_BATCH = 10**6
-
-
 def upsert_report_corrections(spark: SparkSession, raw: RawFamilies, root: str) -> DataFrame:
-    """Apply the staged report rows as corrections, one source-file year at a time."""
+    """Apply the staged report rows as corrections to the reports stored under ``root``.
+
+    Every run merges all rows it is given as a new batch. Rows that beat nothing
+    add nothing, so running again is safe and later corrections always count.
+    """
     staged = stage(raw.reports, STAGED_LAYOUTS[REPORTS_FACT.family], lineage=True).rows
-    frames = {"boletins": staged.select(*VERSIONED_REPORT_COLUMNS, file_year().alias(BATCH))}
-    landed, years = land(spark, frames, root)
-    rows = landed["boletins"]
-    corrections = ReportCorrections(spark, root)
-    for year in years:
-        corrections.apply(year, rows.filter(F.col(BATCH) == year))
-    without_year = rows.filter(F.col(BATCH).isNull())
-    if without_year.limit(1).count() > 0:
-        corrections.apply(NO_YEAR_BATCH, without_year)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in staged.select(*VERSIONED_REPORT_COLUMNS).schema.fields)
-    return corrections.table(schema)
+    return upsert_reports(spark, root, staged)
 
 
 def upsert_report_corrections_job(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
-    """Each report at its most recently included version, merged year by year into ``root``."""
+    """Each report at its most recently included version, merged into ``root``."""
     return upsert_report_corrections(spark, RawFamilies.read(spark, raw_dir), root or scratch_path(spark, "corrections"))

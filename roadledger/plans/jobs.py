@@ -1,13 +1,16 @@
 """Runnable jobs: each takes a session and the folder holding the four raw families.
 
-Every job reads the whole raw tables and returns a lazy DataFrame (the load
-and refresh jobs also write tables). They are thin: the work lives in the
+Every job reads the whole raw tables and returns a DataFrame; staging, load and
+refresh jobs and the exported analyses also write it as a table. They are thin: the work lives in the
 plan and operator modules, which take DataFrames and can run on stored
 tables just as well.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.model import REPORTS_RAW
@@ -16,35 +19,64 @@ from roadledger.plans.warehouse import Warehouse, audit, rebuild_warehouse
 from roadledger.session import scratch_path
 from roadledger.sources import staging
 from roadledger.sources.raw import RawFamilies, read_raw
+from roadledger.sources.tables import export_result, read_table, write_table, write_tables
 
 
 def _wh(spark: SparkSession, raw_dir: str) -> Warehouse:
     return Warehouse.from_raw(spark, raw_dir)
 
 
+def _stored(table: str, export: bool = False) -> Callable:
+    """Makes a job write its result as ``table`` under ``root`` (a fresh folder by default) and return what it wrote.
+
+    An exported result is one file, so that readers find its rows in order.
+    """
+
+    def keep(job: Callable[[SparkSession, str], DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(job)
+        def run(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
+            path = f"{(root or scratch_path(spark, 'tables')).rstrip('/')}/{table}"
+            result = job(spark, raw_dir)
+            return read_table(spark, export_result(result.coalesce(1), path) if export else write_table(result, path))
+
+        return run
+
+    return keep
+
+
 # staging ---------------------------------------------------------------------
 
 
-def stage_reports(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Report rows that conform to the declared layout, typed, with inclusion time and source file."""
-    return _wh(spark, raw_dir).staged_reports
+def stage_reports(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
+    """Report rows that conform to the declared layout, typed, with inclusion time and source file.
 
+    Kept as ``boletim_conforme`` under ``root``; rejected rows go to ``quarentena`` beside it.
+    """
+    wh, root = _wh(spark, raw_dir), root or scratch_path(spark, "tables")
+    tables = {"boletim_conforme": wh.staged_reports, "quarentena": wh.quarantine}
+    write_tables(tables, {name: f"{root}/{name}" for name in tables})
+    return read_table(spark, f"{root}/boletim_conforme")
 
+
+@_stored("logradouro_conforme")
 def stage_streets(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Street-mention rows with the eight fields the warehouse uses, as delivered."""
     return _wh(spark, raw_dir).staged_streets
 
 
+@_stored("veiculo_conforme")
 def stage_vehicles(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Vehicle rows with the ten fields the warehouse uses, as delivered."""
     return _wh(spark, raw_dir).staged_vehicles
 
 
+@_stored("envolvido_conforme")
 def stage_people(spark: SparkSession, raw_dir: str) -> DataFrame:
     """People rows with the fourteen fields the warehouse uses, as delivered."""
     return _wh(spark, raw_dir).staged_people
 
 
+@_stored("quarentena")
 def quarantine_raw_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Report rows set aside because their speed limit or coordinates are not numbers, with the field."""
     return _wh(spark, raw_dir).quarantine
@@ -64,7 +96,7 @@ def _dimension(table: str):
 
     job.__name__ = f"dimension_{table}"
     job.__doc__ = f"The {table} dimension built from every staged row of its family."
-    return job
+    return _stored(table)(job)
 
 
 dim_accident_type = _dimension("tipo_acidente")
@@ -82,21 +114,25 @@ dim_severity = _dimension("severidade_envolvido")
 dim_licence_class = _dimension("categoria_habilitacao")
 
 
+@_stored("boletins")
 def load_reports(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The boletins fact: one row per report id, conflicting versions resolved by a fixed order."""
     return _wh(spark, raw_dir).boletins
 
 
+@_stored("boletim_logradouros")
 def load_report_streets(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The boletim_logradouros fact: one row per street mention of a loaded report."""
     return _wh(spark, raw_dir).boletim_logradouros
 
 
+@_stored("veiculos")
 def load_vehicles(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The veiculos fact: one row per vehicle of a loaded report."""
     return _wh(spark, raw_dir).veiculos
 
 
+@_stored("envolvidos")
 def load_people(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The envolvidos fact: one row per person of a loaded report."""
     return _wh(spark, raw_dir).envolvidos
@@ -124,6 +160,7 @@ def report_casualties(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _wh(spark, raw_dir).casualties
 
 
+@_stored("top_streets", export=True)
 def top_streets(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The ten street names with most accidents (at least 50), with people, deaths and deaths per 100."""
     wh = _wh(spark, raw_dir)
@@ -148,6 +185,7 @@ def approx_street_accidents(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.approx_street_accidents(wh.boletim_logradouros, wh.dimension("logradouro"))
 
 
+@_stored("driver_profile", export=True)
 def driver_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Driver involvements and mean age by sex, for groups above 1,000 involvements."""
     return analytics.driver_profile(_wh(spark, raw_dir).envolvidos)
@@ -163,6 +201,7 @@ def driver_sex_share(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.driver_sex_share(analytics.driver_profile(_wh(spark, raw_dir).envolvidos))
 
 
+@_stored("hourly_lethality", export=True)
 def hourly_lethality(spark: SparkSession, raw_dir: str) -> DataFrame:
     """People, deaths and deaths per 1,000 people by hour of day of the accident."""
     wh = _wh(spark, raw_dir)

@@ -92,10 +92,15 @@ def score_reports(model: PipelineModel, features: DataFrame) -> DataFrame:
     )
 
 
+def held_out_risks(features: DataFrame) -> DataFrame:
+    """The risk of every report, from a model trained on the other half of the reports."""
+    half = F.pmod(F.xxhash64("numero_boletim"), F.lit(2))
+    parts = [features.filter(half == i) for i in (0, 1)]
+    return score_reports(train_risk_model(parts[1]), parts[0]).union(score_reports(train_risk_model(parts[0]), parts[1]))
+
+
 def fatality_risk_model_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Train on every stored report and score every report."""
+    """Each report's risk of a death, scored by a model that has not seen the report."""
     wh = Warehouse.from_raw(spark, raw_dir)
     checkpoint_root(spark)
-    features = risk_features(wh.boletins, wh.casualties).checkpoint()
-    model = train_risk_model(features)
-    return score_reports(model, features)
+    return held_out_risks(risk_features(wh.boletins, wh.casualties).checkpoint())

@@ -44,8 +44,8 @@ def cluster_settings(input_bytes: int, partition_bytes: int = 256 * 1024**2) ->
     for their results.
     """
     # Shuffled data is a projection of the input and combined on the map side,
-    # so one partition per input split, capped, leaves adaptive execution room to merge.
-    partitions = min(100_000, max(200, -(-input_bytes // partition_bytes)))
+    # so one partition per input split leaves adaptive execution room to merge.
+    partitions = max(200, -(-input_bytes // partition_bytes))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -88,8 +88,7 @@ def test_first_per_key_matches_pandas(spark):
 def test_approx_street_accidents_within_bounds(spark, data_root):
     raw_dir = str(data_root / "sf0.01")
     approx = {r[0]: r[1] for r in jobs.approx_street_accidents(spark, raw_dir).collect()}
-    _, exact_rows = duckdb_rows(raw_dir, S.STREET_ACCIDENT_TOTALS)
-    exact = {r[0]: r[1] for r in exact_rows}
+    exact = {r[0]: r[1] for r in jobs.street_accident_totals(spark, raw_dir).collect()}
     assert set(approx) == set(exact)
     for name, n in exact.items():
         assert abs(approx[name] - n) <= max(2, 0.05 * n), name

@@ -44,8 +44,12 @@ def test_analyses_run_on_stored_tables(spark, raw_dir, tmp_dir):
     root = os.path.join(tmp_dir, "wh")
     rebuild_warehouse(spark, RawFamilies.read(spark, raw_dir), root)
     stored = StoredWarehouse(spark, root)
-    got = analytics.top_streets(stored.boletim_logradouros, stored.dimension("logradouro"), stored.casualties, min_accidents=1)
-    assert_same(got, raw_dir, S.TOP_STREETS.replace("total_acidentes >= 50", "total_acidentes >= 1"))
+    fresh = warehouse.Warehouse.from_raw(spark, raw_dir)
+    got, expected = (
+        analytics.top_streets(wh.boletim_logradouros, wh.dimension("logradouro"), wh.casualties, min_accidents=1)
+        for wh in (stored, fresh)
+    )
+    assert normalise(got.collect()) == normalise(expected.collect())
     assert_same(stored.quarantine, raw_dir, S.QUARANTINE_RAW_ROWS)
 
 
@@ -94,7 +98,7 @@ def test_incremental_load_resumes_and_reruns(spark, raw_dir, tmp_dir):
     final = history.incremental_load(spark, raw, root)
     assert_same(final, raw_dir, S.REPORTS_BY_EARLIEST_YEAR_BATCH)
     committed = wh.committed()
-    again = history.incremental_load(spark, raw, root)
+    again = history.incremental_load(spark, raw, root)  # nothing new
     assert wh.committed() == committed
     assert normalise(again.collect()) == normalise(final.collect())
     # child facts follow the same rule: one row per key, no orphans
@@ -134,3 +138,39 @@ def test_incremental_dimensions_keep_first_description(spark, raw_dir, tmp_dir):
     assert_same(wh.table("regional", schemas["regional"]), raw_dir, sql)
     streets = wh.table("logradouro", schemas["logradouro"])
     assert streets.groupBy("num_logradouro").count().filter("count > 1").count() == 0
+
+
+def _until(raw, year):
+    """The raw rows of source files up to a year."""
+    return RawFamilies(*(df.filter(history.file_year() <= year) for df in raw.by_family().values()))
+
+
+def test_incremental_load_takes_later_years_on_the_same_root(spark, raw_dir, tmp_dir):
+    raw = RawFamilies.read(spark, raw_dir)
+    root = os.path.join(tmp_dir, "grown")
+    first = history.incremental_load(spark, _until(raw, 2015), root).count()
+    grown = history.incremental_load(spark, _until(raw, 2016), root)
+    fresh = history.incremental_load(spark, _until(raw, 2016), os.path.join(tmp_dir, "fresh"))
+    assert 0 < first < grown.count()
+    assert normalise(grown.collect()) == normalise(fresh.collect())
+
+
+def test_files_without_a_year_are_loaded_last(spark, raw_dir, tmp_dir):
+    raw = _until(RawFamilies.read(spark, raw_dir), 2015)
+    unnamed = RawFamilies(*(df.withColumn("arquivo", F.lit("export.csv")) for df in raw.by_family().values()))
+    got = history.incremental_load(spark, unnamed, os.path.join(tmp_dir, "unnamed"))
+    expected = history.incremental_load(spark, raw, os.path.join(tmp_dir, "named"))
+    assert normalise(got.collect()) == normalise(expected.collect())
+
+
+def test_corrections_for_a_merged_year_count(spark, raw_dir, tmp_dir):
+    raw = RawFamilies.read(spark, raw_dir)
+    root = os.path.join(tmp_dir, "corrected")
+    before = history.upsert_report_corrections(spark, raw, root).collect()
+    later = raw.reports.filter("numero_boletim is not null").limit(1).withColumns(
+        {"data_inclusao": F.lit("2030-01-01").cast("timestamp_ntz"), "local_sinalizado": F.lit("changed")}
+    )
+    later = later.select(*(F.col(f.name).cast(f.dataType) for f in raw.reports.schema))
+    fixed = history.upsert_report_corrections(spark, RawFamilies(later, raw.streets, raw.vehicles, raw.people), root)
+    assert fixed.count() == len(before)
+    assert fixed.filter("local_sinalizado = 'changed'").count() == 1

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from roadledger.operators.joins import drop_orphans, has_at_most, insert_if_absent, join_small, orphans
+from roadledger.operators.joins import drop_orphans, insert_if_absent, orphans
 from roadledger.operators.ranking import share_of_total, top_k
 
 
@@ -26,16 +26,6 @@ def test_orphans_compare_ids_exactly(spark):
     assert lost == [("", 3), ("B1 ", 1), ("b2", 1)]
 
 
-def test_join_small_checks_size_before_broadcast(spark):
-    dim = spark.createDataFrame([(1, "a"), (2, "b")], "k int, d string")
-    facts = spark.range(10).select((F.col("id") % 3).cast("int").alias("k"))
-    assert has_at_most(dim, 2) and not has_at_most(dim, 1)
-    small = join_small(facts, dim, "k", max_rows=10)
-    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
-    large = join_small(facts, dim, "k", max_rows=1)
-    assert sorted(r["d"] or "" for r in large.collect()) == sorted(r["d"] or "" for r in small.collect())
-
-
 def test_share_and_top_k(spark):
     df = spark.createDataFrame([("F", 2), ("M", 1)], "sexo string, n long")
     assert sorted(tuple(r) for r in share_of_total(df, "n", "pct").collect()) == [("F", 2, 66.7), ("M", 1, 33.3)]

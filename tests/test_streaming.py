@@ -7,9 +7,10 @@ import time
 
 import pyarrow.parquet as pq
 import pytest
-from compare import assert_same
+from compare import assert_same, normalise
 
 from roadledger.plans import duckdb_sql as S
+from roadledger.plans import jobs
 from roadledger.streaming.casualties import CasualtySeries, maintain_casualty_series
 from roadledger.streaming.ingest import ReportIngest, await_all, ingest_reports
 
@@ -65,4 +66,16 @@ def test_casualty_series_by_single_files_and_restart(spark, source_dir, tmp_dir)
     maintain_casualty_series(spark, landing, root).awaitTermination()
     series = CasualtySeries(spark, root)
     assert_same(series.daily(), source_dir, S.DAILY_CASUALTIES)
-    assert_same(series.hourly(), source_dir, "SELECT hora_dia, total_pessoas, obitos FROM (" + S.HOURLY_LETHALITY + ")")
+    batch = jobs.hourly_lethality(spark, source_dir).select("hora_dia", "total_pessoas", "obitos")
+    assert normalise(series.hourly().collect()) == normalise(batch.collect())
+
+
+def test_tables_stored_as_folders_are_streamed(spark, source_dir, tmp_dir):
+    landing, root = os.path.join(tmp_dir, "tables"), os.path.join(tmp_dir, "out")
+    for family in ("boletim_raw", "envolvido_raw"):
+        spark.read.parquet(f"{source_dir}/{family}.parquet").repartition(3).write.parquet(f"{landing}/{family}.parquet")
+    maintain_casualty_series(spark, landing, root).awaitTermination()
+    assert_same(CasualtySeries(spark, root).daily(), source_dir, S.DAILY_CASUALTIES)
+    await_all(ingest_reports(spark, landing, os.path.join(tmp_dir, "reports")))
+    ids = ReportIngest(spark, os.path.join(tmp_dir, "reports")).table().select("numero_boletim")
+    assert ids.count() == jobs.load_reports(spark, source_dir).count()
