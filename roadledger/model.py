@@ -19,8 +19,10 @@ STREETS_RAW = "logradouro_raw"
 VEHICLES_RAW = "veiculo_raw"
 PEOPLE_RAW = "envolvido_raw"
 RAW_FAMILIES = (REPORTS_RAW, STREETS_RAW, VEHICLES_RAW, PEOPLE_RAW)
+# Positions measured at the accident site; stored beside the families, not part of the warehouse.
+POSITIONS_RAW = "posicao_raw"
 
-# Column layouts of the four raw families as the register delivers them.
+# Column layouts of the raw tables as the register delivers them.
 RAW_SCHEMAS = {
     REPORTS_RAW: (
         "numero_boletim string, data_hora_boletim string, tipo_acidente string, desc_tipo_acidente string, "
@@ -45,6 +47,9 @@ RAW_SCHEMAS = {
         "desc_habilitacao string, especie_veiculo string, pedestre string, passageiro string, "
         "data_inclusao timestamp_ntz, arquivo string"
     ),
+    POSITIONS_RAW: (
+        "numero_boletim string, coordenada_x string, coordenada_y string, data_inclusao timestamp_ntz, arquivo string"
+    ),
 }
 
 # Injury severity code that means the person died.

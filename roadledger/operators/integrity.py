@@ -4,7 +4,7 @@ Each check counts offending rows; a correct warehouse gives zero everywhere.
 ``key_violations`` and ``dangling_references`` return the offending rows of
 one check. ``audit_keys`` and ``audit_references`` run many checks at once:
 every table's key goes into one ``groupBy(table, key)`` and every reference
-into one anti join on ``(check, value)``, so a whole audit costs two shuffles
+into one join on ``(check, value)``, so a whole audit costs two shuffles
 instead of one or two per check. Repeated keys are counted on the map side
 before the shuffle.
 """
@@ -17,6 +17,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadledger.operators.joins import without_match
+
 
 def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys with a null part or more than one row, with their row count ``linhas``."""
@@ -61,7 +63,9 @@ def audit_keys(tables: dict[str, DataFrame], keys: dict[str, Sequence[str]]) ->
 
 
 def audit_references(tables: dict[str, DataFrame], references: Sequence[tuple[str, str, str, str, str]]) -> DataFrame:
-    """Per reference: (check, violations) for ``(check, child, column, parent, parent_key)`` in one anti join.
+    """Per reference: (check, violations) for ``(check, child, column, parent, parent_key)`` in one join.
+
+    Rows are counted per value first, so a common code joins as one row.
 
     Values compare as text within a check, which is exact for the integer and
     text codes of the warehouse.
@@ -75,17 +79,18 @@ def audit_references(tables: dict[str, DataFrame], references: Sequence[tuple[st
             for check, child, column, _, _ in references
         ],
     )
+    counted = values.groupBy("_check", "_valor").agg(F.count(F.lit(1)).alias("_linhas"))
     known = reduce(
         DataFrame.union,
         [
             tables[parent].select(F.lit(check).alias("_check"), F.col(key).cast("string").alias("_valor"))
             for check, _, _, parent, key in references
         ],
-    ).distinct()
+    )
     return (
-        values.join(known, ["_check", "_valor"], "left_anti")
+        without_match(counted, known, ["_check", "_valor"])
         .groupBy("_check")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("violations"))
+        .agg(F.sum("_linhas").cast("bigint").alias("violations"))
         .withColumnRenamed("_check", "check")
     )
 

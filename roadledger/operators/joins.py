@@ -3,13 +3,15 @@
 Sizes decide strategy at run time: Spark's adaptive execution measures each
 shuffle's output and turns a sort-merge join into a broadcast only when the
 measured side is under its threshold, and splits skewed partitions (the
-busiest avenue holds a tenth of all street mentions). """
+busiest avenue holds a tenth of all street mentions).
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def drop_orphans(child: DataFrame, parents: DataFrame, key: str = "numero_boletim") -> DataFrame:
@@ -25,9 +27,15 @@ def drop_orphans(child: DataFrame, parents: DataFrame, key: str = "numero_boleti
     return child.join(parents.select(key).distinct(), on=key, how="inner")
 
 
-def orphans(child: DataFrame, parents: DataFrame, key: str = "numero_boletim") -> DataFrame:
-    """Child rows whose ``key`` matches no key of ``parents`` (an anti join)."""
-    return child.join(parents.select(key), on=key, how="left_anti")
+def without_match(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` whose ``keys`` do not occur in ``known``.
+
+    An outer join with the distinct known keys instead of a ``left_anti`` join,
+    which the optimizer would push below an aggregate in ``rows``: its input
+    would then be shuffled before it is combined.
+    """
+    found = known.select(*keys).distinct().withColumn("_conhecido", F.lit(True))
+    return rows.join(found, list(keys), "left").filter(F.col("_conhecido").isNull()).drop("_conhecido")
 
 
 def insert_if_absent(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadledger.functions.numeric import concat_key, rate, round_half_away
@@ -208,12 +208,16 @@ def street_pairs(bridge: DataFrame) -> DataFrame:
 
 def top_intersections(bridge: DataFrame, streets: DataFrame, casualties: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` street pairs most often mentioned together, with the deaths of those reports."""
-    pairs = street_pairs(bridge).join(casualties.select("numero_boletim", "qtd_vitimas_fatais"), "numero_boletim", "left")
-    totals = pairs.groupBy("rua_a", "rua_b").agg(
-        F.count(F.lit(1)).cast("bigint").alias("total_acidentes"),
-        F.coalesce(F.sum("qtd_vitimas_fatais"), F.lit(0)).cast("bigint").alias("total_vitimas_fatais"),
-    )
+    pairs = street_pairs(bridge)
+    totals = pairs.groupBy("rua_a", "rua_b").agg(F.count(F.lit(1)).cast("bigint").alias("total_acidentes"))
     best = top_k(totals, [F.col("total_acidentes").desc(), F.col("rua_a").asc(), F.col("rua_b").asc()], k)
+    # Only the reports of the best pairs meet the casualties.
+    best = (
+        pairs.join(best, ["rua_a", "rua_b"])
+        .join(casualties.select("numero_boletim", "qtd_vitimas_fatais"), "numero_boletim", "left")
+        .groupBy("rua_a", "rua_b", "total_acidentes")
+        .agg(F.coalesce(F.sum("qtd_vitimas_fatais"), F.lit(0)).cast("bigint").alias("total_vitimas_fatais"))
+    )
     names = streets.select("num_logradouro", "nome_logradouro")
     return (
         best.join(names.withColumnRenamed("num_logradouro", "rua_a").withColumnRenamed("nome_logradouro", "nome_a"), "rua_a", "left")
@@ -282,3 +286,23 @@ def street_type_lethality(bridge: DataFrame, streets: DataFrame, casualties: Dat
         F.coalesce(F.sum("qtd_vitimas_fatais"), F.lit(0)).cast("bigint").alias("obitos"),
     )
     return totals.withColumn("letalidade_por_mil", rate("obitos", "total_pessoas", per))
+
+
+#: Columns that results of different analyses share in one table.
+RANKED_COLUMNS = {
+    "grupo": "string",
+    "acidentes": "bigint",
+    "pessoas": "bigint",
+    "obitos": "bigint",
+    "taxa": "double",
+    "idade_media": "double",
+}
+
+
+def ranked(result: DataFrame, analysis: str, order: Sequence[Column], columns: dict[str, str]) -> DataFrame:
+    """An analysis's few rows in the common layout, numbered in their order; ``columns`` maps it to their own names."""
+    return result.select(
+        F.lit(analysis).alias("analise"),
+        F.row_number().over(Window.orderBy(*order)).alias("posicao"),
+        *[(F.col(columns[c]) if c in columns else F.lit(None)).cast(t).alias(c) for c, t in RANKED_COLUMNS.items()],
+    )

@@ -10,9 +10,11 @@ so one job answers for all families.
 
 from __future__ import annotations
 
-from functools import reduce
+import sys
+import unicodedata
+from functools import cache, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.model import (
@@ -22,7 +24,7 @@ from roadledger.model import (
     RAW_FAMILIES,
     REPORTS_FACT,
 )
-from roadledger.operators.joins import orphans
+from roadledger.operators.joins import without_match
 from roadledger.plans.warehouse import Warehouse
 
 
@@ -63,11 +65,11 @@ def orphan_rows(wh: Warehouse) -> DataFrame:
     for spec in CHILD_FACTS:
         staged = wh.staged(spec.family)
         keyed = staged.filter(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in spec.key]))
-        lost = orphans(keyed.select("numero_boletim"), wh.boletins, "numero_boletim")
+        rows = keyed.groupBy("numero_boletim").agg(F.count(F.lit(1)).alias("linhas"))
         counts.append(
-            lost.agg(
-                F.count(F.lit(1)).cast("bigint").alias("linhas"),
-                F.count_distinct("numero_boletim").cast("bigint").alias("boletins"),
+            without_match(rows, wh.boletins, ["numero_boletim"]).agg(
+                F.coalesce(F.sum("linhas"), F.lit(0)).cast("bigint").alias("linhas"),
+                F.count(F.lit(1)).cast("bigint").alias("boletins"),
             ).select(F.lit(spec.family).alias("tabela"), "linhas", "boletins")
         )
     return reduce(DataFrame.unionByName, counts)
@@ -121,7 +123,7 @@ def unused_dimension_codes(tables: dict[str, DataFrame]) -> DataFrame:
     """Dimension codes that no non-null referencing column of the warehouse uses.
 
     All dimensions' codes and all referencing values are stacked as
-    (dimension, code text) and compared in a single anti join.
+    (dimension, code text); the values are reduced to distinct codes before they meet the dimensions.
     """
     codes = reduce(
         DataFrame.union,
@@ -142,7 +144,7 @@ def unused_dimension_codes(tables: dict[str, DataFrame]) -> DataFrame:
             if fk.parent in {d.table for d in DIMENSIONS}
         ],
     ).filter(F.col("codigo").isNotNull())
-    return codes.join(used, ["dimensao", "codigo"], "left_anti")
+    return without_match(codes, used, ["dimensao", "codigo"])
 
 
 def quarantine_summary(quarantine: DataFrame) -> DataFrame:
@@ -151,3 +153,57 @@ def quarantine_summary(quarantine: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("linhas"),
         F.count_distinct("numero_boletim").cast("bigint").alias("boletins"),
     )
+
+
+@cache
+def _accented_letters() -> tuple[str, str]:
+    """Every character that decomposes into an ASCII letter and accents, and those letters."""
+    pairs = [(chr(i), unicodedata.normalize("NFD", chr(i))[0]) for i in range(128, sys.maxunicode + 1)]
+    pairs = [(accented, letter) for accented, letter in pairs if letter.isascii() and letter.isalpha()]
+    return "".join(a for a, _ in pairs), "".join(b for _, b in pairs)
+
+
+def short_form(text: Column) -> Column:
+    """The text's letters A-Z and digits in upper case, without accents, spaces and punctuation."""
+    return F.upper(F.regexp_replace(F.translate(text, *_accented_letters()), "[^A-Za-z0-9]", ""))
+
+
+def street_type_variants(staged_streets: DataFrame) -> DataFrame:
+    """Pairs of street types as written whose short forms are equal or one begins the other (``AV.``, ``AVE``).
+
+    Each pair comes with the rows that hold either text and the streets written both ways.
+    """
+    typed = staged_streets.filter(F.col("tipo_logradouro").isNotNull())
+    # Each type with every beginning of its short form, so that variants meet in an equality join.
+    types = (
+        typed.groupBy("tipo_logradouro")
+        .agg(F.count(F.lit(1)).alias("linhas"))
+        .select(F.struct("tipo_logradouro", "linhas").alias("tipo"), short_form(F.col("tipo_logradouro")).alias("curto"))
+        .filter(F.col("curto") != "")
+    )
+    lengths = F.sequence(F.lit(1), F.length("curto"))
+    beginnings = types.select(
+        F.col("tipo").alias("outro"),
+        F.explode(F.transform(lengths, lambda n: F.substring("curto", F.lit(1), n))).alias("curto"),
+    )
+    pairs = (
+        types.join(beginnings, "curto")
+        .filter(F.col("tipo.tipo_logradouro") != F.col("outro.tipo_logradouro"))
+        .select(F.least("tipo", "outro").alias("a"), F.greatest("tipo", "outro").alias("b"))
+        .distinct()
+        .select(
+            F.col("a.tipo_logradouro").alias("tipo_a"),
+            F.col("b.tipo_logradouro").alias("tipo_b"),
+            F.col("a.linhas").alias("linhas_a"),
+            F.col("b.linhas").alias("linhas_b"),
+        )
+    )
+    streets = typed.filter(F.col("num_logradouro").isNotNull()).select("tipo_logradouro", "num_logradouro").distinct()
+    shared = (
+        pairs.select("tipo_a", "tipo_b")
+        .join(streets.withColumnRenamed("tipo_logradouro", "tipo_a"), "tipo_a")
+        .join(streets.withColumnRenamed("tipo_logradouro", "tipo_b"), ["tipo_b", "num_logradouro"])
+        .groupBy("tipo_a", "tipo_b")
+        .agg(F.count(F.lit(1)).alias("ruas_em_comum"))
+    )
+    return pairs.join(shared, ["tipo_a", "tipo_b"], "left").fillna(0, ["ruas_em_comum"])

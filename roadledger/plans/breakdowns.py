@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from roadledger.functions.numeric import rate
 from roadledger.functions.timestamps import iso_day_of_week, whole_days_between
 from roadledger.model import FATAL_SEVERITY, YES
+from roadledger.plans.warehouse import report_casualties
 
 OUTCOMES = ("qtd_pessoas_total", "qtd_vitimas_fatais")
 
@@ -254,3 +255,44 @@ def vehicle_involvement(
     return totals.join(dimension.select(code, description), code, "left").select(
         code, description, "veiculos", "acidentes", "acidentes_fatais"
     )
+
+
+def vehicle_mix_lethality(
+    reports: DataFrame, vehicles: DataFrame, people: DataFrame, kinds: DataFrame, per: int = 1000
+) -> DataFrame:
+    """Accidents, people and deaths per ``per`` people by the set of vehicle kinds, with or without a pedestrian.
+
+    How many vehicles of a kind took part does not matter. Every report
+    counts in one row; one without vehicles has the empty set.
+    """
+    mixes = vehicles.groupBy("numero_boletim").agg(F.sort_array(F.collect_set("cod_especie")).alias("codigos"))
+    casualties = report_casualties(people, F.max(F.col("pedestre") == YES).alias("com_pedestre"))
+    totals = (
+        reports.select("numero_boletim")
+        .join(mixes, "numero_boletim", "left")
+        .join(casualties, "numero_boletim", "left")
+        .groupBy(
+            F.coalesce("codigos", F.array().cast("array<int>")).alias("codigos"),
+            F.coalesce("com_pedestre", F.lit(False)).alias("com_pedestre"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("total_acidentes"),
+            F.coalesce(F.sum("qtd_pessoas_total"), F.lit(0)).cast("bigint").alias("total_pessoas"),
+            F.coalesce(F.sum("qtd_vitimas_fatais"), F.lit(0)).cast("bigint").alias("obitos"),
+        )
+    )
+    named = totals.select("*", F.posexplode_outer("codigos").alias("lugar", "cod_especie")).join(
+        kinds.select("cod_especie", "desc_especie"), "cod_especie", "left"
+    )
+    described = named.groupBy(*totals.columns).agg(
+        F.sort_array(F.collect_list(F.when(F.col("lugar").isNotNull(), F.struct("lugar", "desc_especie")))).alias("nomes")
+    )
+    return described.select(
+        F.array_join("codigos", "+").alias("especies"),
+        F.col("nomes.desc_especie").alias("descricoes"),
+        "com_pedestre",
+        "total_acidentes",
+        "total_pessoas",
+        "obitos",
+        rate("obitos", "total_pessoas", per).alias("letalidade_por_mil"),
+    )

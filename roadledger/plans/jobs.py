@@ -9,13 +9,14 @@ tables just as well.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import wraps
+from functools import reduce, wraps
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roadledger.model import REPORTS_RAW
-from roadledger.plans import analytics, audits, breakdowns
-from roadledger.plans.warehouse import Warehouse, audit, rebuild_warehouse
+from roadledger.model import POSITIONS_RAW, REPORTS_RAW
+from roadledger.plans import analytics, audits, breakdowns, documents, recurrence
+from roadledger.plans.warehouse import StoredWarehouse, Warehouse, audit, rebuild_warehouse
 from roadledger.session import scratch_path
 from roadledger.sources import staging
 from roadledger.sources.raw import RawFamilies, read_raw
@@ -26,6 +27,12 @@ def _wh(spark: SparkSession, raw_dir: str) -> Warehouse:
     return Warehouse.from_raw(spark, raw_dir)
 
 
+def _streets(wh: Warehouse) -> DataFrame:
+    """The street dimension, stored first: Spark then knows its size and can split the busiest street's mentions."""
+    spark = wh.raw.streets.sparkSession
+    return read_table(spark, write_table(wh.dimension("logradouro"), scratch_path(spark, "streets")))
+
+
 def _stored(table: str, export: bool = False) -> Callable:
     """Makes a job write its result as ``table`` under ``root`` (a fresh folder by default) and return what it wrote.
 
@@ -164,25 +171,25 @@ def report_casualties(spark: SparkSession, raw_dir: str) -> DataFrame:
 def top_streets(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The ten street names with most accidents (at least 50), with people, deaths and deaths per 100."""
     wh = _wh(spark, raw_dir)
-    return analytics.top_streets(wh.boletim_logradouros, wh.dimension("logradouro"), wh.casualties)
+    return analytics.top_streets(wh.boletim_logradouros, _streets(wh), wh.casualties)
 
 
 def top_streets_count_once(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The street ranking with a report's people counted once per street name."""
     wh = _wh(spark, raw_dir)
-    return analytics.top_streets(wh.boletim_logradouros, wh.dimension("logradouro"), wh.casualties, count_once=True)
+    return analytics.top_streets(wh.boletim_logradouros, _streets(wh), wh.casualties, count_once=True)
 
 
 def street_accident_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Accidents, people, deaths and lethality for every street name, for maps and dashboards."""
     wh = _wh(spark, raw_dir)
-    return analytics.street_accident_totals(wh.boletim_logradouros, wh.dimension("logradouro"), wh.casualties)
+    return analytics.street_accident_totals(wh.boletim_logradouros, _streets(wh), wh.casualties)
 
 
 def approx_street_accidents(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Estimated accidents per street name from mergeable sketches, for ranking at very large scale."""
     wh = _wh(spark, raw_dir)
-    return analytics.approx_street_accidents(wh.boletim_logradouros, wh.dimension("logradouro"))
+    return analytics.approx_street_accidents(wh.boletim_logradouros, _streets(wh))
 
 
 @_stored("driver_profile", export=True)
@@ -212,26 +219,26 @@ def neighbourhood_ranking(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The ten neighbourhoods with most accidents, with people, deaths and deaths per 100."""
     wh = _wh(spark, raw_dir)
     return analytics.neighbourhood_ranking(
-        wh.boletim_logradouros, wh.dimension("logradouro"), wh.dimension("bairro"), wh.casualties
+        wh.boletim_logradouros, _streets(wh), wh.dimension("bairro"), wh.casualties
     )
 
 
 def top_intersections(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The twenty street pairs most often mentioned together in one report, a proxy for crossings."""
     wh = _wh(spark, raw_dir)
-    return analytics.top_intersections(wh.boletim_logradouros, wh.dimension("logradouro"), wh.casualties)
+    return analytics.top_intersections(wh.boletim_logradouros, _streets(wh), wh.casualties)
 
 
 def pedestrian_fatal_streets(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The ten street names where most pedestrians died."""
     wh = _wh(spark, raw_dir)
-    return analytics.pedestrian_fatal_streets(wh.boletim_logradouros, wh.dimension("logradouro"), wh.envolvidos)
+    return analytics.pedestrian_fatal_streets(wh.boletim_logradouros, _streets(wh), wh.envolvidos)
 
 
 def fatal_accident_list(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every fatal accident with its time, deaths, people and street names, for case review."""
     wh = _wh(spark, raw_dir)
-    return analytics.fatal_accident_list(wh.boletins, wh.boletim_logradouros, wh.dimension("logradouro"), wh.casualties)
+    return analytics.fatal_accident_list(wh.boletins, wh.boletim_logradouros, _streets(wh), wh.casualties)
 
 
 # breakdowns --------------------------------------------------------------------
@@ -374,4 +381,82 @@ def quarantine_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
 def street_type_lethality(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Accidents, people and deaths per 1,000 by street type as stored."""
     wh = _wh(spark, raw_dir)
-    return analytics.street_type_lethality(wh.boletim_logradouros, wh.dimension("logradouro"), wh.casualties)
+    return analytics.street_type_lethality(wh.boletim_logradouros, _streets(wh), wh.casualties)
+
+
+def street_type_variants(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Pairs of spellings of one street type, such as AV. and AVE, with their rows and common streets."""
+    return audits.street_type_variants(_wh(spark, raw_dir).staged_streets)
+
+
+# recurrence and combinations -----------------------------------------------------
+
+
+def vehicle_mix_lethality(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Deaths per 1,000 people by the set of vehicle kinds in the accident, with or without a pedestrian."""
+    wh = _wh(spark, raw_dir)
+    return breakdowns.vehicle_mix_lethality(wh.boletins, wh.veiculos, wh.envolvidos, wh.dimension("especie_veiculo"))
+
+
+def secondary_accidents(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Accidents that follow another on the same street within two hours."""
+    wh = _wh(spark, raw_dir)
+    return recurrence.secondary_accidents(wh.boletins, wh.boletim_logradouros)
+
+
+def repeat_location_reports(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Positions where accidents recur within five metres in different years."""
+    wh = _wh(spark, raw_dir)
+    return recurrence.repeat_location_reports(wh.boletins, read_raw(spark, raw_dir, POSITIONS_RAW), wh.casualties)
+
+
+# over a stored warehouse ---------------------------------------------------------
+
+
+def _built(spark: SparkSession, raw_dir: str, root: str | None = None) -> StoredWarehouse:
+    root = root or scratch_path(spark, "warehouse")
+    rebuild_warehouse(spark, RawFamilies.read(spark, raw_dir), root)
+    return StoredWarehouse(spark, root)
+
+
+@_stored("acidentes")
+def accident_documents(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One nested document per accident with its streets, vehicles and people, from a freshly stored warehouse."""
+    return documents.accident_documents(_built(spark, raw_dir))
+
+
+def stored_warehouse_analyses(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
+    """Street ranking, driver profile and hourly lethality from one stored warehouse, in a common layout.
+
+    Each result is also exported beside the warehouse's tables.
+    """
+    wh = _built(spark, raw_dir, root)
+    casualties = read_table(spark, write_table(wh.casualties, wh.path("_vitimas")))
+    top = analytics.top_streets(wh.boletim_logradouros, wh.dimension("logradouro"), casualties)
+    results = {
+        "top_streets": top,
+        "driver_profile": analytics.driver_profile(wh.envolvidos),
+        "hourly_lethality": analytics.hourly_lethality(wh.boletins, casualties),
+    }
+    stored = {n: read_table(spark, export_result(df.coalesce(1), wh.path(f"_{n}"))) for n, df in results.items()}
+    layouts = {
+        "top_streets": (
+            [F.desc("total_acidentes"), F.asc("nome_logradouro")],
+            {
+                "grupo": "nome_logradouro",
+                "acidentes": "total_acidentes",
+                "pessoas": "total_pessoas_envolvidas",
+                "obitos": "total_vitimas_fatais",
+                "taxa": "taxa_letalidade_pct",
+            },
+        ),
+        "driver_profile": (
+            [F.desc("total_condutores_envolvidos"), F.asc("sexo")],
+            {"grupo": "sexo", "pessoas": "total_condutores_envolvidos", "idade_media": "idade_media"},
+        ),
+        "hourly_lethality": (
+            [F.asc("hora_dia")],
+            {"grupo": "hora_dia", "pessoas": "total_pessoas", "obitos": "obitos", "taxa": "letalidade_por_mil"},
+        ),
+    }
+    return reduce(DataFrame.union, [analytics.ranked(stored[n], n, *layout) for n, layout in layouts.items()])

@@ -28,7 +28,7 @@ from __future__ import annotations
 from functools import cached_property, reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.model import (
@@ -59,7 +59,7 @@ from roadledger.operators.integrity import IntegrityError, audit_keys, audit_ref
 from roadledger.operators.joins import drop_orphans
 from roadledger.sources.raw import RawFamilies
 from roadledger.sources.staging import Staged, stage
-from roadledger.sources.tables import current_version, new_version, publish, read_table, write_tables
+from roadledger.sources.tables import current_version, new_version, publish, read_table, write_table, write_tables
 
 
 def build_fact(staged: DataFrame, spec: FactSpec, reports: DataFrame | None = None) -> DataFrame:
@@ -73,15 +73,16 @@ def build_fact(staged: DataFrame, spec: FactSpec, reports: DataFrame | None = No
     return facts
 
 
-def report_casualties(people: DataFrame) -> DataFrame:
+def report_casualties(people: DataFrame, *more: Column) -> DataFrame:
     """Per report with at least one person: people involved and deaths (severity 2).
 
     Deaths come from each person's severity, never from the report's own
-    fatality flag; a null severity is not a death.
+    fatality flag; a null severity is not a death. ``more`` adds aggregates.
     """
     return people.groupBy("numero_boletim").agg(
         F.count("num_envolvido").alias("qtd_pessoas_total"),
         F.sum(F.when(F.col("cod_severidade") == FATAL_SEVERITY, 1).otherwise(0)).cast("bigint").alias("qtd_vitimas_fatais"),
+        *more,
     )
 
 
@@ -281,8 +282,11 @@ def rebuild_warehouse(spark: SparkSession, raw: RawFamilies, root: str) -> DataF
     version = new_version()
     target = f"{root}/{version}"
     wh = Warehouse(raw).keep()
-    outputs = {"_quarentena": wh.quarantine, **wh.tables()}
     try:
+        # The child facts check their report ids against the stored reports instead of resolving them again.
+        wh.boletins = read_table(spark, write_table(wh.boletins, f"{target}/boletins"))
+        outputs = {"_quarentena": wh.quarantine, **wh.tables()}
+        del outputs["boletins"]
         write_tables(outputs, {name: f"{target}/{name}" for name in outputs})
     finally:
         wh.release()

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadledger.model import PEOPLE_RAW, RAW_FAMILIES, RAW_SCHEMAS, REPORTS_RAW, STREETS_RAW, VEHICLES_RAW
+from roadledger.model import PEOPLE_RAW, RAW_SCHEMAS, REPORTS_RAW, STREETS_RAW, VEHICLES_RAW
 
 
 def raw_path(raw_dir: str, family: str) -> str:
@@ -19,12 +19,12 @@ def raw_path(raw_dir: str, family: str) -> str:
 
 
 def read_raw(spark: SparkSession, raw_dir: str, family: str) -> DataFrame:
-    """One raw family with its declared layout, every row.
+    """One raw table with its declared layout, every row.
 
     Giving the layout up front saves a footer-reading job per family and
     fails loudly if a delivery's columns change type.
     """
-    if family not in RAW_FAMILIES:
+    if family not in RAW_SCHEMAS:
         raise ValueError(f"unknown raw family {family!r}")
     return spark.read.schema(RAW_SCHEMAS[family]).parquet(raw_path(raw_dir, family))
 
