@@ -8,12 +8,19 @@ holds as many sequences as its token budget allows.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+from itertools import pairwise
+
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadledger.llm.tables import corpus_table, doc_order, text_digest, unused
+from roadledger.llm.tables import corpus_table, doc_order, quoted, text_digest, unused
 
+#: A word with the white space after it.
+WORD = re.compile(r"\S+\s*", re.ASCII)
 LONGEST = 2048
 BUCKETS = 8
 #: Tokens of a batch, padding included.
@@ -22,12 +29,19 @@ BUDGET = 65_536
 SHARE = 50_000
 
 
-def tokens(text: Column) -> Column:
-    """A text's words, each with the white space after it (the first also with that before it).
+def _parts(longest: int) -> Callable[[pd.Series], pd.DataFrame]:
+    """Counts the words of texts and cuts each text before every ``longest``-th of them."""
 
-    Joined again they are the text. A text without words has none.
-    """
-    return F.regexp_extract_all(text, F.lit(r"^\s*+\S++\s*+|\S++\s*+"), F.lit(0))
+    def cut(texts: pd.Series) -> pd.DataFrame:
+        counts, parts = [], []
+        for text in texts:
+            count = len(WORD.findall(text or ""))
+            starts = [m.start() for m in WORD.finditer(text)][longest::longest] if count > longest else []
+            counts.append(count)
+            parts.append([text[a:b] for a, b in pairwise([0, *starts, len(text)])] if starts else [text])
+        return pd.DataFrame({"count": counts, "parts": parts})
+
+    return cut
 
 
 def bucket_boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[int]:
@@ -62,17 +76,16 @@ def sequences(docs: DataFrame, longest: int = LONGEST) -> DataFrame:
     The parts of a document, in order, are its whole text. A text without words
     (empty, missing, white space) is one sequence of no tokens.
     """
-    words, part, number, size = (unused(docs, n) for n in ("words", "part", "sequence", "n_tokens"))
-    count = F.size(words)
-
-    def piece(start: Column) -> Column:
-        text = F.when(count <= longest, F.col("text")).otherwise(F.array_join(F.slice(words, start + 1, longest), ""))
-        return F.struct((start / longest).cast("int").alias("i"), F.least(count - start, F.lit(longest)).alias("n"), text.alias("t"))
-
-    starts = F.sequence(F.lit(0), F.greatest(count - 1, F.lit(0)), F.lit(longest))
-    out = docs.withColumn(words, F.coalesce(tokens(F.col("text")), F.array().cast("array<string>")))
-    out = out.withColumn(part, F.transform(starts, piece)).drop(words).withColumn(part, F.explode(part))
-    return out.withColumns({"text": F.col(part)["t"], number: F.col(part)["i"], size: F.col(part)["n"].cast("long")}).drop(part)
+    cut, number, size = (unused(docs, n) for n in ("cut", "sequence", "n_tokens"))
+    parts = F.pandas_udf(_parts(longest), "count long, parts array<string>")
+    out = docs.withColumn(cut, parts("text"))
+    out = out.select(
+        *[quoted(c) for c in docs.columns if c != "text"],
+        F.col(cut)["count"].alias(cut),
+        F.posexplode(F.col(cut)["parts"]).alias(number, "text"),
+    )
+    held = F.least(F.col(cut) - F.col(number) * longest, F.lit(longest)).cast("long")
+    return out.withColumn(size, held).select(*[quoted(c) for c in docs.columns], number, size)
 
 
 def packed(docs: DataFrame, longest: int = LONGEST, buckets: int = BUCKETS, budget: int = BUDGET) -> DataFrame:
