@@ -1,8 +1,7 @@
 """Primary- and foreign-key audits for Parquet tables, which enforce no constraints.
 
 Each check counts offending rows; a correct warehouse gives zero everywhere.
-``key_violations`` and ``dangling_references`` return the offending rows of
-one check. ``audit_keys`` and ``audit_references`` run many checks at once:
+``audit_keys`` and ``audit_references`` run many checks at once:
 every table's key goes into one ``groupBy(table, key)`` and every reference
 into one join on ``(check, value)``, so a whole audit costs two shuffles
 instead of one or two per check. Repeated keys are counted on the map side
@@ -20,24 +19,6 @@ from pyspark.sql import functions as F
 from roadledger.operators.joins import without_match
 
 
-def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys with a null part or more than one row, with their row count ``linhas``."""
-    keys = list(keys)
-    any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    return (
-        df.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("linhas"))
-        .filter(any_null | (F.col("linhas") > 1))
-    )
-
-
-def dangling_references(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    """Child rows whose non-null ``column`` has no parent row."""
-    return child.filter(F.col(column).isNotNull()).join(
-        parent.select(F.col(parent_key).alias(column)), on=column, how="left_anti"
-    )
-
-
 def audit_keys(tables: dict[str, DataFrame], keys: dict[str, Sequence[str]]) -> DataFrame:
     """Per table: (table_name, violations, row_count) for its primary key, all tables in one pass.
 

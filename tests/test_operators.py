@@ -2,7 +2,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from roadledger.operators.joins import drop_orphans, insert_if_absent, orphans
+from roadledger.operators.joins import drop_orphans, insert_if_absent, without_match
 from roadledger.operators.ranking import share_of_total, top_k
 
 
@@ -22,7 +22,7 @@ def test_orphans_compare_ids_exactly(spark):
     child = spark.createDataFrame([("B1", 1), ("B1 ", 1), ("b2", 1), ("B2", 2), (None, 3)], "numero_boletim string, n int")
     kept = sorted(tuple(r) for r in drop_orphans(child, parents).collect())
     assert kept == [("B1", 1), ("B2", 2)]
-    lost = sorted((r[0] or "", r[1]) for r in orphans(child, parents).collect())
+    lost = sorted((r[0] or "", r[1]) for r in without_match(child, parents, ["numero_boletim"]).collect())
     assert lost == [("", 3), ("B1 ", 1), ("b2", 1)]
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from roadledger.plans import jobs
+from roadledger.plans import analytics, jobs
+from roadledger.plans.warehouse import Warehouse
 
 BATCH_JOBS = [
     name
@@ -27,7 +28,8 @@ def test_plan_has_no_python_or_cross_join(spark, data_root, name):
 
 
 def test_scans_prune_columns_and_push_filters(spark, data_root):
-    plan = jobs.driver_profile(spark, str(data_root / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    people = Warehouse.from_raw(spark, str(data_root / "sf0.001")).envolvidos
+    plan = analytics.driver_profile(people)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(numero_boletim), IsNotNull(num_envolvido)" in plan
     assert "ReadSchema: struct<numero_boletim:string,num_envolvido:int,condutor:string" in plan
     assert "desc_severidade" not in plan
