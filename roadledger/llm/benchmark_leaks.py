@@ -1,7 +1,8 @@
 """Finding training documents that hold items of a benchmark.
 
 The benchmark is indexed by word with BM25 impacts, each stated as a share of
-the item's own full score. Every passage of a document is a query. Retrieval
+the score that an entry keeps even if the heaviest words that a leak may lack are
+missing. Every passage of a document is a query. Retrieval
 skips by upper bounds, as block-max WAND does: first the sum of the largest
 impact each word has anywhere, then that sum within each block of index
 entries; only blocks that can reach the threshold are scored. A retrieved item
@@ -28,8 +29,8 @@ from roadledger.llm.words import hash_words, plain_words, shingles
 K1, B = 1.2, 0.75
 #: Passages are two successive stretches of this many words; items are indexed in pieces no longer.
 STRETCH = 48
-#: Share of an entry's full BM25 score from which it is retrieved. An item whose runs overlap by 0.8 has a piece above it.
-THRESHOLD = 0.7
+#: An entry is retrieved from the least score it can have in a leak, which counts as 1; the rest is for rounding.
+THRESHOLD = 1 - 1e-9
 #: Runs of five words; an item leaks if this share of its runs is in the document.
 WORDS, OVERLAP = 5, 0.8
 #: Index entries per block.
@@ -46,33 +47,68 @@ def question_and_answer(text: str | None) -> tuple[str, str]:
     return " ".join(parts[:-1]) or parts[0], parts[-1] if len(parts) > 1 else ""
 
 
+def least_scores(pieces: list[tuple[np.ndarray, np.ndarray]], runs: list[int]) -> np.ndarray:
+    """Shares of the full score such that in every leak some piece of the item reaches its own.
+
+    Each piece has the shares of its words and how often each stands in the
+    question and in the answer; ``runs`` counts the runs of both. As long as a
+    part has one run left, it lacks no more words than runs. A part can also be
+    missing as a whole.
+    """
+    spare = int(sum(runs) * (1 - OVERLAP) + 1e-9)
+    least = np.ones(len(pieces))
+    for held in ([0, 1], [0], [1]):
+        missing = spare - sum(runs[part] for part in (0, 1) if part not in held)
+        if missing < 0:
+            continue
+        left = [(share, counts[held].sum(axis=0)) for share, counts in pieces]
+        rest = np.array([share[count > 0].sum() for share, count in left])
+        # Some piece of any selection lacks no more than its even part of the missing words.
+        chosen = np.flatnonzero(rest >= min(0.5, rest.max()))
+        for i in chosen:
+            share, count = (x[left[i][1] > 0] for x in left[i])
+            heavy = np.argsort(-share / count)
+            lost = np.interp(missing // len(chosen), np.r_[0, np.cumsum(count[heavy])], np.r_[0, np.cumsum(share[heavy])])
+            least[i] = min(least[i], rest[i] - lost)
+    return np.maximum(least, 1e-6)
+
+
 class ItemIndex:
     """BM25 impacts of benchmark items by word, with block maxima."""
 
     def __init__(self, items: list[tuple[int, str | None]]):
         self.ids = [i for i, _ in items]
         self.runs = [[shingles(*hash_words([plain_words(p)]), WORDS)[0] for p in question_and_answer(t)] for _, t in items]
-        pieces, self.item = [], []
+        pieces, questions, self.item = [], [], []
         for number, (_, text) in enumerate(items):
             words = plain_words(text)
+            asked = len(plain_words(question_and_answer(text)[0]))
             count = -(-len(words) // STRETCH)
             for i in range(count):  # pieces of nearly equal length
-                pieces.append(Counter(words[i * len(words) // count : (i + 1) * len(words) // count]))
+                start, end = i * len(words) // count, (i + 1) * len(words) // count
+                pieces.append(Counter(words[start:end]))
+                questions.append(Counter(words[start : min(end, asked)]))
                 self.item.append(number)
         self.words = {w: i for i, w in enumerate(dict.fromkeys(w for p in pieces for w in p))}
         frequency = np.bincount([self.words[w] for p in pieces for w in p], minlength=len(self.words))
         idf = np.log(1 + (len(pieces) - frequency + 0.5) / (frequency + 0.5))
         mean = np.mean([p.total() for p in pieces]) if pieces else 1
         self.entries = len(pieces)
-        word, entry, impact = [], [], []
+        word, entry, impact, counts = [], [], [], []
         for number, piece in enumerate(pieces):
             ids, n = np.array([self.words[w] for w in piece]), np.array(list(piece.values()))
             score = idf[ids] * n * (K1 + 1) / (n + K1 * (1 - B + B * piece.total() / mean))
             word.append(ids)
             entry.append(np.full(len(ids), number))
             impact.append(score / score.sum())
+            asked = np.array([questions[number][w] for w in piece])
+            counts.append(np.stack([asked, n - asked]))
         if not pieces:
             return
+        ends = np.searchsorted(self.item, np.arange(len(items) + 1))
+        spans = [(a, b, [len(r) for r in runs]) for a, b, runs in zip(ends[:-1], ends[1:], self.runs, strict=True) if a < b]
+        self.least = np.concatenate([least_scores(list(zip(impact[a:b], counts[a:b], strict=True)), runs) for a, b, runs in spans])
+        impact = [shares / least for shares, least in zip(impact, self.least, strict=True)]
         word, entry, impact = map(np.concatenate, (word, entry, impact))
         order = np.lexsort((entry, word))
         self.entry, self.impact = entry[order], impact[order]
@@ -91,7 +127,7 @@ class ItemIndex:
         return begin[words][which] + np.arange(len(which)) - (np.cumsum(counts) - counts)[which], which
 
     def retrieve(self, stretch: np.ndarray, word: np.ndarray) -> dict[int, float]:
-        """Best score of every item that some passage brings to the threshold.
+        """Best share of its full score for every item that some passage brings to the threshold.
 
         Takes the distinct words of each stretch; passage i is stretches i and i + 1.
         """
@@ -110,7 +146,7 @@ class ItemIndex:
             at = at[np.isin(self.entry[at] // BLOCK, promising[passages == i])]
             scores = np.bincount(self.entry[at], self.impact[at], self.entries)
             for entry in np.flatnonzero(scores >= THRESHOLD):
-                found[self.item[entry]] = max(scores[entry], found.get(self.item[entry], 0))
+                found[self.item[entry]] = max(scores[entry] * self.least[entry], found.get(self.item[entry], 0))
         return found
 
     def search(self, text: str | None) -> list[tuple[int, float, float, float]]:

@@ -102,6 +102,16 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark, odd):
     assert benchmark_leaks.without_leaks(odd, none).count() == odd.count()
 
 
+def test_leaks_without_their_rarest_words():
+    """An item is found by 0.8 of its runs even if all its telling words are in the rest."""
+    rng = random.Random(8)
+    common = [f"c{i}" for i in range(20)]
+    items = [(i, " ".join([*rng.sample(common, 20), *(f"rare{i}x{j}" for j in range(4))])) for i in range(50)]
+    index = benchmark_leaks.ItemIndex(items)
+    for i, text in items:
+        assert [x[0] for x in index.search("before it " + text.split(" rare")[0] + " after it")] == [i]
+
+
 def test_packed_sequences_are_the_whole_text_within_budget(odd):
     rows = packing.packed(odd, longest=1000, budget=5000).orderBy("doc_id", "part", "sequence").collect()
     assert "".join(r.text for r in rows if r.doc_id == 6) == "word " * 60_000
