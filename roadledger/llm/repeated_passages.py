@@ -98,12 +98,13 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         several = pd.Series([shard for shard, _ in first]).value_counts()
         several = set(several.index[several > 1])
         keys = [key for key in first if key[0] in several]
-        rows = {(int(shards[r]), texts[r]): r for r in reversed(fresh)}
+        rows: dict[tuple[int, bytes], list[int]] = {}  # a document can have a stretch in several places
+        for row in fresh:
+            rows.setdefault((int(shards[row]), texts[row]), []).append(row)
         if keys:
             which, start, end = _repeats([text for _, text in keys], np.array([first[key] for key in keys]))
             for w, a, b in zip(which, start, end, strict=True):
-                if keys[w] in rows:
-                    row = rows[keys[w]]
+                for row in rows.get(keys[w], ()):
                     out.append((digests[row], starts[row] + a, starts[row] + b))
         if len(shards):
             open_shard = int(shards[-1])

@@ -43,6 +43,9 @@ def test_passages_against_search(spark, data_root):
     for _ in range(60):
         parts = [b[i : i + rng.randint(20, 120)] for b in rng.sample(base, 2) for i in [rng.randint(0, 300)]]
         texts.append("-".join([*parts, str(rng.random())]))
+    for _ in range(5):  # a passage twice in one document, each time between the same words
+        passage, between = ("".join(rng.choice("defghijk") for _ in range(n)) for n in (400, 200))
+        texts += [passage, between.join(["", passage, passage, ""])]
     docs = [(i, t) for i, t in enumerate([*texts, *texts[5:12]])]
     rows = spark.read.parquet(str(data_root / "sf0.001" / "documents.parquet")).select("doc_id", "text").collect()
     for sample in (docs, [tuple(r) for r in rows]):
