@@ -3,8 +3,9 @@
 Every distinct vector is a node. Random hyperplanes give a first rough neighbour
 list; then the neighbours of each node are introduced to one another, since a
 neighbour of a neighbour is likely a neighbour, and everyone keeps the nearest
-met. A query walks the finished graph greedily: of the nodes met so far the
-nearest are expanded to their neighbours, a few steps long.
+met. Introductions go on until hardly any list changes, which takes more passes
+the larger the table. A query walks the finished graph greedily: of the nodes met
+so far the nearest are expanded to their neighbours, until none of them is new.
 
 Rows with the same vector share a node, so a vector that a third of the table
 repeats costs no more than a rare one.
@@ -12,19 +13,22 @@ repeats costs no more than a rare one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadledger.llm.tables import corpus_table, written
 
-#: Neighbours per node, first rough lists, vectors compared at once in those, and passes of introductions.
-NEIGHBOURS, TABLES, CHUNK, PASSES = 30, 4, 512, 3
-#: Nodes that a query keeps, and its steps through the graph.
-BEAM, STEPS = 100, 4
+#: Neighbours per node, first rough lists, and vectors compared at once in those.
+NEIGHBOURS, TABLES, CHUNK = 30, 4, 512
+#: The graph is finished when a pass of introductions replaces no more than this share of all neighbours.
+SETTLED = 0.001
+#: Nodes that a query keeps.
+BEAM = 100
 EDGES = "node long, near array<struct<score: float, id: long>>"
 
 
@@ -35,15 +39,30 @@ def _unit(vectors: pd.Series | list) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
 
-def _nearest(ids: np.ndarray, units: np.ndarray, most: int) -> pd.DataFrame:
-    """For each of some vectors the nearest others among them."""
-    units = units.astype(np.float32)
-    scores = units @ units.T
-    np.fill_diagonal(scores, -2)
-    most = min(most, len(ids) - 1)
-    best = np.argpartition(-scores, most - 1, axis=1)[:, :most] if most > 0 else np.empty((len(ids), 0), int)
-    near = [[{"score": float(s), "id": int(i)} for s, i in zip(scores[r, b], ids[b], strict=True)] for r, b in enumerate(best)]
-    return pd.DataFrame({"node": ids, "near": near})
+def _nearest(groups: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """For the vectors of each group the nearest others in it, as far as they are nearer than the vector's bound.
+
+    A group has ids, unit vectors and bounds.
+    """
+    nodes, counts, scores, others = [np.empty(0, np.int64)], [[0]], [np.empty(0, np.float32)], [np.empty(0, np.int64)]
+    for ids, units, bounds in groups:
+        units = units.astype(np.float64)  # so that a pair has the same rounded score in every group
+        near = (units @ units.T).astype(np.float32)
+        np.fill_diagonal(near, -2)
+        most = min(NEIGHBOURS, len(ids) - 1)
+        if most < 1:
+            continue
+        best = np.argpartition(-near, most - 1, axis=1)[:, :most]
+        near = np.take_along_axis(near, best, axis=1)
+        closer = near > bounds[:, None]
+        count = closer.sum(axis=1)
+        nodes.append(ids[count > 0])
+        counts.append(count[count > 0])
+        scores.append(near[closer])
+        others.append(ids[best[closer]])
+    pairs = pa.StructArray.from_arrays([np.concatenate(scores), np.concatenate(others)], names=["score", "id"])
+    lists = pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)), pa.int32()), pairs)
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(nodes)), lists], names=["node", "near"])
 
 
 def _rough(nodes: DataFrame, size: int, table: int) -> DataFrame:
@@ -51,48 +70,66 @@ def _rough(nodes: DataFrame, size: int, table: int) -> DataFrame:
     planes = np.random.default_rng(table).standard_normal((size, 24))
 
     @F.pandas_udf("long")
-    def side(vector: pd.Series) -> pd.Series:
-        return pd.Series(((_unit(vector) @ planes) > 0) @ (1 << np.arange(23, -1, -1)))
+    def side(unit: pd.Series) -> pd.Series:
+        return pd.Series(((np.stack(unit) @ planes) > 0) @ (1 << np.arange(23, -1, -1)) if len(unit) else np.empty(0, int))
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            units = _unit(batch["vector"]) if len(batch) else None
-            for start in range(0, len(batch), CHUNK):
-                rows = slice(start, start + CHUNK)
-                yield _nearest(batch["node"].to_numpy()[rows], units[rows], NEIGHBOURS)
+            ids, units = batch.column("node").to_numpy(), batch.column("unit").flatten().to_numpy().reshape(-1, size)
+            chunks = [slice(start, start + CHUNK) for start in range(0, len(ids), CHUNK)]
+            yield _nearest((ids[rows], units[rows], np.full(len(ids[rows]), -2)) for rows in chunks)
 
-    ordered = nodes.withColumn("side", side("vector")).repartitionByRange("side", "node").sortWithinPartitions("side", "node")
-    return ordered.mapInPandas(compare, EDGES)
+    ordered = nodes.select("node", "unit", side("unit").alias("side"))
+    ordered = ordered.repartitionByRange("side", "node").sortWithinPartitions("side", "node")
+    return ordered.mapInArrow(compare, EDGES)
 
 
-def _merged(edges: DataFrame) -> DataFrame:
-    """One list per node: the nearest of all its lists."""
+def _merged(edges: DataFrame, graph: DataFrame | None = None) -> DataFrame:
+    """One list per node: the nearest of all its lists and of its list in ``graph``; ``fresh`` are those not in that one."""
+    edges = edges.withColumn("before", F.lit(None).cast(edges.schema["near"].dataType))
+    if graph is not None:
+        edges = edges.union(graph.select("node", "near", F.col("near").alias("before")))
     together = F.array_distinct(F.flatten(F.collect_list("near")))
-    return edges.groupBy("node").agg(F.slice(F.reverse(F.array_sort(together)), 1, NEIGHBOURS).alias("near"))
+    nearest = F.slice(F.reverse(F.array_sort(together)), 1, NEIGHBOURS)
+    lists = edges.groupBy("node").agg(nearest.alias("near"), F.first("before", ignorenulls=True).alias("before"))
+    return lists.select("node", "near", F.coalesce(F.array_except("near", "before"), "near").alias("fresh"))
 
 
 def neighbour_graph(nodes: DataFrame, size: int) -> DataFrame:
-    """``near`` neighbours (score, id), nearest first, for every ``node`` with its ``vector`` of ``size`` numbers."""
+    """``near`` neighbours (score, id), nearest first, for every ``node`` with its ``unit`` vector of ``size`` numbers."""
     lists = _rough(nodes, size, 0)
     for table in range(1, TABLES):
         lists = lists.union(_rough(nodes, size, table))
     graph = written(_merged(lists), "rough-neighbours")
 
-    def introduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, vectors in zip(batch["ids"], batch["vectors"], strict=True):
-                yield _nearest(np.asarray(ids), _unit(vectors), NEIGHBOURS // 4)
-
-    for _ in range(PASSES):
-        links = graph.select("node", F.explode("near.id").alias("id"))
-        # Of the nodes that list it, a popular node meets a random few.
-        turn = F.row_number().over(Window.partitionBy("node").orderBy(F.xxhash64("node", "id")))
-        back = links.select(F.col("id").alias("node"), F.col("node").alias("id")).withColumn("turn", turn)
-        meeting = links.union(back.where(F.col("turn") <= NEIGHBOURS).drop("turn")).distinct()
-        met = meeting.join(nodes.withColumnsRenamed({"node": "id"}), "id").groupBy("node")
-        met = met.agg(F.collect_list("id").alias("ids"), F.collect_list("vector").alias("vectors"))
-        graph = written(_merged(graph.union(met.select("ids", "vectors").mapInPandas(introduce, EDGES))), "neighbours")
-    return graph
+            met = batch.column("met")
+            ends = np.cumsum(met.value_lengths().to_numpy())[:-1]
+            ids, bounds, units = met.flatten().flatten()
+            units = units.flatten().to_numpy().reshape(-1, size)
+            yield _nearest(zip(*(np.split(x, ends) for x in (ids.to_numpy(), units, bounds.to_numpy())), strict=True))
+
+    turn = 0
+    while True:
+        changed, total = graph.agg(F.sum(F.size("fresh")), F.sum(F.size("near"))).first()
+        if (changed or 0) <= SETTLED * (total or 0):
+            return graph
+        turn += 1
+        link = F.transform("near", lambda x: F.struct(x["id"].alias("id"), F.array_contains("fresh", x).alias("fresh")))
+        links = graph.select("node", F.inline(link))
+        # Of the nodes that list it, a popular node meets a random few, others in each pass.
+        place = F.row_number().over(Window.partitionBy("node").orderBy(F.xxhash64("node", "id", F.lit(turn))))
+        back = links.select(F.col("id").alias("node"), F.col("node").alias("id"), "fresh").withColumn("place", place)
+        meeting = links.union(back.where(F.col("place") <= NEIGHBOURS).drop("place"))
+        # Where no one is new, all have met.
+        meeting = meeting.withColumn("fresh", F.max("fresh").over(Window.partitionBy("node"))).where("fresh")
+        # Only who is nearer than the last of a full list can enter it.
+        bound = F.when(F.size("near") < NEIGHBOURS, F.lit(-2.0)).otherwise(F.element_at("near", -1)["score"]).cast("float")
+        guests = nodes.select("node", "unit").join(graph.select("node", bound.alias("bound")), "node").withColumnRenamed("node", "id")
+        met = meeting.select("node", "id").distinct().join(guests, "id").groupBy("node")
+        met = met.agg(F.collect_list(F.struct("id", "bound", "unit")).alias("met")).select("met")
+        graph = written(_merged(met.mapInArrow(introduce, EDGES), graph), "neighbours")
 
 
 def _usable(vector: Column) -> Column:
@@ -115,7 +152,13 @@ def nearest(table: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     if length is None:
         return table.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rows = written(rows.where(F.size("vector") == length["n"]).withColumn("node", F.xxhash64("vector")), "vectors")
-    nodes = written(rows.select("node", "vector").dropDuplicates(["node"]), "nodes")
+
+    @F.pandas_udf("array<float>")
+    def unit(vector: pd.Series) -> pd.Series:
+        return pd.Series(list(_unit(vector).astype(np.float32)) if len(vector) else [], dtype=object)
+
+    nodes = rows.select("node", "vector").dropDuplicates(["node"])
+    nodes = written(nodes.withColumn("unit", unit("vector")), "nodes")
     graph = neighbour_graph(nodes, length["n"])
 
     @F.pandas_udf("double")
@@ -125,9 +168,9 @@ def nearest(table: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     asking = written(rows.where("asks").select(F.col("node").alias("query"), F.col("vector").alias("asked")).dropDuplicates(["query"]), "queries")
     met = asking.select("query", F.col("query").alias("node"), F.lit(1.0).alias("score"), F.lit(False).alias("expanded"))
     best = Window.partitionBy("query").orderBy(F.desc("score"), "node")
-    for _ in range(STEPS):
+    while not met.where(~F.col("expanded")).isEmpty():
         fresh = met.where(~F.col("expanded")).join(graph, "node").select("query", F.explode("near.id").alias("node")).distinct()
-        fresh = fresh.join(met.select("query", "node"), ["query", "node"], "left_anti").join(nodes, "node").join(asking, "query")
+        fresh = fresh.join(met.select("query", "node"), ["query", "node"], "left_anti").join(nodes.drop("unit"), "node").join(asking, "query")
         fresh = fresh.select("query", "node", cosine("asked", "vector").alias("score"), F.lit(False).alias("expanded"))
         met = met.withColumn("expanded", F.lit(True)).union(fresh).withColumn("place", F.row_number().over(best))
         met = written(met.where(F.col("place") <= BEAM).drop("place"), "search")

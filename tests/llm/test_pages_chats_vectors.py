@@ -126,3 +126,16 @@ def test_neighbours_against_brute_force(spark):
         assert np.allclose([s for _, s in got[query]], [unit[query] @ unit[v] for v, _ in got[query]])
     assert set(got) == set(range(0, 1500, 50)) and hits >= 0.9 * 150
     assert [v for v, _ in got[0]] == [1, 2, 3, 4, 5]
+
+
+def test_neighbours_are_found_from_a_poor_start(spark, monkeypatch):
+    """With small first lists, as seen from a large table, introductions and search go on until they find nothing new."""
+    # Two tables, since a single one would leave the lists apart from one another.
+    for name, value in {"TABLES": 2, "CHUNK": 3, "NEIGHBOURS": 8, "BEAM": 10}.items():
+        monkeypatch.setattr(nearest_neighbours, name, value)
+    vectors = np.random.default_rng(2).standard_normal((3000, 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {(r.query_id, r.vec_id) for r in nearest_neighbours.nearest(table, F.col("vec_id") % 50 == 0).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    best = {(q, int(v)) for q in range(0, 3000, 50) for v in np.argsort(-(unit @ unit[q]))[1:6]}
+    assert len(got & best) >= 0.9 * len(best)
