@@ -268,7 +268,9 @@ def read_records(captures: DataFrame, folder: str, contents: bool = True) -> Dat
                     rows, held = [], 0
             yield _records(rows)
 
-    near = captures.select("archive", "offset", "length").repartition("archive", F.floor(F.col("offset") / STRETCH))
+    # A fixed number of partitions: Spark would merge them for their few bytes, not knowing how much each row reads.
+    tasks = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    near = captures.select("archive", "offset", "length").repartition(tasks, "archive", F.floor(F.col("offset") / STRETCH))
     schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload string"
     return near.sortWithinPartitions("archive", "offset").mapInArrow(read, schema)
 
