@@ -76,6 +76,32 @@ def top_streets(
     return top_k(qualified, [F.col("total_acidentes").desc(), F.col("nome_logradouro").asc()], k)
 
 
+def street_death_risk(totals: DataFrame) -> DataFrame:
+    """Deaths per 1,000 people of every street name, as counted and drawn towards the rate of the whole city.
+
+    ``totals`` are stored street totals that count each report once. Part of the
+    difference between streets is chance, the more so the fewer people were
+    involved. What chance alone would cause is taken off the spread observed
+    over all streets, and the rest says how far a street's own rate can be
+    trusted. Streets without people have no rate and no row.
+    """
+    n, d = F.col("total_pessoas_envolvidas"), F.col("total_vitimas_fatais")
+    streets = totals.filter(n.isNotNull())
+    names, people, deaths = streets.agg(F.count(F.lit(1)), F.sum(n), F.sum(d)).first()
+    city = deaths / people if people else 0.0
+    spread = (streets.agg(F.sum(n * (d / n - city) * (d / n - city))).first()[0] or 0.0) / (people or 1)
+    real = max(spread - city * names / (people or 1), 0.0)
+    trust = F.lit(real) / (F.lit(real) + F.lit(city) / n) if real else F.lit(0.0)
+    return streets.select(
+        "nome_logradouro",
+        "total_acidentes",
+        n.alias("total_pessoas"),
+        d.alias("obitos"),
+        (1000 * d / n).alias("taxa_bruta_por_mil"),
+        (1000 * (F.lit(city) + trust * (d / n - city))).alias("taxa_ajustada_por_mil"),
+    )
+
+
 def approx_street_accidents(bridge: DataFrame, streets: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct reports per street name (HyperLogLog++), for ranking at very large scale.
 

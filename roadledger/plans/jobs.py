@@ -14,8 +14,18 @@ from functools import reduce, wraps
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadledger.model import POSITIONS_RAW, REPORTS_RAW
-from roadledger.plans import analytics, audits, breakdowns, documents, recurrence
+from roadledger.model import POSITIONS_RAW, REPORTS_RAW, STAGED_PEOPLE, WAREHOUSE_TABLES, primary_key
+from roadledger.plans import (
+    analytics,
+    audits,
+    black_spots,
+    breakdowns,
+    documents,
+    factors,
+    linkage,
+    recurrence,
+    versions,
+)
 from roadledger.plans.warehouse import StoredWarehouse, Warehouse, audit, rebuild_warehouse
 from roadledger.session import scratch_path
 from roadledger.sources import staging
@@ -460,3 +470,72 @@ def stored_warehouse_analyses(spark: SparkSession, raw_dir: str, root: str | Non
         ),
     }
     return reduce(DataFrame.union, [analytics.ranked(stored[n], n, *layout) for n, layout in layouts.items()])
+
+
+# earlier states of the register ----------------------------------------------------
+
+
+@_stored("boletins_versoes")
+def report_version_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every version of each report with the period it was valid, so that earlier figures can be reproduced."""
+    return versions.report_version_history(_wh(spark, raw_dir).staged_reports)
+
+
+def published_figures_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly accidents, people and deaths as they stood at the end of every later month."""
+    wh = _wh(spark, raw_dir)
+    people = staging.stage(wh.raw.people, STAGED_PEOPLE, lineage=True).rows
+    return versions.published_figures_history(wh.staged_reports, people)
+
+
+def warehouse_release_diff(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
+    """Rows that the newest year of deliveries adds to the warehouse, and stored values that it alters.
+
+    Both warehouses are written under ``root``: one from all rows (``nova``), one without the newest year (``anterior``).
+    """
+    raw, root = RawFamilies.read(spark, raw_dir), root or scratch_path(spark, "releases")
+    year = F.year("data_inclusao")
+    latest = reduce(DataFrame.union, [df.select(year.alias("ano")) for df in raw.by_family().values()]).agg(F.max("ano")).first()[0]
+    older = RawFamilies(*[df.filter(year < latest) for df in raw.by_family().values()])
+    for name, rows in (("anterior", older), ("nova", raw)):
+        rebuild_warehouse(spark, rows, f"{root}/{name}")
+    before, after = StoredWarehouse(spark, f"{root}/anterior"), StoredWarehouse(spark, f"{root}/nova")
+    changes = [versions.table_changes(t, before.table(t), after.table(t), primary_key(t)) for t in WAREHOUSE_TABLES]
+    return reduce(DataFrame.union, changes)
+
+
+# places, links and risks ---------------------------------------------------------------
+
+
+def black_spot_areas(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Areas in which accident positions lie close together, with their accidents and deaths."""
+    wh = _wh(spark, raw_dir)
+    measured = read_raw(spark, raw_dir, POSITIONS_RAW)
+    return black_spots.black_spot_areas(spark, wh.boletins, measured, wh.casualties)
+
+
+def locate_reports_by_address(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Positions for reports without coordinates, taken from the nearest house number on the same street."""
+    wh = _wh(spark, raw_dir)
+    return linkage.locate_reports_by_address(wh.boletins, wh.boletim_logradouros)
+
+
+@_stored("envolvidos_veiculos")
+def link_people_to_vehicles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The vehicle each person was in, where the register's notes leave only one."""
+    wh = _wh(spark, raw_dir)
+    return linkage.link_people_to_vehicles(wh.staged_people, wh.boletins, wh.veiculos, wh.dimension("especie_veiculo"))
+
+
+def street_death_risk(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Death rate of every street name, drawn towards the city's rate where few people were involved."""
+    wh = _wh(spark, raw_dir)
+    totals = analytics.street_accident_totals(wh.boletim_logradouros, _streets(wh), wh.casualties, count_once=True)
+    return analytics.street_death_risk(read_table(spark, write_table(totals, scratch_path(spark, "street-totals"))))
+
+
+def fatal_factor_combinations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Circumstances that together are deadlier than any part of the combination."""
+    wh = _wh(spark, raw_dir)
+    accidents = factors.accident_factors(wh.boletins, wh.veiculos, wh.envolvidos, wh.casualties)
+    return factors.fatal_factor_combinations(spark, accidents)
