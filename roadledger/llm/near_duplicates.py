@@ -8,11 +8,12 @@ two signatures agree in a component with a probability equal to the weighted
 Jaccard similarity. A process stops once its time is past all of the document's
 components, so most runs need one or two points.
 
-Documents that agree in a whole band of components meet. Within a band each text
-proposes its most similar partners of other groups, the shared runs of a proposed
-pair are counted exactly, and linked texts join groups. This repeats with more
-partners each time, the most similar first, until a pass links no more groups.
-Exact copies count as one text throughout.
+Documents that agree in a whole band of components meet in one task with their
+hashed runs, and their similarity is computed exactly: first with the most typical
+text of the band, which links most of a large family at once, then between those
+still apart. Only links that join groups leave the task, fewer than there are
+texts. Bands too large for one task are compared in parts. Exact copies count as
+one text throughout.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.llm.tables import (
@@ -40,12 +41,8 @@ SIMILARITY = 0.8
 COMPONENTS = 128
 #: Components per band: a pair at the threshold misses all 32 bands about once in 20 million.
 ROWS = 4
-#: Signatures that agree less than this cannot belong to a similar pair, but for one in several hundred.
-PROMISING = 0.7
-#: Partners that a text proposes per band in the first pass; each pass allows twice as many as the one before.
-PARTNERS = 2
-#: Texts of a band that are compared with one another; larger bands are dealt anew in each pass.
-BLOCK = 4096
+#: Bytes of hashed runs that are compared in one task at a time; larger bands are dealt into parts.
+PART = 16 << 20
 
 
 def _runs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -85,138 +82,165 @@ def signatures(texts: list[str | None]) -> np.ndarray:
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per text: one byte of each component, and a hash of each band (none without words)."""
+    """Per text a hash of each band (none without words)."""
     for batch in (part for whole in batches for part in slices(whole, most=2_000_000)):
         full = signatures(batch.column("text").to_pylist())
         bands = np.zeros((len(full), COMPONENTS // ROWS), np.uint64) + np.arange(COMPONENTS // ROWS, dtype=np.uint64)
         for row in range(ROWS):
             bands = mixed(bands * np.uint64(31) + full[:, row::ROWS])
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("text_digest"),
-                batch.column("doc_order"),
-                pa.array([s.tobytes() for s in full.astype(np.uint8)]),
-                pa.array([b if s.any() else [] for b, s in zip(bands.view(np.int64), full, strict=True)], pa.list_(pa.int64())),
-            ],
-            names=["text_digest", "doc_order", "signature", "bands"],
-        )
-
-
-def _partners(digests: np.ndarray, signs: np.ndarray, groups: np.ndarray, tested: list, most: int) -> Iterator[tuple[int, int]]:
-    """The most similar untested partners of other groups that each text of one block has."""
-    if (groups == groups[0]).all():
-        return
-    position = {d: i for i, d in enumerate(digests.tolist())}
-    for row, sign in enumerate(signs):
-        alike = (signs == sign).sum(axis=1) / COMPONENTS
-        alike[groups == groups[row]] = 0
-        alike[[position[t] for t in tested[row] or () if t in position]] = 0
-        for other in np.argsort(-alike, kind="stable")[:most]:
-            if alike[other] >= PROMISING:
-                yield min(digests[row], digests[other]), max(digests[row], digests[other])
-
-
-def _propose(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
-    """Partners within each block of rows sorted by band and block; blocks may span record batches."""
-
-    def found(table: pa.Table, last: bool) -> tuple[list, pa.Table]:
-        band, block = (table.column(c).to_numpy() for c in ("band", "block"))
-        starts = np.flatnonzero(np.r_[True, (band[1:] != band[:-1]) | (block[1:] != block[:-1])][: len(band)])
-        ends = np.r_[starts[1:], len(band)]
-        closed = len(starts) if last else len(starts) - 1
-        digests, groups = (table.column(c).to_numpy() for c in ("text_digest", "group"))
-        signs = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(-1, COMPONENTS)
-        tested = table.column("tested").to_pylist()
-        pairs = []
-        for a, b in zip(starts[:closed], ends[:closed], strict=True):
-            pairs += _partners(digests[a:b], signs[a:b], groups[a:b], tested[a:b], most)
-        return pairs, table.slice(starts[closed] if closed < len(starts) else len(band))
+        found = pa.array([b if s.any() else [] for b, s in zip(bands.view(np.int64), full, strict=True)], pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], found], names=["text_digest", "doc_order", "bands"])
+
+
+def run_elements(texts: list[str | None]) -> list[np.ndarray]:
+    """Each text's multiset of runs as a set: a run that occurs n times gives n different 32-bit elements."""
+    values, weights, owner = _runs(texts)
+    turn = np.arange(weights.sum()) - np.repeat(np.cumsum(weights) - weights, weights)
+    elements = (mixed(np.repeat(values, weights) + turn.astype(np.uint64)) >> np.uint64(32)).astype(np.uint32)
+    return np.split(elements, np.searchsorted(np.repeat(owner, weights), np.arange(1, len(texts))))
+
+
+def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in (part for whole in batches for part in slices(whole)):
+        runs = pa.array([e.tobytes() for e in run_elements(batch.column("text").to_pylist())], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column("text_digest"), runs], names=["text_digest", "runs"])
+
 
-    rest = None
+def joining_links(elements: np.ndarray, starts: np.ndarray, group: np.ndarray, seeks: np.ndarray) -> list[tuple[int, int]]:
+    """Similar pairs that join groups, so that no similar pair with a member of ``seeks`` stays in two groups.
+
+    Text i has the elements from ``starts[i]`` to ``starts[i + 1]``, one at least.
+    """
+    sizes, links = np.diff(starts), []
+    distinct, code = np.unique(elements, return_inverse=True)
+    group = np.unique(group, return_inverse=True)[1]
+
+    def join(text: int) -> None:
+        mine = np.zeros(len(distinct), bool)
+        mine[code[starts[text] : starts[text + 1]]] = True
+        shared = np.add.reduceat(mine[code], starts[:-1], dtype=np.int64)
+        near = np.flatnonzero((shared / (sizes + sizes[text] - shared) >= SIMILARITY) & (group != group[text]))
+        others, first = np.unique(group[near], return_index=True)
+        links.extend((text, other) for other in near[first].tolist())
+        group[np.isin(group, others)] = group[text]
+
+    main = -1
+    if seeks.all():
+        typical = int(np.argmax(np.add.reduceat(np.bincount(code)[code], starts[:-1]) / sizes))
+        join(typical)
+        main = group[typical]  # pairs within this group need no comparison, and all others have a member outside it
+    for text in np.flatnonzero(seeks).tolist():
+        if group[text] != main:
+            join(text)
+    return links
+
+
+def _link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links within each part of rows sorted by part; parts may span record batches."""
+
+    def found(table: pa.Table, last: bool) -> tuple[pa.RecordBatch, pa.Table]:
+        part, digests, groups = (table.column(c).to_numpy() for c in ("part", "text_digest", "group"))
+        seeks = table.column("seeks").to_numpy()
+        runs = table.column("runs").to_pylist()
+        begins = np.flatnonzero(np.r_[True, part[1:] != part[:-1]][: len(part)])
+        ends = np.r_[begins[1:], len(part)]
+        closed = len(begins) if last else len(begins) - 1
+        pairs = []
+        for a, b in zip(begins[:closed].tolist(), ends[:closed].tolist(), strict=True):
+            if (groups[a:b] != groups[a]).any():
+                elements = np.frombuffer(b"".join(runs[a:b]), np.uint32)
+                starts = np.r_[0, np.cumsum([len(r) // 4 for r in runs[a:b]])]
+                pairs += [(digests[a + i], digests[a + j]) for i, j in joining_links(elements, starts, groups[a:b], seeks[a:b])]
+        rest = table.slice(begins[closed] if closed < len(begins) else len(part))
+        return pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in (0, 1)], names=["u", "v"]), rest
+
+    waiting, size = [], 0
     for batch in batches:
-        table = pa.Table.from_batches([batch])
-        pairs, rest = found(pa.concat_tables([rest, table]) if rest is not None else table, last=False)
-        yield _pairs(pairs)
-    if rest is not None and len(rest):
-        yield _pairs(found(rest, last=True)[0])
-
-
-def _pairs(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
-    pairs = sorted(set(pairs))
-    return pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in (0, 1)], names=["u", "v"])
-
-
-def overlap(left: list[str | None], right: list[str | None]) -> np.ndarray:
-    """Exact weighted Jaccard similarity of each pair of texts: shared runs over all runs."""
-    place = {text: i for i, text in enumerate(dict.fromkeys([*left, *right]))}
-    values, weights, owner = _runs(list(place))
-    begin = np.searchsorted(owner, np.arange(len(place) + 1))
-    out = np.zeros(len(left))
-    for i, (a, b) in enumerate(zip(left, right, strict=True)):
-        x, y = (slice(begin[place[t]], begin[place[t] + 1]) for t in (a, b))
-        at = np.searchsorted(values[y], values[x])
-        at[at == y.stop - y.start] = 0
-        same = values[y][at] == values[x] if y.stop > y.start else np.zeros(len(at), bool)
-        shared = np.minimum(weights[x][same], weights[y][at[same]]).sum()
-        out[i] = shared / max(1, weights[x].sum() + weights[y].sum() - shared)
-    return out
-
-
-def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in (part for whole in batches for part in slices(whole, "text_u")):
-        alike = overlap(batch.column("text_u").to_pylist(), batch.column("text_v").to_pylist())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("u"), batch.column("v"), pa.array(alike)], names=["u", "v", "similarity"]
-        )
-
-
-def text_groups(docs: DataFrame) -> DataFrame:
+        waiting.append(batch)
+        size += batch.num_rows
+        # An open part is looked at again only when it may have ended or the rows have doubled.
+        if size >= 2 * waiting[0].num_rows or len(waiting) == 1:
+            links, rest = found(pa.Table.from_batches(waiting).combine_chunks(), last=False)
+            waiting, size = rest.combine_chunks().to_batches(), len(rest)
+            yield links
+    if size:
+        yield found(pa.Table.from_batches(waiting).combine_chunks(), last=True)[0]
+
+
+def overlap(left: str | None, right: str | None) -> float:
+    """Exact weighted Jaccard similarity of two texts: shared runs over all runs."""
+    a, b = run_elements([left, right])
+    shared = len(np.intersect1d(a, b))
+    return shared / max(1, len(a) + len(b) - shared)
+
+
+def _in_parts(members: DataFrame, groups: DataFrame, part: int) -> DataFrame:
+    """Texts of bands with several parts, arranged so that those outside the band's main group meet all others.
+
+    Every text comes once per part of the outsiders, every outsider once per
+    part of the band. Outsiders are few once most of a family is linked.
+    """
+    now = members.where("parts > 1").join(groups, "text_digest").withColumn("bytes", F.octet_length("runs"))
+    sizes = now.groupBy("band", "group").agg(F.sum("bytes").alias("bytes"))
+    main = sizes.groupBy("band").agg(F.max_by("group", F.struct("bytes", "group")).alias("main"), F.sum("bytes").alias("all"), F.max("bytes").alias("most"))
+    outside = F.ceil((F.col("all") - F.col("most")) / part).cast("int")
+    now = now.join(main.withColumn("outside", outside).where("outside > 0"), "band")
+
+    def dealt(by: str) -> Column:
+        return F.pmod(F.xxhash64("text_digest"), F.col(by)).cast("int")
+
+    def every(by: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(by) - 1))
+
+    rows = ["text_digest", "group", "runs", "band"]
+    everyone = now.select(*rows, F.lit(False).alias("seeks"), dealt("parts").alias("i"), every("outside").alias("j"))
+    seekers = now.where(F.col("group") != F.col("main")).select(*rows, F.lit(True).alias("seeks"), every("parts").alias("i"), dealt("outside").alias("j"))
+    return everyone.union(seekers).withColumn("part", F.xxhash64("band", "i", "j"))
+
+
+def _links(rows: DataFrame) -> DataFrame:
+    sorted_ = rows.select("part", "text_digest", "group", "seeks", "runs").repartition("part").sortWithinPartitions("part")
+    return written(sorted_.mapInArrow(_link, "u long, v long").distinct(), "links")
+
+
+def text_groups(docs: DataFrame, part: int = PART) -> DataFrame:
     """``text_digest`` of every distinct text with the first document of its group (``first_order``, ``first_digest``)."""
     spark = docs.sparkSession
-    keyed = docs.select(doc_order().alias("doc_order"), text_digest().alias("text_digest"), "text")
-    signed = keyed.mapInArrow(_sign, "text_digest long, doc_order long, signature binary, bands array<long>")
+    keyed = docs.select(text_digest().alias("text_digest"), doc_order().alias("doc_order"), "text")
+    signed = keyed.mapInArrow(_sign, "text_digest long, doc_order long, bands array<long>")
     texts = written(
-        signed.groupBy("text_digest").agg(
-            F.min("doc_order").alias("doc_order"), F.first("signature").alias("signature"), F.first("bands").alias("bands")
-        ),
-        "signatures",
+        signed.groupBy("text_digest").agg(F.min("doc_order").alias("doc_order"), F.first("bands").alias("bands")), "signatures"
     )
-    bands = texts.select("text_digest", F.explode("bands").alias("band"))
-    shared = written(bands.groupBy("band").agg(F.count("*").alias("texts")).where("texts > 1"), "shared-bands")
-    members = written(bands.join(shared, "band").join(texts.select("text_digest", "signature"), "text_digest"), "band-members")
-    bodies = keyed.join(members.select("text_digest").distinct(), "text_digest", "left_semi")
-    bodies = written(bodies.groupBy("text_digest").agg(F.first("text").alias("text")), "band-texts")
-
-    groups = texts.select(F.col("text_digest").alias("no"), F.col("text_digest").alias("group"))
-    tested = None
-    turn = 0
-    while True:
-        turn += 1
-        now = members.join(groups, F.col("text_digest") == F.col("no")).drop("no")
-        if tested is None:
-            now = now.withColumn("tested", F.lit(None).cast("array<long>"))
-        else:
-            both = tested.select("u", "v").union(tested.select("v", "u"))
-            partners = both.groupBy(F.col("u").alias("no")).agg(F.collect_set("v").alias("tested"))
-            now = now.join(partners, F.col("text_digest") == F.col("no"), "left").drop("no")
-            open_bands = now.groupBy("band").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a < b")
-            now = now.join(open_bands.select("band"), "band")
-        deal = F.pmod(F.xxhash64("text_digest", F.lit(turn)), F.ceil(F.col("texts") / BLOCK))
-        sorted_ = now.withColumn("block", deal).repartition("band", "block").sortWithinPartitions("band", "block")
-        pairs = sorted_.select("band", "block", "text_digest", "signature", "group", "tested")
-        most = PARTNERS << (turn - 1)
-        pairs = pairs.mapInArrow(lambda rows, most=most: _propose(rows, most), "u long, v long").distinct()
-        pairs = pairs.join(bodies.toDF("u", "text_u"), "u").join(bodies.toDF("v", "text_v"), "v")
-        fresh = written(pairs.mapInArrow(_verify, "u long, v long, similarity double"), "verified-pairs")
-        if fresh.where(F.col("similarity") >= SIMILARITY).isEmpty():
-            break
-        tested = fresh if tested is None else tested.union(fresh)
-        links = tested.where(F.col("similarity") >= SIMILARITY).select("u", "v")
-        groups = connected_components(spark, texts.select(F.col("text_digest").alias("no")), links)
-        groups = written(groups.toDF("no", "group"), "groups")
+    bands = texts.select("text_digest", "doc_order", F.explode("bands").alias("band"))
+    # Of bands that hold the same texts one is enough.
+    same = bands.groupBy("band").agg(F.count("*").alias("texts"), F.sum(F.xxhash64("text_digest").cast("decimal(20,0)")).alias("sum"))
+    shared = same.where("texts > 1").groupBy("texts", "sum").agg(F.min("band").alias("band"))
+    places = written(bands.join(written(shared.select("band"), "shared-bands"), "band"), "band-texts")
+    # One document of each text that shares a band, found without dealing its copies to one task.
+    wanted = written(places.select("text_digest", "doc_order").distinct(), "shared-texts")
+    bodies = keyed.join(wanted, ["text_digest", "doc_order"], "left_semi").mapInArrow(_elements, "text_digest long, runs binary")
+    bodies = written(bodies.dropDuplicates(["text_digest"]), "runs")
+    members = places.select("band", "text_digest").join(bodies, "text_digest")
+    sizes = places.join(bodies.select("text_digest", F.octet_length("runs").alias("bytes")), "text_digest")
+    sizes = sizes.groupBy("band").agg(F.ceil(F.sum("bytes") / part).cast("int").alias("parts")).where("parts > 1")
+    large = written(sizes, "large-bands")
+    members = members.join(large, "band", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    alone = members.withColumns(
+        {
+            "part": F.xxhash64("band", F.pmod(F.xxhash64("text_digest"), F.col("parts"))),
+            "group": F.col("text_digest"),
+            "seeks": F.lit(True),
+        }
+    )
+    links = _links(alone)
+    nodes = texts.select(F.col("text_digest").alias("no"))
+    groups = written(connected_components(spark, nodes, links).toDF("text_digest", "group"), "groups")
+    if not large.isEmpty():
+        links = links.union(_links(_in_parts(members, groups, part)))
+        groups = written(connected_components(spark, nodes, links).toDF("text_digest", "group"), "groups")
 
     first = F.min(F.struct("doc_order", "text_digest")).alias("first")
-    grouped = texts.join(groups, F.col("text_digest") == F.col("no")).select("text_digest", "doc_order", "group")
+    grouped = texts.select("text_digest", "doc_order").join(groups, "text_digest")
     firsts = written(grouped.groupBy("group").agg(first), "group-firsts")
     return written(
         grouped.join(firsts, "group").select(

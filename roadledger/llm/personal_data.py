@@ -55,7 +55,7 @@ def _holds(kind: Column, value: Column) -> Column:
     """Whether a match of a form is valid."""
     digits = _digits(value)
     count = F.length(digits)
-    parts = r"^0*+(25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})(\.0*+(25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})){3}$"
+    parts = r"^(25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})(\.(25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})){3}$"
     zero_padded = F.regexp_replace(value, r"(^|\.)0+(?=[0-9])", "$1")
     return (
         F.when(kind == "card", F.when(count.between(16, 19), _luhn(digits)).otherwise(False))

@@ -57,7 +57,7 @@ def test_signatures_estimate_weighted_similarity():
     base = [f"w{rng.randint(0, 400)}" for _ in range(400)]
     edited = [*base[:150], "new", *base[151:300], *["a b c d e f"] * 30]
     pair = [" ".join(base), " ".join(edited)]
-    exact = near_duplicates.overlap(pair[:1], pair[1:])[0]
+    exact = near_duplicates.overlap(*pair)
     signs = near_duplicates.signatures(pair)
     assert abs((signs[0] == signs[1]).mean() - exact) < 0.15
 
@@ -74,13 +74,31 @@ def test_near_duplicates_against_all_pairs(spark):
     group = list(range(len(texts)))
     for i in range(len(texts)):
         for j in range(i):
-            if texts[i] == texts[j] or near_duplicates.overlap([texts[i]], [texts[j]])[0] >= 0.8:
+            if texts[i] == texts[j] or near_duplicates.overlap(texts[i], texts[j]) >= 0.8:
                 a, b = sorted((group[i], group[j]))
                 group = [a if g == b else g for g in group]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {r.doc_id: r.group_id for r in near_duplicates.with_group(docs).collect()} == dict(enumerate(group))
 
 
+def test_large_family_in_parts(spark):
+    """A family of texts from one template around the threshold, compared in parts of a few texts each."""
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(100)]
+    texts = [" ".join(["new" + str(rng.random()) if i in changed else w for i, w in enumerate(base)]) for n in range(250) for changed in [set(rng.sample(range(100), rng.choice([1, 2, 3, 4])))]]
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if group[i] != group[j] and near_duplicates.overlap(texts[i], texts[j]) >= 0.8:
+                a, b = sorted((group[i], group[j]))
+                group = [a if g == b else g for g in group]
+    assert len(set(group)) > 5
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for part in (near_duplicates.PART, 6000):
+        rows = near_duplicates.text_groups(docs, part).collect()
+        assert sorted(r.first_order for r in rows) == sorted(group)
+
+
 def test_near_duplicates_of_odd_rows(odd):
     kept = near_duplicates.without_near_duplicates(odd)
     assert kept.columns == odd.columns
@@ -142,14 +160,42 @@ def test_personal_data_forms_and_contexts(spark):
     assert got[13] == [("phone", "706-555-3138", False)]
 
 
+PLAIN_FORMS = {
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+    "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    "card": r"[0-9]([\x20-]?[0-9])+",
+    "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+}
+
+
+def _valid(kind, value):
+    digits = [int(c) for c in value if c in "0123456789"]
+    if kind == "ip":
+        return all(int(part) <= 255 for part in value.split("."))
+    if kind == "card":
+        doubled = [sum(divmod(2 * d, 10)) if i % 2 else d for i, d in enumerate(reversed(digits))]
+        return 16 <= len(digits) <= 19 and sum(doubled) % 10 == 0
+    return kind == "email" or 8 <= len(digits) <= 15
+
+
+def test_personal_data_against_plain_search(spark, data_root):
+    rng = random.Random(6)
+    made_up = ["10.0.0.1 127.0.0.1 0.0.0.0 000.00.0.0256 256.0.0.1 00.255.255.255", "a@b.c, 192.168.0.0.1"]
+    pieces = ["10.0.0.1", "0.0.0.0", "+1 0", "4111111111111111", "5500-0000-0000-0004", "@x.y", "a", ".", " ", "-", "0", "+", "(", "255", "é"]
+    made_up += ["".join(rng.choice(pieces) for _ in range(rng.randint(1, 12))) for _ in range(300)]
+    odd = [r.text for r in spark.read.parquet(str(data_root / "odd" / "documents.parquet")).collect()]
+    docs = spark.createDataFrame(list(enumerate([*made_up, *odd])), "doc_id long, text string")
+    for r in personal_data.with_personal_data(docs).collect():
+        expected = [(k, m.start(), m.end()) for k, form in PLAIN_FORMS.items() for m in re.finditer(form, r.text or "") if _valid(k, m[0])]
+        assert [(s.kind, s.start, s.end) for s in r.personal_data if s.form] == expected, r.text
+
+
 def test_personal_data_digest(spark, data_root):
     folder = str(data_root / "sf0.001")
-    docs = dict(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect())
     for r in personal_data.find_personal_data(spark, folder).collect():
-        found = [f"email:{m.start()}:{m.end()}" for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", docs[r.doc_id] or "")]
-        assert r.n_email == len(found) and r.spans.startswith(",".join(found))
-        if not r.n_ip + r.n_card + r.n_phone:
-            assert r.base_sha256 == hashlib.sha256(",".join(found).encode()).hexdigest()
+        spans = r.spans.split(",") if r.spans else []
+        if len(spans) == r.n_email + r.n_ip + r.n_card + r.n_phone:  # nothing found by context
+            assert r.base_sha256 == hashlib.sha256(r.spans.encode()).hexdigest()
 
 
 def test_selection_keeps_good_documents(spark, odd, data_root):
