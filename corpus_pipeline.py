@@ -27,8 +27,10 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def delete_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Deletes runs of lines that stand earlier in the corpus and updates the text's length."""
+    """Deletes runs of lines that stand earlier in the corpus and updates the text's length, where it is a column."""
     cut = without_repeated_lines(docs).select(*docs.columns)
+    if "n_chars" not in docs.columns:
+        return cut
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

@@ -5,6 +5,10 @@ frequencies of single words and word pairs, over labelled good documents and
 over all documents. A document's weight is the log ratio of the two models. A
 sample that follows the wanted distribution is the ``k`` documents with the
 largest weight plus Gumbel noise.
+
+A few insults hardly move the weight of a long text. A second ratio therefore
+compares labelled toxic documents with wanted ones word by word, and a document
+is judged by its worst stretch. What is too toxic takes no part in the sample.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.llm.tables import corpus_table, doc_order, text_digest, unused, written
-from roadledger.llm.words import hash_words, slices
+from roadledger.llm.words import hash_words, plain_words, slices
 
 #: Buckets of the n-gram models; the models are the only thing the driver gathers.
 BUCKETS = 1 << 16
@@ -30,6 +34,13 @@ TARGET_RECALL = 0.998
 SCALE = 200
 #: Words of the raw model that the wanted model starts from.
 PRIOR = BUCKETS / 10
+#: Labelled toxic documents that the second ratio learns from, at most.
+TOXIC_SAMPLE = 20_000
+#: Words over which toxicity adds up, and the share of wanted documents that reach no such stretch as the limit.
+STRETCH = 50
+CLEAN_SHARE = 0.995
+#: Bytes of text turned into n-grams at a time.
+SLICE = 2_000_000
 
 
 def _ngrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -79,11 +90,15 @@ def fit_weights(docs: DataFrame, part: Column) -> Column:
 
     @F.pandas_udf("double")
     def weigh(text: pd.Series, part: pd.Series) -> pd.Series:
-        buckets, owner = _ngrams(text.tolist())
-        values = model.value[part.to_numpy()[owner], buckets]
-        total = np.bincount(owner, values, len(text))
-        count = np.bincount(owner, minlength=len(text))
-        return pd.Series(np.where(count > 0, SCALE * total / np.maximum(count, 1), np.nan)).astype("Float64")
+        texts, parts, out = text.tolist(), part.to_numpy(), []
+        ends = np.cumsum([len(t or "") for t in texts]) // SLICE
+        for rows in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(ends)) + 1):
+            buckets, owner = _ngrams([texts[i] for i in rows])
+            values = model.value[parts[rows][owner], buckets]
+            total = np.bincount(owner, values, len(rows))
+            count = np.bincount(owner, minlength=len(rows))
+            out.append(np.where(count > 0, SCALE * total / np.maximum(count, 1), np.nan))
+        return pd.Series(np.concatenate(out)).astype("Float64")
 
     return F.nanvl(weigh(F.col("text"), part), F.lit(None).cast("double"))
 
@@ -118,36 +133,100 @@ def kth_largest(values: DataFrame, column: str, k: int) -> float | None:
     return low
 
 
-def target_documents(labels: DataFrame, most: int = TARGET_SAMPLE) -> DataFrame:
-    """Ids of up to ``most`` documents labelled good and not toxic, in two halves (``half``)."""
-    good = labels.where("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null").select("doc_id").distinct()
-    mixed = F.xxhash64("doc_id")
-    return good.orderBy(mixed, "doc_id").limit(most).select("doc_id", F.pmod(mixed, F.lit(2)).cast("int").alias("half"))
+def _document_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many documents of a batch each word occurs, by half and label."""
+    for batch in (part for whole in batches for part in slices(whole)):
+        found: dict[str, list[int]] = {}
+        places = zip(batch.column("half").to_pylist(), batch.column("toxic").to_pylist(), strict=True)
+        for text, (half, toxic) in zip(batch.column("text").to_pylist(), places, strict=True):
+            for word in set(plain_words(text)):
+                found.setdefault(word, [0] * 4)[2 * toxic + half] += 1
+        counts = list(zip(*found.values(), strict=True)) or [()] * 4
+        yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), *[pa.array(c, pa.int64()) for c in counts]], names=["word", "g0", "g1", "t0", "t1"])
+
+
+def toxic_words(labelled: DataFrame) -> dict[str, tuple[float, float, float]]:
+    """Words at least e times as common in toxic documents as in wanted ones: the log ratios.
+
+    ``labelled`` has ``text``, ``half`` and ``toxic`` (0 or 1) of two bounded
+    samples. The first two ratios come from the half that a document of half 0
+    or 1 is not in, the third from both.
+    """
+    sizes = dict.fromkeys(((t, h) for t in (0, 1) for h in (0, 1)), 0)
+    sizes |= {(r.toxic, r.half): r["count"] for r in labelled.groupBy("toxic", "half").count().collect()}
+    words = labelled.mapInArrow(_document_words, "word string, g0 long, g1 long, t0 long, t1 long")
+    words = words.groupBy("word").agg(*[F.sum(c).alias(c) for c in ("g0", "g1", "t0", "t1")])
+
+    def ratio(halves: tuple[int, ...]) -> Column:
+        toxic, wanted = (sum(sizes[t, h] for h in halves) for t in (1, 0))
+        seen = [sum((F.col(f"{kind}{h}") for h in halves), F.lit(0)) for kind in "tg"]
+        return F.log((seen[0] + 1) / (seen[1] * (toxic / max(wanted, 1)) + 1))
 
+    ratios = words.select("word", ratio((1,)).alias("a"), ratio((0,)).alias("b"), ratio((0, 1)).alias("c"))
+    return {r.word: (r.a, r.b, r.c) for r in ratios.where("greatest(a, b, c) > 1").collect()}
 
-def with_selection(docs: DataFrame, labels: DataFrame, recall: float = TARGET_RECALL, seed: int = 0) -> DataFrame:
-    """``docs`` with ``log_weight``, ``sample_key`` (weight plus noise) and ``selected``.
 
-    The sample has as many documents as reach the weight that the share
-    ``recall`` of the labelled good documents reaches. Documents without words
-    have no weight and are not selected; rows that repeat a document share its
-    fate; without any labelled good document everything with words is selected.
-    New columns that ``docs`` already has get a trailing underscore.
+def worst_stretch(labelled: DataFrame, part: Column) -> Column:
+    """The largest sum of toxic words' ratios within 50 successive words; ``part`` as in :func:`fit_weights`."""
+    model = labelled.sparkSession.sparkContext.broadcast(toxic_words(labelled))
+
+    @F.pandas_udf("double")
+    def weigh(text: pd.Series, part: pd.Series) -> pd.Series:
+        ratios, out = model.value, []
+        for body, place in zip(text, part, strict=True):
+            found = [(i, ratios[w][place]) for i, w in enumerate(plain_words(body)) if w in ratios]
+            at, values = (np.array([f[i] for f in found]) for i in (0, 1))
+            total = np.r_[0, np.cumsum(np.where(values > 1, values, 0))]
+            out.append((total[1:] - total[np.searchsorted(at, at - STRETCH, "right")]).max() if found else 0.0)
+        return pd.Series(out, dtype=float)
+
+    return weigh(F.col("text"), part)
+
+
+def labelled_documents(labels: DataFrame) -> DataFrame:
+    """Ids of bounded samples of the documents labelled wanted (good and not toxic) and ``toxic``, in two halves (``half``)."""
+    mixed = F.xxhash64("doc_id")
+    known = labels.where("doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max(F.coalesce("toxic", F.lit(0))).alias("toxic"))
+    wanted = known.where("quality = 1 and toxic = 0").orderBy(mixed, "doc_id").limit(TARGET_SAMPLE)
+    toxic = known.where("toxic = 1").orderBy(mixed, "doc_id").limit(TOXIC_SAMPLE)
+    half = F.pmod(mixed, F.lit(2)).cast("int").alias("half")
+    return wanted.union(toxic).select("doc_id", half, F.col("toxic").cast("int").alias("toxic"))
+
+
+def with_selection(docs: DataFrame, labels: DataFrame, recall: float = TARGET_RECALL, clean: float = CLEAN_SHARE, seed: int = 0) -> DataFrame:
+    """``docs`` with ``log_weight``, ``toxicity``, ``sample_key`` (weight plus noise) and ``selected``.
+
+    Documents whose worst stretch is more toxic than that of the share
+    ``clean`` of the labelled wanted documents are left out. Of the others the
+    sample has as many as reach the weight that the share ``recall`` of the
+    wanted ones reaches. Documents without words have no weight and are not
+    selected; rows that repeat a document share its fate; without any labelled
+    wanted document everything with words is selected. New columns that
+    ``docs`` already has get a trailing underscore.
     """
-    weight, key, selected, half, target = (
-        unused(docs, n) for n in ("log_weight", "sample_key", "selected", "half", "target_id")
+    weight, toxicity, key, selected, half, toxic, target = (
+        unused(docs, n) for n in ("log_weight", "toxicity", "sample_key", "selected", "half", "toxic", "target_id")
     )
-    # At most TARGET_SAMPLE ids, so the broadcast is bounded.
-    chosen = F.broadcast(target_documents(labels).select(F.col("doc_id").alias(target), F.col("half").alias(half)))
-    marked = docs.join(chosen, F.col("doc_id") == F.col(target), "left").drop(target)
-    part = F.coalesce(F.col(half), F.lit(-1))
-    weighed = marked.withColumn(weight, fit_weights(marked, part)).withColumn(key, F.col(weight) + gumbel_noise(seed))
-    scores = written(weighed.select(F.col(weight).alias("w"), F.col(key).alias("s"), F.col(half).alias("h")), "importance")
-    least = scores.where("h is not null").agg(F.percentile("w", F.lit(1 - recall))).first()[0]
+    # Bounded samples, so the broadcast is bounded.
+    known = written(labelled_documents(labels).toDF(target, half, toxic), "labelled-documents")
+    marked = docs.join(F.broadcast(known), F.col("doc_id") == F.col(target), "left").drop(target)
+    wanted = F.col(toxic) == 0
+    part = F.when(wanted, F.col(half)).otherwise(F.lit(-1))
+    labelled = docs.join(F.broadcast(known), F.col("doc_id") == F.col(target)).select("text", F.col(half).alias("half"), F.col(toxic).alias("toxic"))
+    labelled = written(labelled, "labelled-texts")
+    weighed = marked.withColumns({weight: fit_weights(marked, part), toxicity: worst_stretch(labelled, part)})
+    weighed = weighed.withColumn(key, F.col(weight) + gumbel_noise(seed))
+    scores = weighed.select(F.col(weight).alias("w"), F.col(toxicity).alias("t"), F.col(key).alias("s"), wanted.alias("wanted"))
+    scores = written(scores, "importance")
+    least, most = scores.where("wanted").agg(F.percentile("w", F.lit(1 - recall)), F.percentile("t", F.lit(clean))).first()
+    tolerable = F.col("t") <= F.lit(float("inf") if most is None else most)
+    scores = scores.where(tolerable)
     size = scores.where(F.col("w") >= F.lit(float("-inf") if least is None else least)).count()
     bound = kth_largest(scores, "s", size)
-    chosen_here = F.coalesce(F.col(key) >= F.lit(bound), F.lit(False)) if bound is not None else F.lit(False)
-    return weighed.withColumn(selected, chosen_here).drop(half)
+    chosen = F.lit(False)
+    if bound is not None:
+        chosen = F.coalesce(F.col(key) >= F.lit(bound), F.lit(False)) & (F.col(toxicity) <= F.lit(float("inf") if most is None else most))
+    return weighed.withColumn(selected, chosen).drop(half, toxic)
 
 
 def select_quality_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:

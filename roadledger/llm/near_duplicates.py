@@ -215,12 +215,13 @@ def text_groups(docs: DataFrame, part: int = PART) -> DataFrame:
     # Of bands that hold the same texts one is enough.
     same = bands.groupBy("band").agg(F.count("*").alias("texts"), F.sum(F.xxhash64("text_digest").cast("decimal(20,0)")).alias("sum"))
     shared = same.where("texts > 1").groupBy("texts", "sum").agg(F.min("band").alias("band"))
-    places = written(bands.join(written(shared.select("band"), "shared-bands"), "band"), "band-texts")
+    places = written(bands.join(written(shared.select("band"), "shared-bands").hint("merge"), "band"), "band-texts")
     # One document of each text that shares a band, found without dealing its copies to one task.
     wanted = written(places.select("text_digest", "doc_order").distinct(), "shared-texts")
-    bodies = keyed.join(wanted, ["text_digest", "doc_order"], "left_semi").mapInArrow(_elements, "text_digest long, runs binary")
+    # Joined by sorting at every size, so that a run on a part of the corpus tells what the whole will need.
+    bodies = keyed.join(wanted.hint("merge"), ["text_digest", "doc_order"], "left_semi").mapInArrow(_elements, "text_digest long, runs binary")
     bodies = written(bodies.dropDuplicates(["text_digest"]), "runs")
-    members = places.select("band", "text_digest").join(bodies, "text_digest")
+    members = places.select("band", "text_digest").join(bodies.hint("merge"), "text_digest")
     sizes = places.join(bodies.select("text_digest", F.octet_length("runs").alias("bytes")), "text_digest")
     sizes = sizes.groupBy("band").agg(F.ceil(F.sum("bytes") / part).cast("int").alias("parts")).where("parts > 1")
     large = written(sizes, "large-bands")

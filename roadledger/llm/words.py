@@ -18,7 +18,7 @@ class _Hashes(dict):
     """Word to 64-bit hash; forgets everything when it has grown large."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= 500_000:
+        if len(self) >= 200_000:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"))
         return value

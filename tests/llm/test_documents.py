@@ -31,14 +31,17 @@ def odd(spark):
 
 def test_repeated_lines_against_search(spark):
     rng = random.Random(4)
-    texts = {i: "\n".join(rng.choice("abcd") for _ in range(rng.randint(0, 12))) for i in range(60)}
+    lines = ["a", "b", "c", "d e", " ".join(["long"] * 25), " ".join(["half"] * 12), " ".join(["rest"] * 9)]
+    texts = {i: "\n".join(rng.choice(lines[: 4 if i < 40 else 7]) for _ in range(rng.randint(0, 12))) for i in range(120)}
     seen, expected = {}, {}
     for i, text in texts.items():
         lines, gone = [line for line in text.split("\n") if line], set()
-        for at in range(len(lines) - 2):
-            first = seen.setdefault(tuple(lines[at : at + 3]), (i, at))
-            if first[0] < i or at >= first[1] + 3:
-                gone |= {at, at + 1, at + 2}
+        for at in range(len(lines)):
+            sizes = [n for n in (1, 2, 3) if at + n <= len(lines) and (n == 3 or len(" ".join(lines[at : at + n]).split()) >= 20)]
+            if sizes:
+                first = seen.setdefault(tuple(lines[at : at + sizes[0]]), (i, at))
+                if first[0] < i or at >= first[1] + sizes[0]:
+                    gone |= set(range(at, at + sizes[0]))
         expected[i] = "\n".join(line for at, line in enumerate(lines) if at not in gone)
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     assert {r.doc_id: r.text for r in repeated_lines.without_repeated_lines(docs).collect()} == expected
@@ -202,9 +205,10 @@ def test_selection_keeps_good_documents(spark, odd, data_root):
     folder = str(data_root / "sf0.1")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
     # Trained on one half of the labels, judged on the other.
-    chosen = importance.with_selection(docs, labels.where("doc_id % 2 = 0"), recall=0.99).join(labels.where("doc_id % 2 = 1"), "doc_id")
-    share = {r.quality: r.share for r in chosen.groupBy("quality").agg(F.avg(F.col("selected").cast("int")).alias("share")).collect()}
-    assert share[1] > 0.97 and share[0] < 0.3
+    chosen = importance.with_selection(docs, labels.where("doc_id % 2 = 0")).join(labels.where("doc_id % 2 = 1"), "doc_id")
+    shares = chosen.groupBy("quality", "toxic").agg(F.avg(F.col("selected").cast("int")).alias("share")).collect()
+    share = {(r.quality, r.toxic): r.share for r in shares}
+    assert share[1, 0] > 0.97 and share[1, 1] < 0.25 and share[0, 0] < 0.4, share
     none = labels.limit(0)
     kept = importance.select_quality_documents(odd, none)
     assert kept.columns == odd.columns and {r.doc_id for r in kept.collect()} == {1, 2, 6, None}
