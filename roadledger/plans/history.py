@@ -6,14 +6,17 @@ year into an existing warehouse where stored rows always win: a batch only
 appends fact keys not yet stored and dimension codes not yet stored, and
 judges orphans against the reports stored so far (including the batch's own).
 
-The raw families are first landed once under the root, partitioned by batch
-year, so each batch reads only its own rows. Each batch then writes its new
-rows into a fresh attempt folder per table,
-``<root>/<table>/lote=<year>/tentativa=<id>``, and then adds a commit marker
-naming that attempt (:class:`~roadledger.sources.tables.BatchLog`). Only committed attempts are ever
-read, so a run stopped halfway leaves nothing visible; rerunning skips
-committed batches and resumes at the first incomplete one. Nothing is
-deleted or overwritten.
+What is still to be loaded is first landed once under the root, partitioned by
+batch year, so each batch reads only its own rows. A finished year that has more
+raw rows than it had when it was loaded is loaded again as a supplement: stored
+rows win as always, so only keys not yet stored are added.
+
+Each batch then writes its new rows into a fresh attempt folder per table,
+``<root>/<table>/lote=<batch>/tentativa=<id>``, and then adds a commit marker
+naming that attempt (:class:`~roadledger.sources.tables.BatchLog`). Only committed
+attempts are ever read, so a run stopped halfway leaves nothing visible;
+rerunning skips finished years and resumes at the first incomplete one. Nothing
+is deleted or overwritten.
 
 **Latest-version upsert** (:class:`ReportCorrections`). A stored report is replaced
 only by a version with a later ``data_inclusao`` (ties go to the first by the
@@ -24,8 +27,9 @@ the same final table, and re-merging the same rows changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +53,7 @@ from roadledger.sources.tables import (
     BatchLog,
     list_folders,
     new_version,
+    write_table,
     write_tables,
 )
 
@@ -64,6 +69,10 @@ def file_year(arquivo: str = "arquivo"):
 
 #: Batch of the rows whose file name has no year; it is loaded after all others.
 NO_YEAR_BATCH = 10**6
+#: The n-th supplement of a year is the batch of that year plus n times this number.
+SUPPLEMENT = 10**7
+#: Raw rows of each family that a batch was given.
+COUNTS, COUNTS_SCHEMA = "_linhas", "ano int, familia string, linhas bigint"
 
 
 class IncrementalWarehouse:
@@ -80,9 +89,15 @@ class IncrementalWarehouse:
         """All committed rows of a table (empty with ``schema`` before the first batch)."""
         return self.log.read(name, schema)
 
+    def loaded_rows(self) -> dict[tuple[int, str], int]:
+        """Raw rows per year and family when the year was last loaded."""
+        counts = self.log.read(COUNTS, COUNTS_SCHEMA).groupBy("ano", "familia").agg(F.max("linhas"))
+        return {(year, family): rows for year, family, rows in counts.collect()}
+
     def load_batch(self, year: int, raw: RawFamilies, schemas: dict[str, str]) -> None:
-        """Append one batch's new keys and codes, then commit it."""
+        """Append the new keys and codes of one year's rows as the year's next batch, then commit it."""
         done = self.committed()
+        number = year + SUPPLEMENT * sum(b % SUPPLEMENT == year for b in done)
 
         def stored(name: str) -> DataFrame:
             paths = [self.log.path(name, b, a) for b, a in sorted(done.items())]
@@ -95,7 +110,8 @@ class IncrementalWarehouse:
         # Eighteen outputs read the batch's staged rows; stage each family once.
         kept = [s.rows.persist() for s in staged.values()]
         staged = {fam: Staged(kept[i], s.quarantine) for i, (fam, s) in enumerate(staged.items())}
-        out: dict[str, DataFrame] = {QUARANTINE: staged[REPORTS_FACT.family].quarantine}
+        rejected = staged[REPORTS_FACT.family].quarantine
+        out: dict[str, DataFrame] = {QUARANTINE: rejected if number == year else rejected.exceptAll(stored(QUARANTINE))}
         for spec in DIMENSIONS:
             out[spec.table] = insert_if_absent(
                 stored(spec.table), build_dimension(staged[spec.family].rows, spec), [spec.code]
@@ -104,18 +120,28 @@ class IncrementalWarehouse:
         new_reports = insert_if_absent(
             stored_reports, build_fact(staged[REPORTS_FACT.family].rows, REPORTS_FACT), REPORTS_FACT.key
         )
-        out[REPORTS_FACT.table] = new_reports
-        reports_so_far = stored_reports.select("numero_boletim").unionByName(new_reports.select("numero_boletim"))
+        attempt = new_version()
+        paths = {n: self.log.path(n, number, attempt) for n in (*schemas, COUNTS)}
+        # Written first: the child tables then look their reports up instead of resolving them again.
+        write_table(new_reports, paths[REPORTS_FACT.table])
+        written = self.spark.read.schema(schemas[REPORTS_FACT.table]).parquet(paths[REPORTS_FACT.table])
+        reports_so_far = stored_reports.select("numero_boletim").unionByName(written.select("numero_boletim"))
         for spec in CHILD_FACTS:
             rows = build_fact(staged[spec.family].rows, spec, reports_so_far)
             out[spec.table] = insert_if_absent(stored(spec.table), rows, spec.key)
-        attempt = new_version()
+        out[COUNTS] = _rows_by_year({fam: df.withColumn(BATCH, F.lit(year)) for fam, df in batch.items()})
         try:
-            write_tables(out, {n: self.log.path(n, year, attempt) for n in out})
+            write_tables(out, {n: paths[n] for n in out})
         finally:
             for df in kept:
                 df.unpersist()
-        self.log.commit(year, attempt)
+        self.log.commit(number, attempt)
+
+
+def _rows_by_year(families: dict[str, DataFrame]) -> DataFrame:
+    """Raw rows per batch year and family."""
+    named = [df.select(F.col(BATCH).cast("int").alias("ano"), F.lit(fam).alias("familia")) for fam, df in families.items()]
+    return reduce(DataFrame.union, named).groupBy("ano", "familia").agg(F.count(F.lit(1)).alias("linhas"))
 
 
 def _schemas(raw: RawFamilies) -> dict[str, str]:
@@ -132,19 +158,23 @@ def _schemas(raw: RawFamilies) -> dict[str, str]:
 
 
 def land_batches(
-    spark: SparkSession, raw: RawFamilies, root: str, done: Collection[int] = ()
+    spark: SparkSession, raw: RawFamilies, root: str, loaded: Mapping[tuple[int, str], int] | None = None
 ) -> tuple[RawFamilies, list[int]]:
-    """Write the rows of all batches that are not ``done`` once, partitioned by batch; return readers and batches.
+    """Write the rows of all years that are due once, partitioned by year; return readers and years.
 
     A batch's rows are found by the year inside ``arquivo``, which no file
     statistics can prune on, so filtering the raw tables once per batch would
     scan all of them for every year. Landing them first makes each batch read
-    only its own partition. Every run lands anew what is still to be loaded, so
-    it sees all raw rows it is given.
+    only its own partition. A year is due when it is new or has more rows of
+    some family than were ``loaded`` before.
     """
     base = f"{root}/{LANDING}/{new_version()}"
     batch = F.coalesce(file_year(), F.lit(NO_YEAR_BATCH))
-    frames = {fam: df.withColumn(BATCH, batch).filter(~F.col(BATCH).isin(list(done))) for fam, df in raw.by_family().items()}
+    frames = {fam: df.withColumn(BATCH, batch) for fam, df in raw.by_family().items()}
+    if loaded:
+        counts = _rows_by_year(frames).collect()  # one row per year and family
+        due = {year for year, family, rows in counts if rows > loaded.get((year, family), 0)}
+        frames = {fam: df.filter(F.col(BATCH).isin(list(due))) for fam, df in frames.items()}
     with ThreadPoolExecutor(max_workers=4) as pool:
         writes = [pool.submit(df.write.partitionBy(BATCH).parquet, f"{base}/{fam}") for fam, df in frames.items()]
         for write in writes:
@@ -155,10 +185,10 @@ def land_batches(
 
 
 def incremental_load(spark: SparkSession, raw: RawFamilies, root: str) -> DataFrame:
-    """Load every not-yet-committed year batch in ascending order; return the stored reports."""
+    """Load every year that is new or has new rows, in ascending order; return the stored reports."""
     wh = IncrementalWarehouse(spark, root)
     schemas = _schemas(raw)
-    landed, years = land_batches(spark, raw, root, wh.committed())
+    landed, years = land_batches(spark, raw, root, wh.loaded_rows())
     for year in years:
         wh.load_batch(year, landed, schemas)
     return wh.table(REPORTS_FACT.table, schemas[REPORTS_FACT.table])

@@ -26,11 +26,11 @@ from roadledger.plans import (
     recurrence,
     versions,
 )
-from roadledger.plans.warehouse import StoredWarehouse, Warehouse, audit, rebuild_warehouse
+from roadledger.plans.warehouse import StoredWarehouse, Warehouse, audit, rebuild_warehouse, write_warehouse
 from roadledger.session import scratch_path
 from roadledger.sources import staging
 from roadledger.sources.raw import RawFamilies, read_raw
-from roadledger.sources.tables import export_result, read_table, write_table, write_tables
+from roadledger.sources.tables import export_result, new_version, read_table, write_table, write_tables
 
 
 def _wh(spark: SparkSession, raw_dir: str) -> Warehouse:
@@ -160,13 +160,13 @@ def warehouse_rebuild(spark: SparkSession, raw_dir: str, root: str | None = None
     return rebuild_warehouse(spark, RawFamilies.read(spark, raw_dir), root or scratch_path(spark, "warehouse"))
 
 
-def warehouse_integrity_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The 33 key and reference checks over a freshly built warehouse; raises on any violation.
+def warehouse_integrity_audit(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
+    """The 33 key and reference checks over freshly written tables; raises on any violation.
 
-    The whole audit is one plan, in which Spark shares the shuffles the
-    checks have in common, so nothing is persisted.
+    The tables are stored first, so that the checks scan keys instead of building every table again.
     """
-    return audit(spark, _wh(spark, raw_dir).tables())
+    root = root or scratch_path(spark, "audited")
+    return audit(spark, write_warehouse(spark, RawFamilies.read(spark, raw_dir), root, new_version()).tables())
 
 
 # analyses ----------------------------------------------------------------------

@@ -274,12 +274,8 @@ def audit(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def rebuild_warehouse(spark: SparkSession, raw: RawFamilies, root: str) -> DataFrame:
-    """Full refresh into a new version under ``root``; publish it only if the audit passes.
-
-    Returns (table_name, row_count) for the 17 written tables.
-    """
-    version = new_version()
+def write_warehouse(spark: SparkSession, raw: RawFamilies, root: str, version: str) -> StoredWarehouse:
+    """Write the 17 tables and the quarantine as an unpublished version under ``root``."""
     target = f"{root}/{version}"
     wh = Warehouse(raw).keep()
     try:
@@ -290,8 +286,16 @@ def rebuild_warehouse(spark: SparkSession, raw: RawFamilies, root: str) -> DataF
         write_tables(outputs, {name: f"{target}/{name}" for name in outputs})
     finally:
         wh.release()
-    written = StoredWarehouse(spark, root, version).tables()
-    checks = audit_rows(written)
+    return StoredWarehouse(spark, root, version)
+
+
+def rebuild_warehouse(spark: SparkSession, raw: RawFamilies, root: str) -> DataFrame:
+    """Full refresh into a new version under ``root``; publish it only if the audit passes.
+
+    Returns (table_name, row_count) for the 17 written tables.
+    """
+    version = new_version()
+    checks = audit_rows(write_warehouse(spark, raw, root, version).tables())
     publish(spark, root, version)
     counts = [(r["table_name"], r["row_count"]) for r in checks if r["check_name"] == "pk"]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

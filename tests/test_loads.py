@@ -107,6 +107,22 @@ def test_incremental_load_resumes_and_reruns(spark, raw_dir, tmp_dir):
     assert people.join(final, "numero_boletim", "left_anti").count() == 0
 
 
+def test_late_rows_of_a_finished_year_are_loaded(spark, raw_dir, tmp_dir):
+    raw = RawFamilies.read(spark, raw_dir)
+    late = F.col("arquivo").contains("2016") & (F.xxhash64("numero_boletim") % 3 == 0)
+    early = RawFamilies(*[df.filter(~late & F.col("arquivo").rlike("201[56]")) for df in raw.by_family().values()])
+    both = RawFamilies(*[df.filter(F.col("arquivo").rlike("201[56]")) for df in raw.by_family().values()])
+    first = history.incremental_load(spark, early, tmp_dir).collect()
+    second = history.incremental_load(spark, both, tmp_dir)
+    at_once = history.incremental_load(spark, both, f"{tmp_dir}/other")
+    assert len(first) < second.count() == at_once.count() and set(first) <= set(second.collect())
+    logs = [history.IncrementalWarehouse(spark, root) for root in (tmp_dir, f"{tmp_dir}/other")]
+    assert sorted(logs[0].committed()) == [2015, 2016, 2016 + history.SUPPLEMENT]
+    schemas = history._schemas(raw)
+    for table in ("envolvidos", "veiculos", history.QUARANTINE):
+        assert logs[0].table(table, schemas[table]).count() == logs[1].table(table, schemas[table]).count()
+
+
 def test_upsert_order_does_not_matter(spark, raw_dir, tmp_dir):
     raw = RawFamilies.read(spark, raw_dir)
     forward = history.upsert_report_corrections(spark, raw, os.path.join(tmp_dir, "fwd"))
