@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.llm.tables import corpus_table, written
@@ -151,9 +151,9 @@ def format_conversations(turns: DataFrame, large: int = LARGE) -> DataFrame:
     exactly count once. Turns without a conversation id form one conversation.
     Roles are read without regard to case; missing and unknown roles are named
     at a small cost; a missing text is empty. A conversation of more than
-    ``large`` turns has a row for each ``part``, whose texts in order are the
-    whole; the total cost is the least possible in any case, though equally
-    cheap repairs may differ with the parts.
+    ``large`` turns is repaired in parts by several tasks and put together at the
+    end; the total cost is the least possible in any case, though equally cheap
+    repairs may differ with the parts.
     """
     rows = turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), F.col("role").cast("string"), "text").distinct()
     sizes = turns.groupBy(F.col("conv_id").cast("long").alias("id")).count().where(F.col("count") > large)
@@ -184,7 +184,32 @@ def format_conversations(turns: DataFrame, large: int = LARGE) -> DataFrame:
         return pd.DataFrame(out, columns=["text", "turns", "cost"])
 
     flags = [F.coalesce(F.col(c), F.lit(x)) for c, x in (("entry", 0), ("leave", -1), ("goes_on", False), ("unfinished", False))]
-    return routed.select("conv_id", "part", repair("given.role", "given.text", *flags).alias("r")).select("conv_id", "part", "r.*")
+    done = routed.select("conv_id", "part", "entry", "goes_on", repair("given.role", "given.text", *flags).alias("r"))
+    done = done.select("conv_id", "part", "entry", "goes_on", "r.*")
+    whole = done.where("entry is null").select("conv_id", "text", "turns", "cost")
+    return whole.union(_put_together(done.where("entry is not null")))
+
+
+def _put_together(parts: DataFrame) -> DataFrame:
+    """One row per conversation from its repaired parts; a turn that goes on in the next part becomes one again."""
+
+    def add(turns: Column, part: Column) -> Column:
+        before, first = F.element_at(turns, -1), F.element_at(part["turns"], 1)
+        joined = F.struct(before["role"].alias("role"), F.concat(before["text"], F.lit("\n"), first["text"]).alias("text"))
+        rest = F.slice(part["turns"], F.lit(2), F.size(part["turns"]))
+        going_on = F.concat(F.slice(turns, F.lit(1), F.size(turns) - 1), F.array(joined), rest)
+        return F.when(part["goes_on"], going_on).otherwise(F.concat(turns, part["turns"]))
+
+    rows = parts.groupBy("conv_id").agg(
+        F.array_sort(F.collect_list(F.struct("part", "goes_on", "text", "turns"))).alias("parts"), F.sum("cost").alias("cost")
+    )
+    later = F.slice("parts", F.lit(2), F.size("parts"))
+    return rows.select(
+        "conv_id",
+        F.array_join(F.transform("parts", lambda p: p["text"]), "").alias("text"),
+        F.aggregate(later, F.element_at("parts", 1)["turns"], add).alias("turns"),
+        "cost",
+    )
 
 
 def format_chats(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,12 +16,15 @@ from roadledger.llm.tables import corpus_table, unused
 # Elements without content or end tag.
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose content is never shown.
-UNSEEN = set("script style template noscript title head datalist iframe object audio video canvas svg math".split())
+UNSEEN = set(
+    "script style template noscript title head datalist iframe object audio video canvas "
+    "desc metadata defs symbol annotation annotation-xml".split()
+)
 # Elements that begin and end a line, and those also set off by a blank line.
 BLOCKS = set(
-    "address article aside body button center dd details dialog div dl dt fieldset figcaption figure footer form header "
+    "address article aside body center dd details dialog div dl dt fieldset figcaption figure footer form header "
     "hgroup html legend li main menu nav ol optgroup option search section select summary table tr ul "
-    "p h1 h2 h3 h4 h5 h6 blockquote pre hr caption".split()
+    "p h1 h2 h3 h4 h5 h6 blockquote pre hr caption text".split()  # text: a line of a drawing
 )
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol menu dl table blockquote pre hr figure".split())
 # A start tag ends these open elements first, unless one of the enclosing ones is nearer.
@@ -39,9 +42,11 @@ ENDS = {
 }
 # An end tag does not reach beyond the cell or table it stands in.
 WALLS = {"td", "th", "table"}
-HIDING = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
-#: Wider cells do not widen their column.
-COLUMN = 40
+GONE = re.compile(r"(?:^|;)\s*display\s*:\s*none", re.I)
+#: Unlike what is gone, an invisible element keeps its place and can hold visible ones.
+VISIBILITY = re.compile(r"(?:^|;)\s*visibility\s*:\s*(visible|hidden|collapse)", re.I)
+#: Wider cells do not widen their column; what stands to their right begins a line below.
+COLUMN = 200
 
 
 def _width(text: str) -> int:
@@ -84,9 +89,10 @@ class _Page(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []  # tag, hides its content
+        self.open: list[tuple[str, bool, bool]] = []  # tag, whether it removes its content, visibility around it
         self.count: Counter[str] = Counter()  # open elements by tag
-        self.hidden = self.verbatim = 0
+        self.gone = self.verbatim = 0
+        self.visible = True
         self.columns = [_Column()]
         self.tables: list[list[list[str]]] = []
         self.cells: list[int] = []  # place of each open cell in its row
@@ -97,12 +103,12 @@ class _Page(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS and tag not in {"html", "body", "option"}:
-            self._end({"p"}, WALLS | {"button"})
+            self._end({"p"}, WALLS | {"button", "svg"})
         if tag in ENDS:
             self._end(*ENDS[tag])
         values = dict(attrs)
         if tag in VOID:
-            if not self.hidden and tag in {"br", "hr"}:
+            if not self.gone and self.visible and tag in {"br", "hr"}:
                 self.columns[-1].end_line(keep=tag == "br")
                 self.columns[-1].blank |= tag == "hr"
             return
@@ -110,15 +116,18 @@ class _Page(HTMLParser):
             self.handle_starttag("tr", [])
         if tag == "tr" and not self._inside("table"):
             self.handle_starttag("table", [])
-        hides = tag in UNSEEN or "hidden" in values or bool(HIDING.search(values.get("style") or ""))
-        self.open.append((tag, hides))
+        style = values.get("style") or ""
+        gone = tag in UNSEEN or "hidden" in values or bool(GONE.search(style))
+        self.open.append((tag, gone, self.visible))
         self.count[tag] += 1
-        self.hidden += hides
+        self.gone += gone
+        if stated := VISIBILITY.findall(style):
+            self.visible = stated[-1].lower() == "visible"
         self._enter(tag, values)
 
     def _enter(self, tag: str, values: dict[str, str | None]) -> None:
         column = self.columns[-1]
-        if tag in BLOCKS and not self.hidden:
+        if tag in BLOCKS and not self.gone:
             column.end_line()
             column.blank |= tag in SPACED and not self.lists
         if tag == "table":
@@ -141,7 +150,7 @@ class _Page(HTMLParser):
 
     def _inside(self, tag: str) -> bool:
         """Whether ``tag`` is open in the innermost table or cell."""
-        inner = next((t for t, _ in reversed(self.open) if t in {tag, "td", "th", "table"}), "") if self.count[tag] else ""
+        inner = next((t for t, *_ in reversed(self.open) if t in {tag, "td", "th", "table"}), "") if self.count[tag] else ""
         return inner == tag
 
     def _end(self, tags: set[str], walls: set[str]) -> None:
@@ -162,9 +171,10 @@ class _Page(HTMLParser):
         else:
             self._end({tag}, set() if tag in {"table", "body", "html"} else {"table"} if tag in WALLS | {"tr"} | _SECTIONS else WALLS)
 
-    def _leave(self, tag: str, hides: bool) -> None:
-        seen = not self.hidden
-        self.hidden -= hides
+    def _leave(self, tag: str, gone: bool, visible: bool) -> None:
+        seen = not self.gone
+        self.gone -= gone
+        self.visible = visible
         self.count[tag] -= 1
         if tag in {"td", "th"}:
             cell = self.columns.pop()
@@ -195,6 +205,11 @@ class _Page(HTMLParser):
                 widths[i] = max(widths.get(i, 0), *(w for w in (*map(_width, cell), 0) if w <= COLUMN))
         column = self.columns[-1]
         for row in grid:
+            for i, cell in enumerate(row[:-1]):
+                for line, text in enumerate(cell):
+                    if _width(text) > widths[i]:
+                        for later in row[i + 1 :]:
+                            later.insert(line, "")
             for line in range(max(map(len, row))):
                 texts = [cell[line] if line < len(cell) else "" for cell in row]
                 padded = "  ".join(t + " " * max(0, widths[i] - _width(t)) for i, t in enumerate(texts))
@@ -202,7 +217,7 @@ class _Page(HTMLParser):
                 column.end_line(keep=True)
 
     def handle_data(self, data: str) -> None:
-        if self.hidden:
+        if self.gone or not self.visible:
             return
         if not self.verbatim:
             self.columns[-1].words(data)
@@ -229,7 +244,9 @@ def page_text(html: str | None) -> str | None:
     headings, lists and tables. List items carry a dash or their number and are
     indented by depth. Table cells are padded so that columns align. Scripts,
     styles, the page's head and elements hidden by attribute or inline style
-    show nothing. Missing end tags are implied as in browsers.
+    show nothing, except for what is made visible again inside an invisible element.
+    Formulas and the text of drawings are shown. Missing end tags are implied as in
+    browsers.
     """
     return None if html is None else _Page().text(html)
 

@@ -51,6 +51,16 @@ def test_page_layout(spark):
     assert [tuple(r)[1:] for r in with_page_text(pages).collect()] == [("kept", SHOWN), (None, None)]
 
 
+def test_what_counts_as_visible():
+    assert page_text("<svg><title>no</title><text>drawn</text></svg><p>E = <math><mi>m</mi><annotation>no</annotation></math> c") == "drawn\n\nE = m c"
+    assert page_text('<p style="visibility:hidden">no <b style="visibility: visible">yes</b> no</p>Press <button>OK</button> now') == "yes\n\nPress OK now"
+    assert page_text('<div style="display:none">no <b style="visibility:visible">no</b></div>yes') == "yes"
+    wide, widest = "w" * 60, "w" * 300
+    cells = "<tr><td>{}<td>b<tr><td>a<td>c"
+    assert page_text("<table>" + cells.format(wide)) == f"{wide}  b\na{' ' * 61}c"
+    assert page_text("<table>" + cells.format(widest)) == f"{widest}\n   b\na  c"
+
+
 def _least_cost(roles):
     """Cheapest repair by search over (turns used, last role)."""
     queue, seen = [(0, 0, "")], set()
@@ -91,19 +101,18 @@ def test_large_conversation_in_parts(spark):
     turns = spark.createDataFrame([*rows, rows[0]], "conv_id long, turn long, role string, text string")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        parts = chat_format.format_conversations(turns, large=20).orderBy("conv_id", "part").collect()
+        parted = {r.conv_id: r for r in chat_format.format_conversations(turns, large=20).collect()}
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     whole = {r.conv_id: r for r in chat_format.format_conversations(turns).collect()}
-    assert len(parts) > len(whole) == 3
-    for conversation, row in whole.items():
-        mine = [p for p in parts if p.conv_id == conversation]
-        assert sum(p.cost for p in mine) == row.cost
-        heads = [h for h in "".join(p.text for p in mine).split("<|") if not h.startswith("end|>")][1:]
+    assert parted.keys() == whole.keys() and len(whole) == 3
+    for conversation, row in parted.items():
+        assert row.cost == whole[conversation].cost
+        assert row.text == chat_format.render([(t.role, t.text) for t in row.turns])
         last = ""
-        for head in heads:
-            assert head.split("|>")[0] in chat_format.FOLLOWS[last]
-            last = head.split("|>")[0]
+        for turn in row.turns:
+            assert turn.role in chat_format.FOLLOWS[last]
+            last = turn.role
 
 
 def test_neighbours_against_brute_force(spark):
