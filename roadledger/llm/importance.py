@@ -13,7 +13,7 @@ is judged by its worst stretch. What is too toxic takes no part in the sample.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.llm.tables import corpus_table, doc_order, text_digest, unused, written
-from roadledger.llm.words import hash_words, plain_words, slices
+from roadledger.llm.words import bare, hash_words, slices
 
 #: Buckets of the n-gram models; the models are the only thing the driver gathers.
 BUCKETS = 1 << 16
@@ -43,10 +43,10 @@ CLEAN_SHARE = 0.995
 SLICE = 2_000_000
 
 
-def _ngrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+def _ngrams(words: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of every word and word pair, and the text each comes from."""
-    hashes, starts = hash_words((t or "").split() for t in texts)
-    owner = np.repeat(np.arange(len(texts)), np.diff(starts))
+    hashes, starts = hash_words(words)
+    owner = np.repeat(np.arange(len(words)), np.diff(starts))
     inner = owner[1:] == owner[:-1]
     pairs = (hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:])[inner] >> np.uint64(20)
     return (np.concatenate([hashes, pairs]) % np.uint64(BUCKETS)).astype(np.int64), np.concatenate([owner, owner[:-1][inner]])
@@ -56,7 +56,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per task, how often each bucket occurs in documents of each part (0 and 1: wanted; -1: the rest)."""
     totals = np.zeros((3, BUCKETS), np.int64)
     for batch in (part for whole in batches for part in slices(whole)):
-        buckets, owner = _ngrams(batch.column("text").to_pylist())
+        buckets, owner = _ngrams([(t or "").split() for t in batch.column("text").to_pylist()])
         parts = batch.column("part").to_numpy(zero_copy_only=False)[owner]
         for part in (-1, 0, 1):
             totals[part] += np.bincount(buckets[parts == part], minlength=BUCKETS)
@@ -71,8 +71,8 @@ def _log_ratio(wanted: np.ndarray, everything: np.ndarray) -> np.ndarray:
     return np.log((wanted + PRIOR * base) / (wanted.sum() + PRIOR) / base)
 
 
-def fit_weights(docs: DataFrame, part: Column) -> Column:
-    """The weight of each document as a column over ``docs``, null where it has no words.
+def fit_ratios(docs: DataFrame, part: Column) -> np.ndarray:
+    """The log ratio of the wanted to the raw model for each bucket, by part.
 
     ``part`` is 0 or 1 for documents that describe the wanted text, in two
     halves, and -1 for the rest. A wanted document is weighed by the other
@@ -85,22 +85,8 @@ def fit_weights(docs: DataFrame, part: Column) -> Column:
     rest, even, odd = table.T
     everything = rest + even + odd
     # Indexed by part: halves see each other's model, -1 (the last) sees both.
-    ratios = np.stack([_log_ratio(odd, everything), _log_ratio(even, everything), _log_ratio(even + odd, everything)])
-    model = docs.sparkSession.sparkContext.broadcast(ratios.astype(np.float32))
-
-    @F.pandas_udf("double")
-    def weigh(text: pd.Series, part: pd.Series) -> pd.Series:
-        texts, parts, out = text.tolist(), part.to_numpy(), []
-        ends = np.cumsum([len(t or "") for t in texts]) // SLICE
-        for rows in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(ends)) + 1):
-            buckets, owner = _ngrams([texts[i] for i in rows])
-            values = model.value[parts[rows][owner], buckets]
-            total = np.bincount(owner, values, len(rows))
-            count = np.bincount(owner, minlength=len(rows))
-            out.append(np.where(count > 0, SCALE * total / np.maximum(count, 1), np.nan))
-        return pd.Series(np.concatenate(out)).astype("Float64")
-
-    return F.nanvl(weigh(F.col("text"), part), F.lit(None).cast("double"))
+    ratios = [_log_ratio(odd, everything), _log_ratio(even, everything), _log_ratio(even + odd, everything)]
+    return np.stack(ratios).astype(np.float32)
 
 
 def gumbel_noise(seed: int) -> Column:
@@ -139,7 +125,7 @@ def _document_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         found: dict[str, list[int]] = {}
         places = zip(batch.column("half").to_pylist(), batch.column("toxic").to_pylist(), strict=True)
         for text, (half, toxic) in zip(batch.column("text").to_pylist(), places, strict=True):
-            for word in set(plain_words(text)):
+            for word in {bare(w) for w in set((text or "").split())}:
                 found.setdefault(word, [0] * 4)[2 * toxic + half] += 1
         counts = list(zip(*found.values(), strict=True)) or [()] * 4
         yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), *[pa.array(c, pa.int64()) for c in counts]], names=["word", "g0", "g1", "t0", "t1"])
@@ -166,21 +152,52 @@ def toxic_words(labelled: DataFrame) -> dict[str, tuple[float, float, float]]:
     return {r.word: (r.a, r.b, r.c) for r in ratios.where("greatest(a, b, c) > 1").collect()}
 
 
-def worst_stretch(labelled: DataFrame, part: Column) -> Column:
-    """The largest sum of toxic words' ratios within 50 successive words; ``part`` as in :func:`fit_weights`."""
-    model = labelled.sparkSession.sparkContext.broadcast(toxic_words(labelled))
+def _worst_stretches(hashes: np.ndarray, starts: np.ndarray, parts: np.ndarray, toxic: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
+    """Per text the largest sum of its toxic words' ratios within 50 successive words.
 
-    @F.pandas_udf("double")
-    def weigh(text: pd.Series, part: pd.Series) -> pd.Series:
-        ratios, out = model.value, []
-        for body, place in zip(text, part, strict=True):
-            found = [(i, ratios[w][place]) for i, w in enumerate(plain_words(body)) if w in ratios]
-            at, values = (np.array([f[i] for f in found]) for i in (0, 1))
-            total = np.r_[0, np.cumsum(np.where(values > 1, values, 0))]
-            out.append((total[1:] - total[np.searchsorted(at, at - STRETCH, "right")]).max() if found else 0.0)
-        return pd.Series(out, dtype=float)
+    ``toxic`` has the sorted hashes of the words, their ratios by part, and a
+    table of the low bits that any of them has.
+    """
+    known, ratios, low_bits = toxic
+    worst = np.zeros(len(starts) - 1)
+    if not len(known):
+        return worst
+    at = np.flatnonzero(low_bits[hashes & np.uint64(len(low_bits) - 1)])
+    place = np.minimum(np.searchsorted(known, hashes[at]), len(known) - 1)
+    same = known[place] == hashes[at]
+    at, place = at[same], place[same]
+    owner = np.searchsorted(starts, at, "right") - 1
+    values = ratios[parts[owner], place]
+    total = np.r_[0, np.cumsum(np.where(values > 1, values, 0))]
+    first = np.searchsorted(at, np.maximum(at - STRETCH + 1, starts[owner]))
+    np.maximum.at(worst, owner, total[1:] - total[first])
+    return worst
+
+
+def weigher(docs: DataFrame, ratios: np.ndarray, words: dict[str, tuple[float, float, float]]) -> Callable[..., Column]:
+    """A function of text and part that gives ``weight`` (null without words) and ``toxicity``."""
+    hashes, _ = hash_words([list(words)])
+    order = np.argsort(hashes)
+    low_bits = np.zeros(1 << 20, bool)
+    low_bits[hashes & np.uint64(len(low_bits) - 1)] = True
+    toxic = hashes[order], np.array([words[w] for w in words]).reshape(-1, 3)[order].T, low_bits
+    model = docs.sparkSession.sparkContext.broadcast((ratios, toxic))
+
+    @F.pandas_udf("weight double, toxicity double")
+    def weigh(text: pd.Series, part: pd.Series) -> pd.DataFrame:
+        ratios, toxic = model.value
+        texts, parts, weights, stretches = text.tolist(), part.to_numpy(), [], []
+        ends = np.cumsum([len(t or "") for t in texts]) // SLICE
+        for rows in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(ends)) + 1):
+            split = [(texts[i] or "").split() for i in rows]
+            buckets, owner = _ngrams(split)
+            total = np.bincount(owner, ratios[parts[rows][owner], buckets], len(rows))
+            count = np.bincount(owner, minlength=len(rows))
+            weights.append(np.where(count > 0, SCALE * total / np.maximum(count, 1), np.nan))
+            stretches.append(_worst_stretches(*hash_words(split, plain=True), parts[rows], toxic))
+        return pd.DataFrame({"weight": np.concatenate(weights), "toxicity": np.concatenate(stretches)})
 
-    return weigh(F.col("text"), part)
+    return weigh
 
 
 def labelled_documents(labels: DataFrame) -> DataFrame:
@@ -214,7 +231,10 @@ def with_selection(docs: DataFrame, labels: DataFrame, recall: float = TARGET_RE
     part = F.when(wanted, F.col(half)).otherwise(F.lit(-1))
     labelled = docs.join(F.broadcast(known), F.col("doc_id") == F.col(target)).select("text", F.col(half).alias("half"), F.col(toxic).alias("toxic"))
     labelled = written(labelled, "labelled-texts")
-    weighed = marked.withColumns({weight: fit_weights(marked, part), toxicity: worst_stretch(labelled, part)})
+    weigh = weigher(docs, fit_ratios(marked, part), toxic_words(labelled))
+    both = unused(marked, "weights")
+    weighed = marked.withColumn(both, weigh(F.col("text"), part))
+    weighed = weighed.withColumns({weight: F.nanvl(F.col(both)["weight"], F.lit(None).cast("double")), toxicity: F.col(both)["toxicity"]}).drop(both)
     weighed = weighed.withColumn(key, F.col(weight) + gumbel_noise(seed))
     scores = weighed.select(F.col(weight).alias("w"), F.col(toxicity).alias("t"), F.col(key).alias("s"), wanted.alias("wanted"))
     scores = written(scores, "importance")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import xxhash
@@ -17,14 +17,23 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 class _Hashes(dict):
     """Word to 64-bit hash; forgets everything when it has grown large."""
 
+    def __init__(self, form: Callable[[str], str] = str):
+        self.form = form
+
     def __missing__(self, word: str) -> int:
         if len(self) >= 200_000:
             self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"))
+        self[word] = value = xxhash.xxh3_64_intdigest(self.form(word).encode("utf-8", "surrogatepass"))
         return value
 
 
+def bare(word: str) -> str:
+    """The word in lower case without what surrounds its letters and digits."""
+    return re.sub(r"^\W+|\W+$", "", word.lower())
+
+
 _hash_of = _Hashes().__getitem__
+_hash_of_bare = _Hashes(bare).__getitem__
 
 
 def plain_words(text: str | None) -> list[str]:
@@ -35,11 +44,12 @@ def plain_words(text: str | None) -> list[str]:
     return text.translate(_BREAKS).split() if text.isascii() else WORD.findall(text)
 
 
-def hash_words(lists: Iterable[list[str]]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words one after another, and where each list begins (with a final end)."""
+def hash_words(lists: Iterable[list[str]], plain: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words (``plain``: of their :func:`bare` forms) one after another, and where each list begins (with a final end)."""
     parts, ends = [np.empty(0, np.uint64)], [0]
+    hash_of = _hash_of_bare if plain else _hash_of
     for words in lists:
-        parts.append(np.fromiter(map(_hash_of, words), np.uint64, len(words)))
+        parts.append(np.fromiter(map(hash_of, words), np.uint64, len(words)))
         ends.append(ends[-1] + len(words))
     return np.concatenate(parts), np.array(ends)
 
