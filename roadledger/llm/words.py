@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Callable, Iterable
 
 import numpy as np
@@ -11,6 +12,7 @@ import xxhash
 WORD = re.compile(r"\w+")
 #: Makes ASCII text fit for split(): every character outside words becomes a space.
 _BREAKS = "".join(chr(i) if WORD.match(chr(i)) else " " for i in range(128))
+PUNCTUATION = string.punctuation + "«»‹›“”„‘’‚…–—¿¡。、，！？"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -21,15 +23,15 @@ class _Hashes(dict):
         self.form = form
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= 200_000:
+        if len(self) >= 400_000:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(self.form(word).encode("utf-8", "surrogatepass"))
         return value
 
 
 def bare(word: str) -> str:
-    """The word in lower case without what surrounds its letters and digits."""
-    return re.sub(r"^\W+|\W+$", "", word.lower())
+    """The word in lower case without punctuation around it."""
+    return word.lower() if word.isalnum() else word.lower().strip(PUNCTUATION)
 
 
 _hash_of = _Hashes().__getitem__
