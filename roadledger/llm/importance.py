@@ -235,9 +235,9 @@ def with_selection(docs: DataFrame, labels: DataFrame, recall: float = TARGET_RE
     both = unused(marked, "weights")
     weighed = marked.withColumn(both, weigh(F.col("text"), part))
     weighed = weighed.withColumns({weight: F.nanvl(F.col(both)["weight"], F.lit(None).cast("double")), toxicity: F.col(both)["toxicity"]}).drop(both)
-    weighed = weighed.withColumn(key, F.col(weight) + gumbel_noise(seed))
+    # Stored with the documents: reading a text again costs far less than weighing it again.
+    weighed = written(weighed.withColumn(key, F.col(weight) + gumbel_noise(seed)), "importance")
     scores = weighed.select(F.col(weight).alias("w"), F.col(toxicity).alias("t"), F.col(key).alias("s"), wanted.alias("wanted"))
-    scores = written(scores, "importance")
     least, most = scores.where("wanted").agg(F.percentile("w", F.lit(1 - recall)), F.percentile("t", F.lit(clean))).first()
     tolerable = F.col("t") <= F.lit(float("inf") if most is None else most)
     scores = scores.where(tolerable)
