@@ -1,15 +1,15 @@
 """Removing passages of 50 bytes or more that an earlier document has too.
 
-Every 50-byte string is sent to a shard chosen by its content: by the smallest
-hash among its 16-byte pieces, which neighbouring strings mostly share, so whole
-stretches of text travel together and equal strings always meet. A shard sorts
-the suffixes of its stretches by induced sorting and reads repeats off the
-common prefixes.
+Every 50-byte string belongs to a shard chosen by its content: by the smallest
+hash among its 16-byte pieces, which neighbouring strings mostly share, so equal
+strings always meet and whole stretches of text travel together. Most shards
+occur in one text only. Their hashes alone show that, so just the stretches whose
+shard stands in several texts are sent. A shard sorts the suffixes of its
+stretches by induced sorting and reads repeats off the common prefixes.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,39 +23,126 @@ from roadledger.llm.tables import corpus_table, doc_order, text_digest, unused,
 from roadledger.llm.words import mixed, slices
 
 LENGTH, PIECE = 50, 16
-STRETCH = "shard long, doc_order long, text_digest long, start long, stretch binary"
-SPAN = "text_digest long, start long, end long"
+SLICE = 2_000_000  # bytes of text hashed at a time
+HASHES = "bucket int, hashes binary, owners binary, texts binary"
+STRETCH = "shard long, doc_order long, text_key long, start long, stretch binary"
+SPAN = "text_key long, start long, end long"
+
+
+def _shards(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+    """Runs of successive strings with one shard: the shard, number of the text, first and last place in it."""
+    data = b"".join(texts)
+    sizes = np.array([len(t) for t in texts])
+    ends = np.cumsum(sizes)
+    if len(data) < LENGTH:
+        return np.empty(0, np.uint64), *[np.empty(0, np.int64)] * 3
+    eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    least = mixed(eight[:-8] * np.uint64(0x9E3779B97F4A7C15) ^ eight[8:])
+    for step in (1, 2, 4, 8, 16, LENGTH - PIECE + 1 - 32):
+        least = np.minimum(least[:-step], least[step:])
+    owner = np.repeat(np.arange(len(texts)), sizes)[: len(least)]
+    begins = np.r_[True, (least[1:] != least[:-1]) | (owner[1:] != owner[:-1])]
+    starts = np.flatnonzero(begins)
+    last = np.r_[starts[1:], len(least)] - 1
+    owner = owner[starts]
+    last = np.minimum(last, ends[owner] - LENGTH)
+    whole = starts <= last
+    starts, last, owner = starts[whole], last[whole], owner[whole]
+    before = (ends - sizes)[owner]
+    return least[starts], owner, starts - before, last - before
+
+
+def _encoded(batch: pa.RecordBatch) -> list[bytes]:
+    return [(t or "").encode("utf-8", "surrogatepass") for t in batch.column("text").to_pylist()]
+
+
+def _hashes(buckets: int):
+    """The shards of each text, as arrays that are dealt over ``buckets`` by the shard."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in slices(whole, most=SLICE)):
+            shards, owner, _, _ = _shards(_encoded(batch))
+            keys = batch.column("text_key").to_numpy()
+            bucket = (shards % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")  # texts stay together within a bucket
+            rows = []
+            for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(order) else ():
+                own, which = np.unique(owner[part], return_inverse=True)
+                rows.append((bucket[part[0]], shards[part].tobytes(), which.astype(np.uint32).tobytes(), keys[own].tobytes()))
+            columns = list(zip(*rows, strict=True)) or [()] * 4
+            types = [pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["bucket", "hashes", "owners", "texts"]
+            )
+
+    return deal
+
+
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each text those of its shards that another text has too.
+
+    Of every shard only the first text is kept in memory, and whether it has
+    been reported, so a shard that very many texts share takes no more room.
+    """
+    shards, texts, told = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, bool)
+    waiting: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def settle() -> pa.RecordBatch:
+        nonlocal shards, texts, told
+        old = len(shards)
+        shards = np.concatenate([shards, *[s for s, _ in waiting]])
+        texts = np.concatenate([texts, *[t for _, t in waiting]])
+        told = np.r_[told, np.zeros(len(shards) - old, bool)]
+        waiting.clear()
+        order = np.argsort(shards, kind="stable")  # the text kept before comes first
+        shards, texts, told = shards[order], texts[order], told[order]
+        first = np.r_[True, shards[1:] != shards[:-1]][: len(shards)]
+        begins = np.flatnonzero(first)
+        group = np.cumsum(first) - 1
+        several = told[begins]
+        several[group[texts != texts[begins][group]]] = True
+        fresh = np.flatnonzero(several[group] & ~told)
+        fresh = fresh[np.argsort(texts[fresh], kind="stable")]
+        parts = np.split(fresh, np.flatnonzero(np.diff(texts[fresh])) + 1) if len(fresh) else []
+        out = pa.RecordBatch.from_arrays(
+            [
+                pa.array([texts[p[0]] for p in parts], pa.int64()),
+                pa.array([shards[p].tobytes() for p in parts], pa.binary()),
+            ],
+            names=["text_key", "shards"],
+        )
+        shards, texts, told = shards[begins], texts[begins], several
+        return out
+
+    held = 0
+    for batch in batches:
+        for hashes, owners, keys in zip(*[batch.column(i).to_pylist() for i in (1, 2, 3)], strict=True):
+            waiting.append((np.frombuffer(hashes, np.uint64), np.frombuffer(keys, np.int64)[np.frombuffer(owners, np.uint32)]))
+            held += len(waiting[-1][0])
+            if held > max(len(shards), 500_000):
+                yield settle()
+                held = 0
+    yield settle()
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of successive strings that choose the same piece, with the text they cover."""
-    for batch in (part for whole in batches for part in slices(whole, most=1_000_000)):
-        texts = [(t or "").encode("utf-8", "surrogatepass") for t in batch.column("text").to_pylist()]
-        data = b"".join(texts)
-        ends = np.cumsum([len(t) for t in texts])
-        if len(data) < LENGTH:
-            continue
-        eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-        least = mixed(mixed(eight[:-8]) ^ eight[8:])
-        for step in (1, 2, 4, 8, 16, LENGTH - PIECE + 1 - 32):
-            least = np.minimum(least[:-step], least[step:])
-        at = np.arange(len(least))
-        owner = np.searchsorted(ends, at, side="right")
-        whole = at + LENGTH <= ends[owner]
-        begins = whole & np.r_[True, (least[1:] != least[:-1]) | (owner[1:] != owner[:-1])]
-        starts = np.flatnonzero(begins)
-        last = np.r_[starts[1:], len(least)] - 1
-        last = np.minimum(last, ends[owner[starts]] - LENGTH)
-        place = pa.array(owner[starts])
+    """The text of each run of strings whose shard is among the shared ones of its text."""
+    for batch in (part for whole in batches for part in slices(whole, most=SLICE)):
+        texts = _encoded(batch)
+        shards, owner, start, last = _shards(texts)
+        wanted = b"".join(part for parts in batch.column("shared").to_pylist() for part in parts)
+        chosen = np.flatnonzero(np.isin(shards, np.frombuffer(wanted, np.uint64)))
+        shards, owner, start, last = shards[chosen], owner[chosen], start[chosen], last[chosen]
+        place = pa.array(owner)
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array(least[starts].view(np.int64)),
+                pa.array(shards.view(np.int64)),
                 batch.column("doc_order").take(place),
-                batch.column("text_digest").take(place),
-                pa.array(starts - (ends - [len(t) for t in texts])[owner[starts]]),
-                pa.array([data[a : b + LENGTH] for a, b in zip(starts, last, strict=True)], pa.binary()),
+                batch.column("text_key").take(place),
+                pa.array(start),
+                pa.array([texts[i][a : b + LENGTH] for i, a, b in zip(owner, start, last, strict=True)], pa.binary()),
             ],
-            names=["shard", "doc_order", "text_digest", "start", "stretch"],
+            names=["shard", "doc_order", "text_key", "start", "stretch"],
         )
 
 
@@ -86,13 +173,13 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     open_shard, known = None, {}  # stretch to its first document
     for batch in batches:
-        shards, orders, digests, starts = (batch.column(i).to_numpy() for i in range(4))
+        shards, orders, text_keys, starts = (batch.column(i).to_numpy() for i in range(4))
         texts = batch.column(4).to_pylist()
         first: dict[tuple[int, bytes], int] = {(open_shard, text): order for text, order in known.items()}
         out, fresh = [], []
         for row, key in enumerate(zip(shards.tolist(), texts, strict=True)):
             if first.setdefault(key, orders[row]) < orders[row]:
-                out.append((digests[row], starts[row], starts[row] + len(texts[row])))
+                out.append((text_keys[row], starts[row], starts[row] + len(texts[row])))
             else:
                 fresh.append(row)
         several = pd.Series([shard for shard, _ in first]).value_counts()
@@ -105,12 +192,12 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             which, start, end = _repeats([text for _, text in keys], np.array([first[key] for key in keys]))
             for w, a, b in zip(which, start, end, strict=True):
                 for row in rows.get(keys[w], ()):
-                    out.append((digests[row], starts[row] + a, starts[row] + b))
+                    out.append((text_keys[row], starts[row] + a, starts[row] + b))
         if len(shards):
             open_shard = int(shards[-1])
             known = {text: order for (shard, text), order in first.items() if shard == open_shard}
         columns = list(zip(*out, strict=True)) or [(), (), ()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["text_digest", "start", "end"])
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["text_key", "start", "end"])
 
 
 def _cut(text: pd.Series, copy: pd.Series, spans: pd.Series) -> pd.DataFrame:
@@ -135,18 +222,25 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     documents that share an id count as one; those without an id come last. A
     missing text is empty. The column gets a trailing underscore if needed.
     """
-    digest, order, first, spans = (unused(docs, n) for n in ("text_digest", "doc_order", "first_order", "spans"))
-    keyed = docs.select(text_digest().alias("text_digest"), doc_order().alias("doc_order"), "text")
-    firsts = written(keyed.groupBy("text_digest").agg(F.min("doc_order").alias("doc_order")), "first-copies")
+    spark = docs.sparkSession
+    key, first, spans = (unused(docs, n) for n in ("text_key", "is_first", "spans"))
+    text_key = F.xxhash64(F.coalesce("text", F.lit("")), doc_order())
     # Later copies of a whole text need no search.
-    texts = keyed.join(firsts, ["text_digest", "doc_order"], "left_semi")
-    rows = texts.mapInArrow(_stretches, STRETCH).repartition("shard").sortWithinPartitions("shard", "doc_order")
-    found = rows.mapInArrow(_search, SPAN).groupBy("text_digest").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    facts = firsts.join(written(found, "repeated-passages"), "text_digest", "left").toDF(digest, first, spans)
-    joined = docs.withColumns({digest: text_digest(), order: doc_order()}).join(facts, digest)
+    copies = docs.groupBy(text_digest().alias("text_digest")).agg(F.min(F.struct(doc_order().alias("o"), text_key.alias("k"))).alias("first"))
+    firsts = written(copies.select(F.col("first.k").alias(key)), "first-copies")
+    # Spark sends the texts once for all three uses if ``docs`` has just an id and a text.
+    spread = docs.withColumn(key, text_key).repartition(key)
+    texts = spread.join(firsts, key).select(F.col(key).alias("text_key"), doc_order().alias("doc_order"), "text")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hashes = texts.mapInArrow(_hashes(buckets), HASHES).repartitionById(buckets, "bucket")
+    shared = hashes.mapInArrow(_shared, "text_key long, shards binary").groupBy("text_key").agg(F.collect_list("shards").alias("shared"))
+    rows = texts.join(shared, "text_key").mapInArrow(_stretches, STRETCH)
+    rows = rows.repartition("shard").sortWithinPartitions("shard", "doc_order")
+    found = rows.mapInArrow(_search, SPAN).groupBy("text_key").agg(F.collect_set(F.struct("start", "end")).alias(spans))
+    joined = spread.join(firsts.withColumn(first, F.lit(True)), key, "left").join(found.withColumnRenamed("text_key", key), key, "left")
     cut = F.pandas_udf(_cut, "n_bytes long, n_removed long, n_spans long, kept binary")
-    cut = cut(F.col("text"), F.col(order) > F.col(first), F.col(spans))
-    return joined.withColumn(unused(joined, "passages"), cut).drop(digest, order, first, spans)
+    cut = cut(F.col("text"), F.col(first).isNull(), F.col(spans))
+    return joined.withColumn(unused(joined, "passages"), cut).drop(key, first, spans)
 
 
 def delete_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
