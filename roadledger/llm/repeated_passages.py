@@ -24,7 +24,7 @@ from roadledger.llm.words import mixed, slices
 
 LENGTH, PIECE = 50, 16
 SLICE = 2_000_000  # bytes of text hashed at a time
-HASHES = "bucket int, hashes binary, owners binary, texts binary"
+HASHES = "bucket int, hashes binary, counts binary, texts binary"
 STRETCH = "shard long, doc_order long, text_key long, start long, stretch binary"
 SPAN = "text_key long, start long, end long"
 
@@ -56,6 +56,15 @@ def _encoded(batch: pa.RecordBatch) -> list[bytes]:
     return [(t or "").encode("utf-8", "surrogatepass") for t in batch.column("text").to_pylist()]
 
 
+def _short(shards: np.ndarray) -> np.ndarray:
+    """The upper five bytes of each shard's number.
+
+    They tell the shards of one bucket apart; should two ever agree, a stretch
+    is sent in vain and the search finds no repeat.
+    """
+    return shards >> np.uint64(24)
+
+
 def _hashes(buckets: int):
     """The shards of each text, as arrays that are dealt over ``buckets`` by the shard."""
 
@@ -67,12 +76,13 @@ def _hashes(buckets: int):
             order = np.argsort(bucket, kind="stable")  # texts stay together within a bucket
             rows = []
             for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(order) else ():
-                own, which = np.unique(owner[part], return_inverse=True)
-                rows.append((bucket[part[0]], shards[part].tobytes(), which.astype(np.uint32).tobytes(), keys[own].tobytes()))
+                own, counts = np.unique(owner[part], return_counts=True)
+                short = np.ascontiguousarray(_short(shards[part])).view(np.uint8).reshape(-1, 8)[:, :5]
+                rows.append((bucket[part[0]], short.tobytes(), counts.astype(np.uint32).tobytes(), keys[own].tobytes()))
             columns = list(zip(*rows, strict=True)) or [()] * 4
             types = [pa.int32(), pa.binary(), pa.binary(), pa.binary()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["bucket", "hashes", "owners", "texts"]
+                [pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["bucket", "hashes", "counts", "texts"]
             )
 
     return deal
@@ -102,23 +112,17 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         several = told[begins]
         several[group[texts != texts[begins][group]]] = True
         fresh = np.flatnonzero(several[group] & ~told)
-        fresh = fresh[np.argsort(texts[fresh], kind="stable")]
-        parts = np.split(fresh, np.flatnonzero(np.diff(texts[fresh])) + 1) if len(fresh) else []
-        out = pa.RecordBatch.from_arrays(
-            [
-                pa.array([texts[p[0]] for p in parts], pa.int64()),
-                pa.array([shards[p].tobytes() for p in parts], pa.binary()),
-            ],
-            names=["text_key", "shards"],
-        )
+        out = [pa.array(texts[fresh]), pa.array(shards[fresh].view(np.int64))]
         shards, texts, told = shards[begins], texts[begins], several
-        return out
+        return pa.RecordBatch.from_arrays(out, names=["text_key", "shard"])
 
     held = 0
     for batch in batches:
-        for hashes, owners, keys in zip(*[batch.column(i).to_pylist() for i in (1, 2, 3)], strict=True):
-            waiting.append((np.frombuffer(hashes, np.uint64), np.frombuffer(keys, np.int64)[np.frombuffer(owners, np.uint32)]))
-            held += len(waiting[-1][0])
+        for hashes, counts, keys in zip(*[batch.column(i).to_pylist() for i in (1, 2, 3)], strict=True):
+            short = np.zeros((len(hashes) // 5, 8), np.uint8)
+            short[:, :5] = np.frombuffer(hashes, np.uint8).reshape(-1, 5)
+            waiting.append((short.view(np.uint64)[:, 0], np.repeat(np.frombuffer(keys, np.int64), np.frombuffer(counts, np.uint32))))
+            held += len(short)
             if held > max(len(shards), 500_000):
                 yield settle()
                 held = 0
@@ -130,8 +134,8 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in (part for whole in batches for part in slices(whole, most=SLICE)):
         texts = _encoded(batch)
         shards, owner, start, last = _shards(texts)
-        wanted = b"".join(part for parts in batch.column("shared").to_pylist() for part in parts)
-        chosen = np.flatnonzero(np.isin(shards, np.frombuffer(wanted, np.uint64)))
+        wanted = batch.column("shared").flatten().to_numpy(zero_copy_only=False)
+        chosen = np.flatnonzero(np.isin(_short(shards), wanted.astype(np.uint64)))
         shards, owner, start, last = shards[chosen], owner[chosen], start[chosen], last[chosen]
         place = pa.array(owner)
         yield pa.RecordBatch.from_arrays(
@@ -147,7 +151,7 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _repeats(stretches: list[bytes], orders: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(stretch, start, end) of every string that a stretch of an earlier document has too."""
+    """(stretch, start, end) of every part of a stretch made of strings that a stretch of an earlier document has too."""
     sizes = np.array([len(x) + 1 for x in stretches])
     symbols = np.frombuffer(b"\0".join(stretches) + b"\0", np.uint8).astype(np.int64) + 2
     begins = np.cumsum(sizes) - sizes
@@ -161,8 +165,11 @@ def _repeats(stretches: list[bytes], orders: np.ndarray) -> tuple[np.ndarray, np
     earliest = np.full(len(symbols), np.iinfo(np.int64).max)
     np.minimum.at(earliest, group, orders[owner])
     later = earliest[group] < orders[owner]
-    start = (order - begins[owner])[later]
-    return owner[later], start, start + LENGTH
+    at = np.sort(order[later])
+    opens = np.flatnonzero(np.diff(at, prepend=-LENGTH - 1) > LENGTH)  # strings that overlap or touch are one part
+    start, end = at[opens], at[np.r_[opens[1:], len(at)] - 1] + LENGTH if len(at) else at
+    which = np.searchsorted(begins, start, side="right") - 1
+    return which, start - begins[which], end - begins[which]
 
 
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,7 +240,7 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     texts = spread.join(firsts, key).select(F.col(key).alias("text_key"), doc_order().alias("doc_order"), "text")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     hashes = texts.mapInArrow(_hashes(buckets), HASHES).repartitionById(buckets, "bucket")
-    shared = hashes.mapInArrow(_shared, "text_key long, shards binary").groupBy("text_key").agg(F.collect_list("shards").alias("shared"))
+    shared = hashes.mapInArrow(_shared, "text_key long, shard long").groupBy("text_key").agg(F.collect_list("shard").alias("shared"))
     rows = texts.join(shared, "text_key").mapInArrow(_stretches, STRETCH)
     rows = rows.repartition("shard").sortWithinPartitions("shard", "doc_order")
     found = rows.mapInArrow(_search, SPAN).groupBy("text_key").agg(F.collect_set(F.struct("start", "end")).alias(spans))

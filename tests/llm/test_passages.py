@@ -51,3 +51,15 @@ def test_passages_against_search(spark, data_root):
     for sample in (docs, [tuple(r) for r in rows]):
         got = without_repeated_passages(spark.createDataFrame(sample, "doc_id long, text string")).collect()
         assert {r.doc_id: (*r.passages[:3], bytes(r.passages.kept)) for r in got} == removed(sample)
+
+
+def test_passages_of_odd_tables(spark):
+    layout = "doc_id long, text string, text_key string, passages int"
+    assert without_repeated_passages(spark.createDataFrame([], layout)).collect() == []
+    text = "made up for the test: a text longer than fifty bytes"
+    rows = [(1, text, None, 1), (1, text, "x", 2), (2, text, "x", 3), (None, "é" + text, None, 4), (None, None, None, 5)]
+    got = without_repeated_passages(spark.createDataFrame(rows, layout)).collect()
+    size = len(text)
+    expected = {1: (size, 0, 0), 2: (size, 0, 0), 3: (size, size, 1), 4: (size + 2, size, 1), 5: (0, 0, 0)}
+    assert {r.passages: tuple(r.passages_[:3]) for r in got} == expected
+    assert {r.passages: r.text_key for r in got} == {n: k for _, _, k, n in rows}
