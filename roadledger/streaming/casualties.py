@@ -4,167 +4,75 @@ Reports and people arrive on separate streams, in any relative order and
 with any lateness: a person may land years before or after their report.
 Nothing is dropped for being late, so there is no watermark.
 
-The two streams are unioned and grouped by report id into a stateful
-operator (``applyInPandasWithState``). Per report it keeps, in Spark's
-checkpointed state store, the best report row and the best row per person,
-"best" meaning first under the same order the batch load uses. After every
-micro-batch it recomputes the report's contribution (its day and hour, 1
-accident, people, deaths) and emits the change as two delta rows: the old
-contribution negated and the new one. Deltas are therefore exact whatever
-the micro-batch boundaries, and a report only counts once it has arrived.
-
-A ``foreachBatch`` sink folds each batch's deltas into two small tables
-(one row per day, one per hour; bounded by the calendar) written as a new
-committed version per batch. A batch replayed after a failure re-derives the
-same deltas from the restored state and, if already committed, is skipped.
+The two streams are unioned into one query, so that its checkpoint records
+for every micro-batch which files of both it has taken. Each batch stores its
+rows, cut down to what the figures need, beside those of earlier batches. For
+the reports that a batch touches, the figures are worked out twice: from the
+rows stored before, and with the new ones. The difference is added to the
+series. Rows count under the same order as in the batch load, so the series
+are exact whatever the micro-batch boundaries, and a report only counts once
+it has arrived.
+
+Rows and series of a batch become visible together, with one commit marker. A
+batch that is run again after a failure is skipped if it was committed;
+otherwise it starts from what the batches before it left.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-import math
-import sys
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from roadledger.functions.timestamps import ntz_micros
-from roadledger.model import FATAL_SEVERITY, PEOPLE_FACT, REPORTS_FACT, STAGED_PEOPLE, STAGED_REPORTS
+from roadledger.model import FATAL_SEVERITY, PEOPLE_FACT, STAGED_PEOPLE, STAGED_REPORTS
+from roadledger.operators.dedup import first_per_key
 from roadledger.sources.staging import stage
-from roadledger.sources.tables import BatchLog
+from roadledger.sources.tables import BatchLog, read_table, write_table
 from roadledger.streaming.sources import read_family_stream
 
-# The stateful function runs in Python workers; ship this module's code with it
-# so workers need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-EPOCH = dt.date(1970, 1, 1)
-MICROS_PER_HOUR = 3_600_000_000
-MICROS_PER_DAY = 86_400_000_000
-
-# Order columns of the report and person rows fed to the stateful operator.
-REPORT_ORDER = REPORTS_FACT.order
-PERSON_ORDER = PEOPLE_FACT.order
-DELTA_SCHEMA = "dia date, hora int, acidentes long, pessoas long, obitos long"
-STATE_SCHEMA = "relatorio string, pessoas string, contribuicao string"
+#: A report row has no ``num_envolvido``; a person's row has no ``data_hora_boletim``.
+ARRIVAL_KEY = ("numero_boletim", "num_envolvido")
+#: Of the loads' orders just the columns up to the one that is needed: they already decide its value.
+PERSON_ORDER = PEOPLE_FACT.order[: PEOPLE_FACT.order.index("cod_severidade") + 1]
+ARRIVAL_ORDER = ("data_hora_boletim", *PERSON_ORDER)
 
+ARRIVALS = "chegadas"
+CHANGES = "variacoes"
 SERIES_DAILY = "serie_diaria"
 SERIES_HOURLY = "serie_horaria"
 DAILY_SCHEMA = "dia date, total_acidentes bigint, total_pessoas bigint, obitos bigint"
 HOURLY_SCHEMA = "hora_dia int, total_pessoas bigint, obitos bigint"
 
 
-def _sortable(c, sql_type: str):
-    """Order column as JSON text of a value that Python compares like Spark: ints, or strings."""
-    if sql_type.startswith("timestamp"):
-        v = ntz_micros(c)
-    elif sql_type.startswith("decimal"):
-        v = (c * 100).cast("long")
-    else:
-        v = c
-    return F.to_json(F.array(v))
-
-
-def report_events(staged_reports: DataFrame) -> DataFrame:
-    types = dict(staged_reports.dtypes)
-    rows = staged_reports.filter(F.col("numero_boletim").isNotNull())
-    return rows.select(
-        "numero_boletim",
-        F.lit("R").alias("tipo"),
-        F.lit(None).cast("int").alias("num_envolvido"),
-        F.lit(None).cast("boolean").alias("fatal"),
-        *[_sortable(F.col(c), types[c]).alias(f"r{i}") for i, c in enumerate(REPORT_ORDER)],
-        *[F.lit(None).cast("string").alias(f"p{i}") for i in range(len(PERSON_ORDER))],
-    )
-
-
-def person_events(staged_people: DataFrame) -> DataFrame:
-    types = dict(staged_people.dtypes)
-    rows = staged_people.filter(F.col("numero_boletim").isNotNull() & F.col("num_envolvido").isNotNull())
-    return rows.select(
-        "numero_boletim",
-        F.lit("P").alias("tipo"),
-        "num_envolvido",
-        F.coalesce(F.col("cod_severidade") == FATAL_SEVERITY, F.lit(False)).alias("fatal"),
-        *[F.lit(None).cast("string").alias(f"r{i}") for i in range(len(REPORT_ORDER))],
-        *[_sortable(F.col(c), types[c]).alias(f"p{i}") for i, c in enumerate(PERSON_ORDER)],
-    )
-
-
-def _order_key(values: list) -> list:
-    """Nulls last, then by value; values are JSON arrays holding one int or string."""
-    key = []
-    for v in values:
-        x = None if v is None or (isinstance(v, float) and math.isnan(v)) else json.loads(v)[0]
-        key.append([x is None, x if x is not None else 0])
-    return key
-
-
-def _contribution(report: dict | None, people: dict) -> list:
-    if not report or report["micros"] is None:
-        return [None, None, 0, 0, 0]
-    micros = report["micros"]
-    day = micros // MICROS_PER_DAY
-    hour = (micros // MICROS_PER_HOUR) % 24
-    deaths = sum(1 for p in people.values() if p["fatal"])
-    return [day, hour, 1, len(people), deaths]
-
-
-def update_report(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold new rows of one report into its state and emit the change of its contribution."""
-    if state.exists:
-        rel_json, people_json, contrib_json = state.get
-        report = json.loads(rel_json) if rel_json else None
-        people = json.loads(people_json)
-        old = json.loads(contrib_json)
-    else:
-        report, people, old = None, {}, [None, None, 0, 0, 0]
-    r_cols = [f"r{i}" for i in range(len(REPORT_ORDER))]
-    p_cols = [f"p{i}" for i in range(len(PERSON_ORDER))]
-    for pdf in batches:
-        for row in pdf.to_dict("records"):
-            if row["tipo"] == "R":
-                k = _order_key([row[c] for c in r_cols])
-                if report is None or k < report["key"]:
-                    micros = k[0][1] if not k[0][0] else None
-                    report = {"key": k, "micros": micros}
-            else:
-                num = str(int(row["num_envolvido"]))
-                k = _order_key([row[c] for c in p_cols])
-                if num not in people or k < people[num]["key"]:
-                    people[num] = {"key": k, "fatal": bool(row["fatal"])}
-    new = _contribution(report, people)
-    state.update((json.dumps(report) if report else None, json.dumps(people), json.dumps(new)))
-    out = []
-    if new != old:
-        for c, sign in ((old, -1), (new, 1)):
-            if c[0] is not None:
-                out.append(
-                    {
-                        "dia": EPOCH + dt.timedelta(days=c[0]),
-                        "hora": c[1],
-                        "acidentes": sign * c[2],
-                        "pessoas": sign * c[3],
-                        "obitos": sign * c[4],
-                    }
-                )
-    if out:
-        yield pd.DataFrame(out, columns=["dia", "hora", "acidentes", "pessoas", "obitos"])
-
-
-def casualty_deltas(reports_stream: DataFrame, people_stream: DataFrame) -> DataFrame:
-    """Streaming deltas (dia, hora, acidentes, pessoas, obitos) of per-report contributions."""
-    events = report_events(stage(reports_stream, STAGED_REPORTS).rows).unionByName(
-        person_events(stage(people_stream, STAGED_PEOPLE).rows)
-    )
-    return events.groupBy("numero_boletim").applyInPandasWithState(
-        update_report, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+def arrivals(reports: DataFrame, people: DataFrame) -> DataFrame:
+    """Conforming rows of both raw families that have a key, with the columns that decide the figures."""
+    staged_reports = stage(reports, STAGED_REPORTS).rows.select("numero_boletim", "data_hora_boletim")
+    staged_people = stage(people, STAGED_PEOPLE).rows.select(*ARRIVAL_KEY, *PERSON_ORDER)
+    known = staged_people.filter(F.col("num_envolvido").isNotNull())
+    rows = staged_reports.unionByName(known, allowMissingColumns=True)
+    return rows.filter(F.col("numero_boletim").isNotNull()).select(*ARRIVAL_KEY, *ARRIVAL_ORDER)
+
+
+def contributions(rows: DataFrame) -> DataFrame:
+    """What each report adds to the series: (dia, hora, acidentes, pessoas, obitos), for reports with a time."""
+    fatal = F.col("cod_severidade") == FATAL_SEVERITY
+    return (
+        first_per_key(rows, ARRIVAL_KEY, ARRIVAL_ORDER)
+        .groupBy("numero_boletim")
+        .agg(
+            F.max("data_hora_boletim").alias("quando"),
+            F.count("num_envolvido").alias("pessoas"),
+            F.count_if(fatal).alias("obitos"),
+        )
+        .filter(F.col("quando").isNotNull())
+        .select(
+            F.col("quando").cast("date").alias("dia"),
+            F.hour("quando").alias("hora"),
+            F.lit(1).cast("bigint").alias("acidentes"),
+            "pessoas",
+            "obitos",
+        )
     )
 
 
@@ -187,12 +95,27 @@ class CasualtySeries:
     def hourly(self) -> DataFrame:
         return self._latest(SERIES_HOURLY, HOURLY_SCHEMA)
 
-    def fold_batch(self, deltas: DataFrame, batch_id: int) -> None:
-        """foreachBatch body: add this batch's deltas to the latest series and commit a new version."""
+    def _changes(self, fresh: DataFrame, schema: str) -> DataFrame:
+        """By day and hour, what the rows of a batch change in the figures of the committed batches."""
+        figures = contributions(fresh)
+        if self.log.committed():
+            touched = fresh.select("numero_boletim").distinct()
+            before = self.log.read(ARRIVALS, schema).join(touched, "numero_boletim", "left_semi")
+            amounts = [(-F.col(c)).alias(c) for c in ("acidentes", "pessoas", "obitos")]
+            figures = contributions(before.unionByName(fresh)).unionByName(contributions(before).select("dia", "hora", *amounts))
+        return figures.groupBy("dia", "hora").agg(*[F.sum(c).alias(c) for c in ("acidentes", "pessoas", "obitos")])
+
+    def fold_batch(self, arrived: DataFrame, batch_id: int) -> None:
+        """foreachBatch body: store this batch's rows, add what they change to the series and commit both."""
         if batch_id in self.log.committed():
             return
-        # The batch feeds two outputs; keep it so the stateful step runs once.
-        deltas = deltas.persist()
+        attempt = uuid.uuid4().hex
+        path = self.log.path(ARRIVALS, batch_id, attempt)
+        arrived.write.parquet(path)
+        schema = ", ".join(f"{name} {kind}" for name, kind in arrived.dtypes)
+        changes = self._changes(self.spark.read.schema(schema).parquet(path), schema)
+        # Both series need the changes: at most one row per hour of the calendar.
+        deltas = read_table(self.spark, write_table(changes, self.log.path(CHANGES, batch_id, attempt)))
         daily = (
             self.daily()
             .select("dia", F.col("total_acidentes").alias("a"), F.col("total_pessoas").alias("p"), F.col("obitos").alias("o"))
@@ -211,10 +134,8 @@ class CasualtySeries:
             .filter(F.col("total_pessoas") > 0)
             .select("hora_dia", *[F.col(c).cast("bigint") for c in ("total_pessoas", "obitos")])
         )
-        attempt = uuid.uuid4().hex
         daily.coalesce(1).write.parquet(self.log.path(SERIES_DAILY, batch_id, attempt))
         hourly.coalesce(1).write.parquet(self.log.path(SERIES_HOURLY, batch_id, attempt))
-        deltas.unpersist()
         self.log.commit(batch_id, attempt)
 
 
@@ -230,7 +151,7 @@ def maintain_casualty_series(
     people = read_family_stream(spark, landing_dir, STAGED_PEOPLE.family, max_files_per_trigger)
     series = CasualtySeries(spark, root)
     writer = (
-        casualty_deltas(reports, people)
+        arrivals(reports, people)
         .writeStream.foreachBatch(series.fold_batch)
         .option("checkpointLocation", f"{root}/_checkpoint")
         .outputMode("append")
