@@ -4,8 +4,10 @@ Every 50-byte string belongs to a shard chosen by its content: by the smallest
 hash among its 16-byte pieces, which neighbouring strings mostly share, so equal
 strings always meet and whole stretches of text travel together. Most shards
 occur in one text only. Their hashes alone show that, so just the stretches whose
-shard stands in several texts are sent. A shard sorts the suffixes of its
-stretches by induced sorting and reads repeats off the common prefixes.
+shard stands in several texts are sent. Most stretches of a shard share little more
+than its piece; those without a 40-byte piece in common with another are set aside.
+The suffixes of the rest are sorted by induced sorting, and repeats read off the
+common prefixes.
 """
 
 from __future__ import annotations
@@ -22,14 +24,14 @@ from roadledger.llm.suffix_array import common_prefixes, suffix_array
 from roadledger.llm.tables import corpus_table, doc_order, text_digest, unused, written
 from roadledger.llm.words import mixed, slices
 
-LENGTH, PIECE = 50, 16
+LENGTH, PIECE, LONG_PIECE = 50, 16, 40  # pieces are whole multiples of 8 bytes
 SLICE = 2_000_000  # bytes of text hashed at a time
 HASHES = "bucket int, hashes binary, counts binary, texts binary"
 STRETCH = "shard long, doc_order long, text_key long, start long, stretch binary"
 SPAN = "text_key long, start long, end long"
 
 
-def _shards(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+def _shards(texts: list[bytes], piece: int = PIECE) -> tuple[np.ndarray, ...]:
     """Runs of successive strings with one shard: the shard, number of the text, first and last place in it."""
     data = b"".join(texts)
     sizes = np.array([len(t) for t in texts])
@@ -37,9 +39,14 @@ def _shards(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     if len(data) < LENGTH:
         return np.empty(0, np.uint64), *[np.empty(0, np.int64)] * 3
     eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-    least = mixed(eight[:-8] * np.uint64(0x9E3779B97F4A7C15) ^ eight[8:])
-    for step in (1, 2, 4, 8, 16, LENGTH - PIECE + 1 - 32):
+    least = eight
+    for at in range(8, piece, 8):
+        least = mixed(least[:-8] * np.uint64(0x9E3779B97F4A7C15) ^ eight[at:])
+    reach, pieces = 1, LENGTH - piece + 1
+    while reach < pieces:
+        step = min(reach, pieces - reach)
         least = np.minimum(least[:-step], least[step:])
+        reach += step
     owner = np.repeat(np.arange(len(texts)), sizes)[: len(least)]
     begins = np.r_[True, (least[1:] != least[:-1]) | (owner[1:] != owner[:-1])]
     starts = np.flatnonzero(begins)
@@ -172,37 +179,67 @@ def _repeats(stretches: list[bytes], orders: np.ndarray) -> tuple[np.ndarray, np
     return which, start - begins[which], end - begins[which]
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows again, in batches that double while a shard goes on, so that a large shard is searched few times."""
+    waiting: list[pa.RecordBatch] = []
+    shard, seen, held = None, 0, 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        first, last = batch.column(0)[0].as_py(), batch.column(0)[-1].as_py()
+        waiting.append(batch)
+        held += batch.num_rows
+        if first == last == shard and held < seen:
+            continue
+        yield pa.concat_batches(waiting)
+        seen = seen + held if first == last == shard else batch.num_rows
+        shard, held = last, 0
+        waiting.clear()
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeats in rows sorted by shard and document.
 
     Documents come in order, so a batch needs of what came before only the
     different stretches of the shard that is still open.
     """
-    open_shard, known = None, {}  # stretch to its first document
-    for batch in batches:
+    first: dict[tuple[int, bytes], int] = {}  # shard and stretch to its first document
+    known: list[tuple[int, bytes]] = []  # the open shard's stretches, and the long pieces that stand for them
+    marks, holders = np.empty(0, np.uint64), np.empty(0, np.int64)
+    for batch in _portions(batches):
         shards, orders, text_keys, starts = (batch.column(i).to_numpy() for i in range(4))
         texts = batch.column(4).to_pylist()
-        first: dict[tuple[int, bytes], int] = {(open_shard, text): order for text, order in known.items()}
-        out, fresh = [], []
-        for row, key in enumerate(zip(shards.tolist(), texts, strict=True)):
-            if first.setdefault(key, orders[row]) < orders[row]:
-                out.append((text_keys[row], starts[row], starts[row] + len(texts[row])))
-            else:
-                fresh.append(row)
-        several = pd.Series([shard for shard, _ in first]).value_counts()
-        several = set(several.index[several > 1])
-        keys = [key for key in first if key[0] in several]
+        out = []
         rows: dict[tuple[int, bytes], list[int]] = {}  # a document can have a stretch in several places
-        for row in fresh:
-            rows.setdefault((int(shards[row]), texts[row]), []).append(row)
-        if keys:
+        for row, (key, order) in enumerate(zip(zip(shards.tolist(), texts, strict=True), orders.tolist(), strict=True)):
+            if first.setdefault(key, order) < order:
+                out.append((text_keys[row], starts[row], starts[row] + len(key[1])))
+            else:
+                rows.setdefault(key, []).append(row)
+        old = len(known)
+        known.extend(rows)
+        fresh, owner, _, _ = _shards([text for _, text in rows], LONG_PIECE)
+        marks, holders = np.r_[marks, fresh], np.r_[holders, owner + old]
+        # Strings can only be equal in stretches that share a long piece, and one of the two must be new.
+        order = np.lexsort((holders, marks))
+        begins = np.flatnonzero(np.r_[True, np.diff(marks[order]) != 0][: len(order)])
+        lowest, highest = holders[order][begins], holders[order][np.r_[begins[1:], len(order)] - 1] if len(order) else holders
+        common = np.repeat((lowest < highest) & (highest >= old), np.diff(np.r_[begins, len(order)]))
+        chosen = np.unique(holders[order][common])
+        if len(chosen):
+            keys = [known[i] for i in chosen]
             which, start, end = _repeats([text for _, text in keys], np.array([first[key] for key in keys]))
             for w, a, b in zip(which, start, end, strict=True):
                 for row in rows.get(keys[w], ()):
                     out.append((text_keys[row], starts[row] + a, starts[row] + b))
-        if len(shards):
-            open_shard = int(shards[-1])
-            known = {text: order for (shard, text), order in first.items() if shard == open_shard}
+        if known[0][0] != shards[-1]:  # only the last shard can go on
+            going_on = np.array([shard == shards[-1] for shard, _ in known])
+            known = [key for key in known if key[0] == shards[-1]]
+            first = {key: first[key] for key in known}
+            kept = going_on[holders]
+            marks, holders = marks[kept], (np.cumsum(going_on) - 1)[holders[kept]]
         columns = list(zip(*out, strict=True)) or [(), (), ()]
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["text_key", "start", "end"])
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 
+from roadledger.llm import repeated_passages
 from roadledger.llm.repeated_passages import without_repeated_passages
 from roadledger.llm.suffix_array import common_prefixes, suffix_array
 
@@ -63,3 +65,21 @@ def test_passages_of_odd_tables(spark):
     expected = {1: (size, 0, 0), 2: (size, 0, 0), 3: (size, size, 1), 4: (size + 2, size, 1), 5: (0, 0, 0)}
     assert {r.passages: tuple(r.passages_[:3]) for r in got} == expected
     assert {r.passages: r.text_key for r in got} == {n: k for _, _, k, n in rows}
+
+
+def test_large_shards_are_sorted_few_times(monkeypatch):
+    """One line between ever new words, and one piece shared by chance, in small batches of one shard each."""
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(30)).encode()
+    line = b"made up for the test: a line that very many of the texts hold"
+    sizes, search = [], repeated_passages._repeats
+    monkeypatch.setattr(repeated_passages, "_repeats", lambda texts, orders: sizes.append(len(texts)) or search(texts, orders))
+    for middle, repeats in ((line, 1999), (line[:20], 0)):
+        sizes.clear()
+        rows = [(7, i, i, 0, word() + middle + word()) for i in range(2000)]
+        columns = [pa.array(c) for c in zip(*rows, strict=True)]
+        table = pa.table(columns, names=["shard", "doc_order", "text_key", "start", "stretch"])
+        found = pa.Table.from_batches(repeated_passages._search(iter(table.to_batches(max_chunksize=20)))).to_pylist()
+        spans = {r["text_key"] for r in found if r["start"] <= 30 and r["end"] >= 30 + len(line)}
+        assert len(spans) == repeats and (repeats or not found)
+        assert sum(sizes) <= 3 * len(rows) * (repeats > 0)
