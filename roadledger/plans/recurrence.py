@@ -57,6 +57,10 @@ def secondary_accidents(reports: DataFrame, bridge: DataFrame, within: int = 720
     )
 
 
+def _within(dx: Column, dy: Column, reach: int) -> Column:
+    return dx * dx + dy * dy <= reach * reach
+
+
 def repeat_location_reports(
     reports: DataFrame, measured: DataFrame, casualties: DataFrame, metres: int = 5, min_years: int = 2
 ) -> DataFrame:
@@ -86,6 +90,18 @@ def repeat_location_reports(
         .join(facts, "numero_boletim")
     )
     reach = metres * 100
+    # Reports of one place and year are added up before places are compared. A report with places close to each
+    # other counts at the first one near a position, so its rows carry the earlier places that could be near too.
+    place = F.struct("x", "y")
+    own = places.groupBy("numero_boletim").agg(F.collect_list(place).alias("lugares"))
+    before = F.filter("lugares", lambda q: (q < place) & _within(q.x - F.col("x"), q.y - F.col("y"), 2 * reach))
+    several = own.filter(F.size("lugares") > 1)
+    earlier = places.join(several, "numero_boletim", "left").withColumn(
+        "antes", F.coalesce(F.array_sort(before), F.array().cast("array<struct<x:bigint,y:bigint>>"))
+    )
+    groups = earlier.groupBy(F.col("x").alias("outro_x"), F.col("y").alias("outro_y"), "antes", "ano").agg(
+        F.count(F.lit(1)).alias("acidentes"), F.sum("obitos").alias("obitos")
+    )
     spots = places.select("x", "y").distinct()
     cells = spots.withColumns({"celula_x": F.floor(F.col("x") / reach), "celula_y": F.floor(F.col("y") / reach)})
     around = cells
@@ -93,16 +109,18 @@ def repeat_location_reports(
         around = around.withColumn(cell, F.explode(F.array(*[F.col(cell) + step for step in (-1, 0, 1)])))
     others = cells.withColumnsRenamed({"x": "outro_x", "y": "outro_y"})
     dx, dy = F.col("x") - F.col("outro_x"), F.col("y") - F.col("outro_y")
-    near = around.join(others, ["celula_x", "celula_y"]).filter(dx * dx + dy * dy <= reach * reach)
+    near = around.join(others, ["celula_x", "celula_y"]).filter(_within(dx, dy, reach))
+    counted_before = F.exists("antes", lambda q: _within(q.x - F.col("x"), q.y - F.col("y"), reach))
     return (
         near.select("x", "y", "outro_x", "outro_y")
-        .join(places.withColumnsRenamed({"x": "outro_x", "y": "outro_y"}), ["outro_x", "outro_y"])
-        .select("x", "y", "numero_boletim", "ano", "obitos")
-        .distinct()
+        .join(groups, ["outro_x", "outro_y"])
+        .filter(~counted_before)
+        .groupBy("x", "y", "ano")
+        .agg(F.sum("acidentes").alias("acidentes"), F.sum("obitos").alias("obitos"))
         .groupBy("x", "y")
         .agg(
-            F.count(F.lit(1)).alias("total_acidentes"),
-            F.count_distinct("ano").alias("anos"),
+            F.sum("acidentes").alias("total_acidentes"),
+            F.count("ano").alias("anos"),
             F.sum("obitos").cast("bigint").alias("obitos"),
         )
         .filter(F.col("anos") >= min_years)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 import re
 import unicodedata
 from collections import defaultdict
@@ -166,3 +167,34 @@ def test_stored_analyses_equal_the_single_jobs(spark, data_root):
     assert [(int(r.grupo), r.pessoas, r.obitos, r.taxa) for r in found["hourly_lethality"]] == [
         tuple(r) for r in jobs.hourly_lethality(spark, raw_dir).collect()
     ]
+
+
+def test_reports_with_several_close_places_count_once(spark):
+    """Made-up reports on a few square metres, each with up to four places, against a comparison of all pairs."""
+    rng = random.Random(5)
+    point = lambda: (rng.randint(1, 9) * 200, rng.randint(1, 9) * 150)  # in centimetres
+    reports, measured = [], []
+    for i in range(80):
+        x, y = point()
+        reports.append((str(i), dt.datetime(rng.choice((2019, 2020, 2021)), 5, 1), Decimal(x) / 100, Decimal(y) / 100))
+        measured += [(str(i), *(str(Decimal(c) / 100) for c in point())) for _ in range(rng.randint(0, 3))]
+    deaths = {str(i): i % 3 for i in range(0, 80, 2)}
+    places = {(i, int(Decimal(x) * 100), int(Decimal(y) * 100)) for i, x, y in [(r[0], *r[2:]) for r in reports] + measured}
+    years, expected = {r[0]: r[1].year for r in reports}, set()
+    for x, y in {p[1:] for p in places}:
+        near = {i for i, a, b in places if (a - x) ** 2 + (b - y) ** 2 <= 500**2}
+        if len({years[i] for i in near}) > 1:
+            expected.add((x, y, len(near), len({years[i] for i in near}), sum(deaths.get(i, 0) for i in near)))
+    found = recurrence.repeat_location_reports(
+        spark.createDataFrame(
+            reports,
+            "numero_boletim string, data_hora_boletim timestamp_ntz, coordenada_x decimal(12,2), coordenada_y decimal(12,2)",
+        ),
+        spark.createDataFrame(measured, "numero_boletim string, coordenada_x string, coordenada_y string"),
+        spark.createDataFrame(list(deaths.items()), "numero_boletim string, qtd_vitimas_fatais bigint"),
+    )
+    got = [(int(r[0] * 100), int(r[1] * 100), *r[2:]) for r in found.collect()]
+    assert len(got) == len(expected) and set(got) == expected
+    # Places are compared after their reports were added up.
+    above_joins = found._jdf.queryExecution().optimizedPlan().toString().split("Join ")[0]
+    assert "numero_boletim" not in above_joins
