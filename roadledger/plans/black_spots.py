@@ -103,10 +103,12 @@ def black_spot_areas(
 
     # Reports of a cell with dense positions belong to its area; all may lie near other areas too.
     inside = places.join(areas, "cell").select("area", "numero_boletim")
-    home = places.join(areas.withColumnRenamed("area", "own"), "cell", "left").drop("cell")
+    home = places.join(areas.withColumnRenamed("area", "own"), "cell", "left")
+    # Only the outermost dense positions are sent to the cells around them, not every report.
+    rims = edges.join(areas, "cell").select("area", F.col("other_x").alias("x"), F.col("other_y").alias("y"))
     beside = (
-        _around(home, side, reach)
-        .join(edges.join(areas, "cell"), "cell")
+        _around(rims, side, reach)
+        .join(home.withColumnsRenamed({"x": "other_x", "y": "other_y"}), "cell")
         .filter(F.col("own").isNull() | (F.col("own") != F.col("area")))
         .filter(_near(reach))
         .select("area", "numero_boletim")

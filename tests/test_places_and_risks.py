@@ -94,6 +94,10 @@ def test_black_spots_of_crowded_places(spark, seed):
     )
     expected = _areas(places, deaths, 1500, 5)
     assert sorted(_found_areas(result)) == sorted(expected) and len(expected) > 2
+    # Positions are sent to the cells around them without their reports.
+    plan = result._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    sent = [row for before, row in zip(plan, plan[1:]) if "Generate explode" in before]
+    assert sent and not any("numero_boletim" in row for row in sent)
 
 
 def test_people_and_their_vehicles(spark, case):
