@@ -62,19 +62,17 @@ def read_csv_family(
     )
     positional = [f"_c{i}" if name is None else name for i, name in enumerate(layout.fields)]
     ddl = ", ".join(f"`{n}` string" for n in positional) + f", `{_CORRUPT}` string"
-    parsed = lines.withColumn(
-        "_r",
-        F.from_csv(
-            F.col(_LINE),
-            ddl,
-            {"sep": sep, "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT},
-        ),
+    fields = F.from_csv(
+        F.col(_LINE),
+        ddl,
+        {"sep": sep, "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT},
     )
+    # inline() yields one row per line. As a plain column, the parsed line would be copied into every
+    # later filter and conversion that names one of its fields, and parsed anew for each.
+    parsed = lines.select("*", F.inline(F.array(fields)))
     named = [n for n in layout.fields if n is not None]
-    rows = parsed.filter(F.col(f"_r.{_CORRUPT}").isNull()).select(
-        *[F.col(f"_r.{n}").alias(n) for n in named], "data_inclusao", "arquivo"
-    )
-    malformed = parsed.filter(F.col(f"_r.{_CORRUPT}").isNotNull()).select(
+    rows = parsed.filter(F.col(_CORRUPT).isNull()).select(*named, "data_inclusao", "arquivo")
+    malformed = parsed.filter(F.col(_CORRUPT).isNotNull()).select(
         F.col(_LINE).alias("linha"), "arquivo", "data_inclusao"
     )
     return CsvFamily(rows, malformed)

@@ -86,3 +86,11 @@ def test_report_export_loads_like_parquet(spark, tmp_dir):
     assert sorted(map(tuple, from_csv.collect())) == sorted(map(tuple, from_parquet.collect()))
     b11 = from_csv.filter("numero_boletim = 'B11'").first()
     assert b11["velocidade_permitida"] == 40
+
+
+def test_each_line_is_parsed_once(spark, tmp_dir):
+    """Filters and conversions of many fields must not repeat the parsing of the line."""
+    _write(os.path.join(tmp_dir, "si-veic-2020.csv"), ["H", _vehicle_line("B1", *["1"] * 10)])
+    staged = stage(read_csv_family(spark, os.path.join(tmp_dir, "si-veic-*.csv"), VEHICLES).rows, STAGED_VEHICLES).rows
+    assert staged.count() == 1
+    assert staged._jdf.queryExecution().optimizedPlan().toString().count("from_csv(") == 1
