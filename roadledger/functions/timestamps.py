@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # day/month/year hour:minute[:second], each part one or two digits, four-digit year
-DAY_FIRST_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2})(?::(\d{1,2}))?$"
+DAY_FIRST_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2})(:\d{1,2})?$"
 
 
 def parse_day_first_timestamp(text: Column | str) -> Column:
@@ -26,12 +26,8 @@ def parse_day_first_timestamp(text: Column | str) -> Column:
     unreadable text and for values that are not a real calendar time.
     """
     t = F.trim(F.col(text) if isinstance(text, str) else text)
-    part = [F.regexp_extract(t, DAY_FIRST_PATTERN, i) for i in range(1, 7)]
-    day, month, year, hour, minute = (p.cast("int") for p in part[:5])
-    second = F.when(part[5] == "", F.lit(0)).otherwise(part[5].cast("int"))
-    valid = t.rlike(DAY_FIRST_PATTERN) & (second < 60)
-    stamp = F.try_make_timestamp_ntz(year, month, day, hour, minute, second.cast("decimal(8,6)"))
-    return F.when(valid, stamp)
+    year_first = F.regexp_replace(t, DAY_FIRST_PATTERN, "$3-$2-$1 $4:$5$6")
+    return F.when(t.rlike(DAY_FIRST_PATTERN), year_first.try_cast("timestamp_ntz"))
 
 
 def ntz_micros(ts: Column | str) -> Column:

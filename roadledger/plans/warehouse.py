@@ -42,6 +42,7 @@ from roadledger.model import (
     REPORT_STREETS_FACT,
     REPORTS_FACT,
     REPORTS_RAW,
+    STAGED_LAYOUTS,
     STAGED_PEOPLE,
     STAGED_REPORTS,
     STAGED_STREETS,
@@ -58,9 +59,17 @@ from roadledger.operators.dimensions import build_dimension
 from roadledger.operators.integrity import IntegrityError, audit_keys, audit_references
 from roadledger.operators.joins import drop_orphans
 from roadledger.sources.raw import RawFamilies
-from roadledger.sources.staging import Staged, stage
+from roadledger.sources.staging import RAW_TIME_TEXT, Staged, conform, needs_conversion, separate, stage
 from roadledger.sources.tables import current_version, new_version, publish, read_table, write_table, write_tables
 
+#: The attribute of :class:`Warehouse` with the staged rows of each family.
+STAGED_AS = {
+    REPORTS_RAW: "staged_reports",
+    STREETS_RAW: "staged_streets",
+    VEHICLES_RAW: "staged_vehicles",
+    PEOPLE_RAW: "staged_people",
+}
+
 
 def build_fact(staged: DataFrame, spec: FactSpec, reports: DataFrame | None = None) -> DataFrame:
     """One row per key of ``spec`` from staged rows; child facts drop rows whose report is absent."""
@@ -127,24 +136,29 @@ class Warehouse:
         return stage(self.raw.people, STAGED_PEOPLE).rows
 
     def staged(self, family: str) -> DataFrame:
-        return {
-            REPORTS_RAW: self.staged_reports,
-            STREETS_RAW: self.staged_streets,
-            VEHICLES_RAW: self.staged_vehicles,
-            PEOPLE_RAW: self.staged_people,
-        }[family]
+        return getattr(self, STAGED_AS[family])
 
     def keep(self, level: StorageLevel = StorageLevel.DISK_ONLY) -> Warehouse:
-        """Persist the four staged tables so that the loads reading them stage the raw files once.
+        """Persist converted rows so that the loads reading them convert the raw files once.
+
+        Rows are kept with their verdict, so the quarantine comes from the
+        same rows. A family whose columns already have their types is not
+        kept: its loads read the few columns they need from the raw table,
+        which costs less than storing all of them again.
 
         Disk by default: staged rows are as large as the raw input, and every
         load reads them once more, so executor memory is better left to sorts
         and aggregates. A lost executor's blocks are re-staged from the raw files.
         """
-        for name in ("staged_reports", "staged_streets", "staged_vehicles", "staged_people"):
-            df = getattr(self, name).persist(level)
-            self.__dict__[name] = df
-            self._kept.append(df)
+        for family, layout in STAGED_LAYOUTS.items():
+            raw = self.raw.by_family()[family]
+            if needs_conversion(raw, layout):
+                conformed = conform(raw, layout).drop(RAW_TIME_TEXT).persist(level)
+                self._kept.append(conformed)
+                staged = separate(conformed, layout, lineage=family == REPORTS_RAW)
+                setattr(self, STAGED_AS[family], staged.rows)
+                if family == REPORTS_RAW:
+                    self.quarantine = staged.quarantine
         return self
 
     def release(self) -> None:

@@ -81,10 +81,20 @@ class Staged:
     quarantine: DataFrame
 
 
+def needs_conversion(raw: DataFrame, layout: StagedLayout) -> bool:
+    """Whether staging changes the type of any column, or only selects columns."""
+    types = dict(raw.dtypes)
+    return any(types[name] != target for name, target in layout.columns)
+
+
 def stage(raw: DataFrame, layout: StagedLayout, lineage: bool = False) -> Staged:
     """Kept rows with the layout's columns (plus lineage columns when asked) and quarantined rows."""
-    conformed = conform(raw, layout)
-    present = set(raw.columns)
+    return separate(conform(raw, layout), layout, lineage)
+
+
+def separate(conformed: DataFrame, layout: StagedLayout, lineage: bool = False) -> Staged:
+    """As :func:`stage`, from rows that :func:`conform` has already converted."""
+    present = set(conformed.columns)
     keep_lineage = [c for c in layout.lineage if c in present] if lineage else []
     rows = conformed.filter(F.col(REJECTED_FIELD).isNull()).select(*layout.names, *keep_lineage)
     quarantine = conformed.filter(F.col(REJECTED_FIELD).isNotNull()).select(
